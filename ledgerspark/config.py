@@ -55,6 +55,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def cut_lineage(df):
+    """Materialize ``df`` into the shared checkpoint folder and return it with a short lineage.
+
+    Used where a plan would otherwise be recomputed from the start (iterative rounds, results
+    read by several later stages). Reliable checkpoints survive the loss of an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/ledgerspark/{name}-{uuid.uuid4().hex[:12]}"
