@@ -7,8 +7,6 @@ per-worker cache because the same few thousand words make up most text.
 
 from __future__ import annotations
 
-import functools
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -171,10 +169,22 @@ def porter_stem(word: str) -> str:
     return w
 
 
-@functools.lru_cache(maxsize=1 << 18)
+_STEM_CACHE: dict[str, str] = {}
+_STEM_CACHE_LIMIT = 1 << 18
+
+
 def stem_token(token: str) -> str:
-    """Lower-case a token, then Porter-stem it; punctuation passes through unchanged."""
-    return porter_stem(token.lower())
+    """Lower-case a token, then Porter-stem it; punctuation passes through unchanged.
+
+    Results are memoized per worker process in a bounded cache.
+    """
+    cached = _STEM_CACHE.get(token)
+    if cached is None:
+        if len(_STEM_CACHE) >= _STEM_CACHE_LIMIT:
+            _STEM_CACHE.clear()
+        cached = porter_stem(token.lower())
+        _STEM_CACHE[token] = cached
+    return cached
 
 
 def stem_list(tokens) -> list[str]:
@@ -198,3 +208,13 @@ def drop_ignored(tokens: Column | str) -> Column:
     col = F.col(tokens) if isinstance(tokens, str) else tokens
     ignored = F.array(*[F.lit(t) for t in IGNORED_TOKENS])
     return F.filter(col, lambda t: ~F.array_contains(ignored, t))
+
+
+@F.pandas_udf(T.StringType())
+def _stem_words(words: pd.Series) -> pd.Series:
+    return pd.Series([None if w is None else stem_token(w) for w in words])
+
+
+def stem_word(c: Column | str) -> Column:
+    """Lower-cased Porter stem of one token per row."""
+    return _stem_words(F.col(c) if isinstance(c, str) else c)

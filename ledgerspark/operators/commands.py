@@ -377,3 +377,91 @@ def late_commands(commands: DataFrame, limit_seconds: int = 3600, buckets: int =
     lag = F.floor(lag_us / F.lit(1_000_000)).cast("long")
     late = scanned.withColumn("lag_seconds", lag).filter(F.col("lag_seconds") > F.lit(int(limit_seconds)))
     return late.select("seq", "username", "ts", "lag_seconds")
+
+
+# Reference SQL over tables registered under their own names. Amounts parse with the same ASCII
+# pattern and a cast to decimal(18,2); recurrences with a signed-digits pattern and a cast to int.
+_PARSED_SQL = r"""
+WITH d AS (SELECT * FROM entry_commands QUALIFY ROW_NUMBER() OVER (PARTITION BY seq ORDER BY seq) = 1),
+p AS (
+  SELECT *,
+    CASE WHEN regexp_matches(regexp_replace(amount, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g'),
+                             '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN TRY_CAST(regexp_replace(amount, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g') AS DECIMAL(18,2)) END AS amount_value,
+    CASE WHEN recurrence IS NULL THEN 0
+         WHEN regexp_matches(regexp_replace(recurrence, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g'), '^[+-]?[0-9]+$')
+         THEN TRY_CAST(regexp_replace(recurrence, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g') AS INTEGER) END AS recurrence_value
+  FROM d
+)
+"""
+
+PARSE_COMMAND_VALUES_SQL = _PARSED_SQL + """
+SELECT seq, amount_value, amount_value IS NOT NULL AS amount_ok, recurrence_value,
+  recurrence_value IS NOT NULL AS recurrence_ok FROM p
+"""
+
+SIGNED_AMOUNTS_SQL = _PARSED_SQL + """
+SELECT seq, transaction_type, amount_value,
+  CAST(CASE WHEN transaction_type = 'expense' THEN -ABS(amount_value) ELSE ABS(amount_value) END AS DECIMAL(18,2)) AS signed_amount
+FROM p WHERE op IN ('add', 'edit') AND amount_value IS NOT NULL
+"""
+
+COMMAND_OWNERSHIP_SQL = """
+WITH d AS (SELECT * FROM entry_commands QUALIFY ROW_NUMBER() OVER (PARTITION BY seq ORDER BY seq) = 1)
+SELECT d.seq, d.tx_id,
+  CASE WHEN e.id IS NULL THEN 'not_found' WHEN e.username <> d.username THEN 'not_authorized' ELSE 'ok' END AS status
+FROM d LEFT JOIN ledger_entries e ON e.id = d.tx_id
+WHERE d.op IN ('edit', 'delete')
+"""
+
+SET_BALANCES_SQL = _PARSED_SQL + """
+, s AS (SELECT username, arg_max(amount_value, seq) AS v FROM p
+        WHERE op = 'set_balance' AND amount_value IS NOT NULL GROUP BY username)
+SELECT a.username, CAST(CASE WHEN s.v IS NOT NULL THEN s.v ELSE a.balance END AS DECIMAL(18,2)) AS balance,
+  s.v IS NOT NULL AS changed
+FROM ledger_accounts a LEFT JOIN s USING (username)
+"""
+
+ADD_ENTRIES_SQL = _PARSED_SQL + """
+, v AS (
+  SELECT * FROM p WHERE op = 'add' AND username IN (SELECT username FROM ledger_accounts)
+    AND tx_id IS NOT NULL AND tx_id NOT IN (SELECT id FROM ledger_entries)
+    AND amount_value IS NOT NULL AND recurrence_value IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY tx_id ORDER BY seq) = 1
+)
+SELECT tx_id AS id, username, ts AS transaction_date,
+  CAST(CASE WHEN transaction_type = 'expense' THEN -ABS(amount_value) ELSE ABS(amount_value) END AS DECIMAL(18,2)) AS amount,
+  category, transaction_type, recurrence_value AS recurrence, description
+FROM v
+"""
+
+EDIT_ENTRIES_SQL = _PARSED_SQL + """
+, v AS (
+  SELECT p.* FROM p JOIN ledger_entries e ON e.id = p.tx_id AND e.username = p.username
+  WHERE p.op = 'edit' AND amount_value IS NOT NULL AND recurrence_value IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY tx_id ORDER BY seq DESC) = 1
+)
+SELECT e.id, e.username, e.transaction_date,
+  CAST(CASE WHEN v.transaction_type = 'expense' THEN -ABS(amount_value) ELSE ABS(amount_value) END AS DECIMAL(18,2)) AS amount,
+  v.category, v.transaction_type, v.recurrence_value AS recurrence, v.description,
+  CAST(CASE WHEN v.transaction_type = 'expense' THEN -ABS(amount_value) ELSE ABS(amount_value) END - e.amount AS DECIMAL(38,2)) AS amount_change
+FROM v JOIN ledger_entries e ON e.id = v.tx_id
+"""
+
+DELETE_ENTRIES_SQL = """
+WITH g AS (
+  SELECT e.username, COUNT(*) AS deleted, SUM(e.amount) AS s FROM ledger_entries e
+  WHERE EXISTS (SELECT 1 FROM entry_commands c WHERE c.op = 'delete' AND c.tx_id = e.id AND c.username = e.username)
+  GROUP BY e.username
+)
+SELECT a.username, g.deleted, CAST(COALESCE(a.balance, 0) - g.s AS DECIMAL(38,2)) AS balance
+FROM ledger_accounts a JOIN g USING (username)
+"""
+
+LATE_COMMANDS_SQL = """
+WITH d AS (SELECT * FROM entry_commands QUALIFY ROW_NUMBER() OVER (PARTITION BY seq ORDER BY seq) = 1),
+w AS (SELECT seq, username, ts,
+        MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM d)
+SELECT seq, username, ts, CAST(floor((epoch_us(prev) - epoch_us(ts)) / 1000000) AS BIGINT) AS lag_seconds
+FROM w WHERE prev IS NOT NULL AND floor((epoch_us(prev) - epoch_us(ts)) / 1000000) > {limit_seconds}
+"""

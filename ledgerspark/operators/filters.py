@@ -82,3 +82,57 @@ def nonblank_questions(questions: DataFrame) -> DataFrame:
 def with_account(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Entries with their owner's stored balance; entries whose owner has no account drop out."""
     return entries.join(accounts.select("username", "balance"), on="username", how="inner")
+
+
+# Reference SQL over tables registered under their own names. {period} takes a period predicate,
+# {search} a search predicate (see ``search_sql``), {user} a quoted owner, {ids} an id subquery.
+PERIOD_ENTRIES_SQL = "SELECT id, username, transaction_date, amount FROM ledger_entries WHERE {period}"
+
+TYPED_ENTRIES_SQL = """
+SELECT id, username, transaction_date, amount, category FROM ledger_entries
+WHERE transaction_type = '{kind}' AND {period}
+"""
+
+ENTRIES_FOR_USER_SQL = """
+SELECT id, username, transaction_date, amount, category, transaction_type, recurrence, description
+FROM ledger_entries WHERE username = {user}
+"""
+
+ENTRIES_BY_ID_SQL = """
+SELECT id, username, transaction_date, amount, category, transaction_type, recurrence, description
+FROM ledger_entries WHERE id IN ({ids})
+"""
+
+ACCOUNTS_BY_ID_SQL = """
+SELECT id, first_name, last_name, email, username, balance FROM ledger_accounts WHERE id IN ({ids})
+"""
+
+SEARCH_ENTRIES_SQL = "SELECT id, username FROM ledger_entries WHERE {search}"
+
+STATEMENT_EXPORT_SQL = """
+SELECT id, username, strftime(transaction_date, '%m/%d/%Y') AS date_text, category,
+  '$' || CAST(amount AS VARCHAR) AS amount_text, transaction_type, description, recurrence
+FROM ledger_entries WHERE {search}
+"""
+
+NONBLANK_QUESTIONS_SQL = r"""
+SELECT question_id, username, question FROM questions
+WHERE regexp_matches(question, '[^\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]')
+"""
+
+
+def search_sql(q: str) -> str:
+    """The search predicate in SQL (ASCII-only case folding, wildcards kept, backslash literal)."""
+    from ledgerspark.functions.search import contains_pattern
+
+    if not q:
+        return "TRUE"
+    pattern = contains_pattern(q).replace("'", "''")
+
+    def fold(c: str) -> str:
+        return f"translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+    return (
+        f"(COALESCE({fold('category')} LIKE '{pattern}' ESCAPE '\\', FALSE) "
+        f"OR COALESCE({fold('description')} LIKE '{pattern}' ESCAPE '\\', FALSE))"
+    )
