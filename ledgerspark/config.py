@@ -56,13 +56,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Materialize ``df`` into the shared checkpoint folder and return it with a short lineage.
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
     Used where a plan would otherwise be recomputed from the start (iterative rounds, results
-    read by several later stages). Reliable checkpoints survive the loss of an executor.
+    read by several later stages). A written table survives the loss of an executor, and unlike
+    ``DataFrame.checkpoint()`` it takes its size statistics from the files rather than from the
+    estimate of the plan that made it, which in iterative jobs grows every round.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_folder(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.config import cut_lineage
+
 
 def prefix_sum(
     df: DataFrame,
@@ -96,7 +98,7 @@ def global_rank(spark: SparkSession, df: DataFrame, order: list[str], out: str)
     ordered = ordered.withColumn("_rank_part", F.spark_partition_id()).withColumn(
         "_rank_mono", F.monotonically_increasing_id()
     )
-    ordered = ordered.checkpoint(eager=True)
+    ordered = cut_lineage(ordered)
     counts = sorted(ordered.groupBy("_rank_part").count().collect())
     offsets, running = [], 0
     for part, count in counts:
