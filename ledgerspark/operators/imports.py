@@ -114,7 +114,7 @@ p AS (
          WHEN regexp_matches(transaction_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(transaction_date, '%Y-%m-%d')
          WHEN regexp_matches(transaction_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') THEN try_strptime(transaction_date, '%m/%d/%Y')
     END AS t,
-    username IN (SELECT username FROM ledger_accounts) AS known
+    COALESCE(username IN (SELECT username FROM ledger_accounts), FALSE) AS known
   FROM d
 ),
 s AS (

@@ -63,7 +63,7 @@ def train_intent_model(
     intents: DataFrame,
     hidden: int = 8,
     seed: int = 42,
-    max_iter: int = 300,
+    max_iter: int = 150,
     tol: float = 1e-7,
 ) -> TrainedModel:
     """Fit the V-hidden-hidden-K classifier on the corpus patterns.
