@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.parsing import parse_amount, parse_recurrence, recurrence_ok, signed_amount
 from ledgerspark.config import cut_lineage
-from ledgerspark.operators.scan import prefix_max_before, prefix_sum, range_bucket
+from ledgerspark.operators.scan import prefix_max_before, prefix_sum, previous_value, range_bucket
 
 OPS = ("add", "edit", "delete", "set_balance")
 MIN_SEQ = -(1 << 63)
@@ -226,7 +226,8 @@ def apply_command_log(
     1. an add is accepted if it is the first valid add of an unused id;
     2. each entry's life runs from its creation (stored, or its accepted add) to its first delete
        by its owner; edits and deletes outside that span are ``not_found``;
-    3. each accepted version of an entry moves its owner's balance by new minus previous amount;
+    3. each accepted version of an entry moves its owner's balance by new minus previous amount
+       (the previous version comes from a two-level lag over ``seq`` ranges);
     4. per account, the balance after a request is the value of the latest accepted set-balance
        (or the stored balance) plus the deltas since, a running sum that restarts at each reset.
     """
@@ -297,10 +298,12 @@ def apply_command_log(
         c("id").alias("tx_id"), F.lit(MIN_SEQ).alias("seq"), "username", F.lit("stored").alias("op"),
         c("amount").alias("version"),
     )
-    by_entry = Window.partitionBy("tx_id").orderBy("seq")
-    versions = version_events.unionByName(stored_versions).withColumn(
-        "delta",
-        c("version") - F.coalesce(F.lag("version").over(by_entry), F.lit(0).cast("decimal(18,2)")),
+    versions = version_events.unionByName(stored_versions)
+    seq_bucket = range_bucket(judged, "seq", buckets)
+    versions = versions.withColumn("_vb", F.when(c("seq") == F.lit(MIN_SEQ), F.lit(-1).cast("long")).otherwise(seq_bucket))
+    versions = previous_value(versions, "version", ["tx_id"], "_vb", "seq", "previous")
+    versions = versions.withColumn(
+        "delta", c("version") - F.coalesce(c("previous"), F.lit(0).cast("decimal(18,2)"))
     )
     deltas = versions.filter(c("op") != F.lit("stored")).select("seq", "delta")
 
@@ -309,8 +312,7 @@ def apply_command_log(
     known = known.withColumn("delta", F.coalesce(c("delta"), F.lit(0).cast("decimal(18,2)")))
     is_reset = (c("op") == F.lit("set_balance")) & (c("status") == F.lit("ok"))
     known = known.withColumn("is_reset", is_reset.cast("long"))
-    bucket = range_bucket(known, "seq", buckets)
-    known = known.withColumn("_bucket", bucket)
+    known = known.withColumn("_bucket", seq_bucket)
     known = prefix_sum(known, "is_reset", ["username"], "_bucket", [c("seq")], "segment")
     known = prefix_sum(known, "delta", ["username", "segment"], "_bucket", [c("seq")], "since_reset")
     starts = known.filter(c("is_reset") == 1).select("username", "segment", c("amount_value").alias("start"))

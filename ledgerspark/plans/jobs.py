@@ -21,7 +21,6 @@ from ledgerspark.operators.training import TrainedModel, loss_history, model_tab
 from ledgerspark.sources.schemas import ACCOUNTS
 from ledgerspark.sources.snapshots import (
     SnapshotError,
-    entries_with_month,
     load_model_bundle,
     read_ledger_snapshot,
     save_model_bundle,

@@ -1,7 +1,6 @@
 """Column functions: amount and recurrence parsing, dates, signs, tokens and stems."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerspark.functions import parsing as P
 from ledgerspark.functions.text import porter_stem, stem_list, tokenize
