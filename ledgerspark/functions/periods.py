@@ -56,3 +56,16 @@ def period_sql(period: str, as_of, column: str = "transaction_date") -> str:
         f"{column} BETWEEN TIMESTAMP '{start.isoformat(sep=' ')}' "
         f"AND TIMESTAMP '{end.isoformat(sep=' ')}'"
     )
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-free timestamp, without any time zone.
+
+    Built from the calendar fields, so the session time zone (and its daylight-saving changes)
+    never enters the arithmetic.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = days * 86400 + F.hour(col).cast("long") * 3600 + F.minute(col).cast("long") * 60
+    fraction = (F.extract(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("long")
+    return seconds * 1_000_000 + fraction

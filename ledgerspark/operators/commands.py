@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.periods import epoch_micros
 from ledgerspark.functions.parsing import parse_amount, parse_recurrence, recurrence_ok, signed_amount
 from ledgerspark.config import cut_lineage
 from ledgerspark.operators.scan import prefix_max_before, prefix_sum, previous_value, range_bucket
@@ -375,9 +376,10 @@ def late_commands(commands: DataFrame, limit_seconds: int = 3600, buckets: int =
     reqs = distinct_requests(commands).select("seq", "username", "ts")
     reqs = reqs.withColumn("_bucket", range_bucket(reqs, "seq", buckets))
     scanned = prefix_max_before(reqs, "ts", "_bucket", [F.col("seq")], "_prev_ts")
-    lag_us = F.expr("timestampdiff(MICROSECOND, ts, _prev_ts)")
-    lag = F.floor(lag_us / F.lit(1_000_000)).cast("long")
-    late = scanned.withColumn("lag_seconds", lag).filter(F.col("lag_seconds") > F.lit(int(limit_seconds)))
+    lag_us = epoch_micros("_prev_ts") - epoch_micros("ts")
+    lag = F.expr("floor(_lag_us / 1000000)").cast("long")
+    late = scanned.withColumn("_lag_us", lag_us).withColumn("lag_seconds", lag)
+    late = late.filter(F.col("lag_seconds") > F.lit(int(limit_seconds)))
     return late.select("seq", "username", "ts", "lag_seconds")
 
 

@@ -236,10 +236,19 @@ def score_logits(spark: SparkSession, questions: DataFrame, model: IntentModel)
 
 
 def _argmax_softmax(logits: Column) -> tuple[Column, Column]:
+    """(first position of the largest logit, its softmax probability).
+
+    The maximum rides along in the fold's accumulator, so it is computed once per row.
+    """
     top = F.array_max(logits)
     label = (F.array_position(logits, top) - 1).cast("int")
-    total = F.aggregate(logits, F.lit(0.0), lambda acc, z: acc + F.exp(z - top))
-    return label, (F.lit(1.0) / total)
+    start = F.struct(top.alias("m"), F.lit(0.0).alias("s"))
+    folded = F.aggregate(
+        logits, start,
+        lambda acc, z: F.struct(acc["m"].alias("m"), (acc["s"] + F.exp(z - acc["m"])).alias("s")),
+        lambda acc: F.lit(1.0) / acc["s"],
+    )
+    return label, folded
 
 
 def predict_tags(spark: SparkSession, questions: DataFrame, model: IntentModel, tags: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.parsing import strip_white_space
+from ledgerspark.functions.periods import epoch_micros
 
 # Fields that must all be equal (nulls equal) for two entries to be the same submission.
 SUBMISSION_FIELDS = ("username", "amount", "category", "transaction_type", "recurrence", "description")
@@ -41,8 +42,8 @@ def repeated_submissions(entries: DataFrame, window_seconds: int = 5) -> DataFra
     dated = entries.filter(F.col("transaction_date").isNotNull()).select(
         "id", *[f for f in SUBMISSION_FIELDS], "transaction_date",
     )
-    dated = dated.withColumn("_us", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', transaction_date)"))
-    dated = dated.withColumn("_b", F.floor(F.col("_us") / F.lit(width)).cast("long"))
+    dated = dated.withColumn("_us", epoch_micros("transaction_date"))
+    dated = dated.withColumn("_b", F.expr(f"floor(_us / {width})").cast("long"))
     left = dated.alias("l")
     right = dated.select(
         *[F.col(c).alias(f"r_{c}") for c in ["id", *SUBMISSION_FIELDS, "_us"]],

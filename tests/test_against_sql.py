@@ -126,3 +126,18 @@ def test_corpus_queries(spark, mid_dir):
     assert_matches_sql(nlp.label_index(spark, it), mid_dir, nlp.LABEL_INDEX_SQL)
     assert_matches_sql(nlp.tag_responses(tags, it), mid_dir, nlp.TAG_RESPONSES_SQL)
     assert_matches_sql(nlp.conflicting_patterns(it), mid_dir, nlp.CONFLICTING_PATTERNS_SQL)
+
+
+def test_time_arithmetic_ignores_session_time_zone(spark, mid_dir, ledger):
+    a, e = ledger
+    c = src.read_commands(spark, mid_dir)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches_sql(qual.repeated_submissions(e), mid_dir, qual.REPEATED_SUBMISSIONS_SQL)
+        assert_matches_sql(cmd.late_commands(c, 60), mid_dir, cmd.LATE_COMMANDS_SQL.format(limit_seconds=60))
+        p = period_sql("year", AS_OF, "e.transaction_date")
+        assert_matches_sql(bal.balance_series(a, e, "year", AS_OF), mid_dir, bal.BALANCE_SERIES_SQL.format(period=p))
+        assert_matches_sql(agg.monthly_cashflow(e), mid_dir, agg.MONTHLY_CASHFLOW_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
