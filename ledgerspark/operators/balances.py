@@ -125,6 +125,20 @@ def balance_stats(accounts: DataFrame, entries: DataFrame, period: str, as_of) -
     )
 
 
+def month_end_balances(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
+    """Per account and calendar month with entries: the reconstructed balance after its last entry.
+
+    Built on the anchored series, so the last month of the period ends on the stored balance.
+    One grouping by (account, month) with ``max_by`` on the entry order; no per-account sort.
+    """
+    series = anchored_series(accounts, entries, period, as_of).filter(F.col("transaction_date").isNotNull())
+    order = F.struct(F.col("transaction_date"), F.col("id"))
+    monthly = series.groupBy("username", F.trunc(F.to_date("transaction_date"), "month").alias("month")).agg(
+        F.max_by("balance", order).alias("balance"), F.count(F.lit(1)).cast("long").alias("entries")
+    )
+    return monthly.select("username", "month", "balance", "entries")
+
+
 # Reference SQL for the balance series over tables registered under their own names; the
 # {period} placeholder takes ``period_sql(period, as_of, "e.transaction_date")``.
 BALANCE_SERIES_SQL = """
@@ -170,3 +184,10 @@ SELECT a.username, COALESCE(n, 0) > 0 AS has_data, CAST(COALESCE(n, 0) AS BIGINT
   CASE WHEN n > 1 THEN CAST(last_balance - first_balance AS DOUBLE) / (n - 1) END AS avg_change
 FROM ledger_accounts a LEFT JOIN agg USING (username)
 """.replace("{series}", BALANCE_SERIES_SQL)
+
+MONTH_END_BALANCES_SQL = """
+WITH s AS ({series})
+SELECT username, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+  arg_max(balance, (transaction_date, id)) AS balance, COUNT(*) AS entries
+FROM s WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+""".replace("{series}", BALANCE_SERIES_SQL)

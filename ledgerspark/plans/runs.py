@@ -129,6 +129,10 @@ def balance_stats(spark, folder, period=ALL, as_of=None):
     return bal.balance_stats(*_ledger(spark, folder), period, _as_of(as_of))
 
 
+def month_end_balances(spark, folder, period=ALL, as_of=None):
+    return bal.month_end_balances(*_ledger(spark, folder), period, _as_of(as_of))
+
+
 def income_expense_stats(spark, folder, period=ALL, as_of=None):
     return agg.income_expense_stats(*_ledger(spark, folder), period, _as_of(as_of))
 

@@ -31,6 +31,8 @@ def test_balances(spark, mid_dir, ledger, period):
     assert_matches_sql(bal.running_total(e, period, AS_OF), mid_dir, bal.RUNNING_TOTAL_SQL.format(period=p))
     assert_matches_sql(bal.balance_change(a, e, period, AS_OF), mid_dir, bal.BALANCE_CHANGE_SQL.format(period=p))
     assert_matches_sql(bal.balance_stats(a, e, period, AS_OF), mid_dir, bal.BALANCE_STATS_SQL.format(period=p))
+    assert_matches_sql(bal.month_end_balances(a, e, period, AS_OF), mid_dir,
+                       bal.MONTH_END_BALANCES_SQL.format(period=p))
 
 
 @pytest.mark.parametrize("period", ["month", "all"])
