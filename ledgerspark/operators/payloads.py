@@ -22,3 +22,12 @@ def parse_request_payloads(requests: DataFrame, body: str = "body") -> DataFrame
         parsed["email"].alias("email"),
         F.coalesce(parsed["question"], F.lit("")).alias("question"),
     )
+
+
+def answer_json(answers: DataFrame, answer: str = "answer") -> DataFrame:
+    """Add ``answer_json``: the reply object the chat endpoint returns, ``{"answer": ...}``.
+
+    A missing answer is written as JSON null.
+    """
+    body = F.to_json(F.struct(F.col(answer).alias("answer")), {"ignoreNullFields": "false"})
+    return answers.withColumn("answer_json", body)

@@ -47,3 +47,25 @@ def read_intents(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_questions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "questions")
+
+
+INTENT_DOCUMENT = (
+    "intents array<struct<tag: string, patterns: array<string>, responses: array<string>>>"
+)
+
+
+def read_intent_document(spark: SparkSession, path: str) -> DataFrame:
+    """Read intent corpus documents (``{"intents": [{"tag", "patterns", "responses"}, ...]}``).
+
+    Returns the ``intent_sets`` layout: one row per intent, ``intent_id`` its position in the
+    document (from 0), so document order is kept. Each file holds one JSON document.
+    """
+    from pyspark.sql import functions as F
+
+    docs = spark.read.schema(INTENT_DOCUMENT).json(path, multiLine=True)
+    rows = docs.select(F.posexplode("intents").alias("intent_id", "intent"))
+    return rows.select(
+        F.col("intent_id").cast("long").alias("intent_id"), F.col("intent.tag").alias("tag"),
+        F.coalesce(F.col("intent.patterns"), F.array().cast("array<string>")).alias("patterns"),
+        F.coalesce(F.col("intent.responses"), F.array().cast("array<string>")).alias("responses"),
+    )
