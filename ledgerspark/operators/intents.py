@@ -88,9 +88,12 @@ def corpus_stats(intents: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("intents"),
         F.coalesce(F.sum(F.size("patterns")), F.lit(0)).cast("long").alias("patterns"),
         F.countDistinct("tag").cast("long").alias("tags"),
-    )
+    ).withColumn("stems", F.lit(None).cast("long"))
     n_stems = _pattern_stems(intents).agg(F.countDistinct("term").cast("long").alias("stems"))
-    return counts.crossJoin(n_stems)
+    for name in ("intents", "patterns", "tags"):
+        n_stems = n_stems.withColumn(name, F.lit(None).cast("long"))
+    both = counts.unionByName(n_stems)
+    return both.agg(*[F.max(c).alias(c) for c in ("intents", "patterns", "tags", "stems")])
 
 
 def conflicting_patterns(intents: DataFrame) -> DataFrame:
