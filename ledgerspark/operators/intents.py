@@ -290,7 +290,11 @@ def answered_questions(
     threshold: float = 0.75,
     seed: int = 42,
 ) -> DataFrame:
-    """Predictions with the answer rule applied; keeps question_id, asked_at, question, label."""
+    """Predictions with the answer rule applied; keeps question_id, asked_at, question, label.
+
+    ``answered`` is true when the probability is above the threshold and the tag's first intent
+    has a non-empty answer list.
+    """
     scored = questions.select(
         "question_id", "asked_at", "question",
         logits_column(spark, model, stems(tokenize("question"))).alias("logits"),
@@ -299,10 +303,11 @@ def answered_questions(
     pred = scored.select("question_id", "asked_at", "question", label.alias("label"), prob.alias("probability"))
     answers = tag_responses(tags, intents)
     joined = pred.join(F.broadcast(answers), on="label", how="left")
-    confident = F.col("probability") > F.lit(float(threshold))
-    answer = F.when(confident, pick_answer(F.col("responses"), F.col("question_id"), seed))
+    answered = (F.col("probability") > F.lit(float(threshold))) & F.coalesce(F.size("responses") > 0, F.lit(False))
+    answer = F.when(answered, pick_answer(F.col("responses"), F.col("question_id"), seed))
     return joined.select(
-        "question_id", "asked_at", "question", "label", "tag", "probability", answer.alias("answer")
+        "question_id", "asked_at", "question", "label", "tag", "probability", answer.alias("answer"),
+        answered.alias("answered"),
     )
 
 
@@ -333,7 +338,7 @@ def fallback_questions(
     """The k most frequent unanswered question texts (trimmed, case kept), with how often asked."""
     answered = answered_questions(spark, nonblank(questions), model, tags, intents, threshold)
     grouped = answered.groupBy(strip_white_space("question").alias("text")).agg(
-        F.count(F.when(F.col("answer").isNull(), F.lit(1))).cast("long").alias("fallbacks"),
+        F.count(F.when(~F.col("answered"), F.lit(1))).cast("long").alias("fallbacks"),
         F.count(F.lit(1)).cast("long").alias("asked"),
     )
     return grouped.filter(F.col("fallbacks") > 0).orderBy(F.col("fallbacks").desc(), F.col("text").asc()).limit(k)
@@ -381,7 +386,7 @@ def tag_demand_by_month(
     answered = answered_questions(spark, questions, model, tags, intents, threshold)
     return answered.groupBy(month_start("asked_at").alias("month"), "tag").agg(
         F.count(F.lit(1)).cast("long").alias("asked"),
-        F.count(F.when(F.col("answer").isNotNull(), F.lit(1))).cast("long").alias("answered"),
+        F.count(F.when(F.col("answered"), F.lit(1))).cast("long").alias("answered"),
     )
 
 

@@ -124,3 +124,69 @@ def test_vocabulary_and_labels_are_sorted_and_dense(spark, small_dir):
     assert [t for _, t in labels] == sorted({r.tag for r in it.collect()})
     stats = nlp.corpus_stats(it).first()
     assert stats.stems == len(vocab) and stats.tags == len(labels)
+
+
+def _python_answers(spark, mid_dir, model_parts):
+    layers, terms, tags = model_parts
+    term_list = [r.term for r in terms.orderBy("idx").collect()]
+    layer_list = [(r.weights, r.bias, r.activation) for r in layers.orderBy("layer").collect()]
+    tag_list = [r.tag for r in tags.orderBy("label").collect()]
+    first = {}
+    for r in src.read_intents(spark, mid_dir).orderBy("intent_id").collect():
+        first.setdefault(r.tag, r.responses)
+    out = {}
+    for r in src.read_questions(spark, mid_dir).collect():
+        z = reference_logits(r.question, term_list, layer_list)
+        p = 1.0 / np.exp(z - z.max()).sum()
+        tag = tag_list[int(np.argmax(z))]
+        out[r.question_id] = (r, tag, bool(p > 0.75 and first.get(tag)))
+    return out, term_list
+
+
+def test_question_analytics_match_python(spark, mid_dir, model_parts):
+    import datetime as dt
+    from collections import Counter
+
+    layers, terms, tags = model_parts
+    model = nlp.load_model(layers, terms, tags)
+    q, it = src.read_questions(spark, mid_dir), src.read_intents(spark, mid_dir)
+    ref, term_list = _python_answers(spark, mid_dir, model_parts)
+
+    demand = Counter()
+    for r, tag, ok in ref.values():
+        key = (dt.date(r.asked_at.year, r.asked_at.month, 1), tag)
+        demand[key + ("asked",)] += 1
+        demand[key + ("answered",)] += int(ok)
+    got = {(r.month, r.tag): (r.asked, r.answered) for r in nlp.tag_demand_by_month(spark, q, model, tags, it).collect()}
+    assert got == {(m, t): (demand[(m, t, "asked")], demand[(m, t, "answered")]) for (m, t, kind) in demand if kind == "asked"}
+
+    groups = {}
+    for r, tag, ok in ref.values():
+        if r.question is None or not r.question.strip():
+            continue
+        g = groups.setdefault(r.question.strip(), [0, 0])
+        g[0] += int(not ok)
+        g[1] += 1
+    expected = sorted(((t, f, a) for t, (f, a) in groups.items() if f > 0), key=lambda x: (-x[1], x[0]))[:20]
+    got = [(r.text, r.fallbacks, r.asked) for r in nlp.fallback_questions(spark, q, model, tags, it, k=20).collect()]
+    assert got == expected
+
+    vocab = set(term_list)
+    months = {}
+    for r, _, _ in ref.values():
+        stems = [porter_stem(t.lower()) for t in TOKEN.findall(r.question or "") if t not in ("?", ".", "!")]
+        m = months.setdefault(dt.date(r.asked_at.year, r.asked_at.month, 1), [0, 0, 0])
+        m[0] += 1
+        m[1] += int(any(s in vocab for s in stems))
+        m[2] += sum(s not in vocab for s in stems)
+    got = {r.month: (r.questions, r.known, r.unknown_tokens) for r in nlp.vocabulary_coverage(spark, q, model).collect()}
+    assert got == {k: tuple(v) for k, v in months.items()}
+
+
+def test_stem_tokens_match_python(spark, mid_dir):
+    q = src.read_questions(spark, mid_dir)
+    expected = {r.question_id: [porter_stem(t.lower()) for t in TOKEN.findall(r.question or "")] for r in q.collect()}
+    got = {r.question_id: r.stems for r in nlp.stem_tokens(q).collect()}
+    assert got == expected
+    toks = {r.question_id: r.tokens for r in nlp.tokenize_texts(q).collect()}
+    assert toks == {r.question_id: TOKEN.findall(r.question or "") for r in q.collect()}
