@@ -239,8 +239,15 @@ def apply_command_log(
     reqs = reqs.join(acct, on="username", how="left").withColumn(
         "has_account", F.coalesce(c("has_account"), F.lit(False))
     )
+    # Only stored entries some request names can matter to statuses and deltas: one shuffle of
+    # the entries table narrows it to those, and every later join uses the narrow table.
+    named = reqs.filter(c("tx_id").isNotNull()).select(c("tx_id").alias("id")).distinct()
+    stored = entries.select("id", "username", "amount").join(named, on="id", how="left_semi")
+    stored = cut_lineage(stored)
     if used_ids is None:
-        used_ids = entries.select("id")
+        used_ids = stored.select("id")
+    else:
+        used_ids = used_ids.select("id").join(named, on="id", how="left_semi")
     used = used_ids.select(c("id").alias("tx_id")).distinct().withColumn("id_used", F.lit(True))
 
     # 1. Adds: the first valid add of an unused id is accepted.
@@ -253,7 +260,7 @@ def apply_command_log(
     accepted_adds = valid_adds.join(first_add, on="tx_id").filter(c("seq") == c("add_seq"))
 
     # 2. Entry lives: stored entries and accepted adds, ended by the owner's first delete.
-    lives = entries.select(
+    lives = stored.select(
         c("id").alias("tx_id"), c("username").alias("life_owner"), F.lit(MIN_SEQ).alias("life_created")
     ).unionByName(
         accepted_adds.select("tx_id", c("username").alias("life_owner"), c("seq").alias("life_created"))
@@ -293,7 +300,7 @@ def apply_command_log(
         "tx_id", "seq", "username", "op",
         F.when(c("op") == F.lit("delete"), F.lit(0).cast("decimal(18,2)")).otherwise(c("signed")).alias("version"),
     )
-    stored_versions = entries.join(
+    stored_versions = stored.join(
         version_events.select("tx_id").distinct().withColumnRenamed("tx_id", "id"), on="id", how="left_semi"
     ).select(
         c("id").alias("tx_id"), F.lit(MIN_SEQ).alias("seq"), "username", F.lit("stored").alias("op"),

@@ -63,7 +63,7 @@ def start_command_log(
             late = fresh.filter(F.col("seq") < F.lit(int(high)))
             fresh = fresh.filter(F.col("seq") > F.lit(int(high)))
         else:
-            late = fresh.limit(0)
+            late = fresh.filter(F.lit(False))
         fresh = cut_lineage(fresh)
         used = start_ids.unionByName(
             done.filter((F.col("op") == F.lit("add")) & (F.col("status") == F.lit("ok"))).select(F.col("tx_id").alias("id"))
