@@ -35,8 +35,8 @@ def repeated_submissions(entries: DataFrame, window_seconds: int = 5) -> DataFra
     """Pairs (id, earlier_id) of entries equal in every submitted field and dated within the window.
 
     A band join: each entry is keyed by its time bucket of ``window_seconds`` and joined to the
-    entries of its own and the two neighbouring buckets, so equal submissions are only paired
-    when they are close in time, and each candidate pair meets exactly once.
+    entries of its own and the previous bucket (two copies of each row cross the shuffle), so
+    equal submissions are only paired when they are close in time, and each pair is kept once.
     """
     width = window_seconds * 1_000_000
     dated = entries.filter(F.col("transaction_date").isNotNull()).select(
@@ -46,15 +46,19 @@ def repeated_submissions(entries: DataFrame, window_seconds: int = 5) -> DataFra
     dated = dated.withColumn("_b", F.expr(f"floor(_us / {width})").cast("long"))
     left = dated.alias("l")
     right = dated.select(
-        *[F.col(c).alias(f"r_{c}") for c in ["id", *SUBMISSION_FIELDS, "_us"]],
-        F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("r_b"),
+        *[F.col(c).alias(f"r_{c}") for c in ["id", *SUBMISSION_FIELDS, "_us", "_b"]],
+        F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("r_key"),
     )
-    cond = [F.col("l._b") == F.col("r_b")]
+    cond = [F.col("l._b") == F.col("r_key")]
     cond += [F.col(f"l.{f}").eqNullSafe(F.col(f"r_{f}")) for f in SUBMISSION_FIELDS]
-    pairs = left.join(right, on=cond, how="inner").filter(
-        (F.col("l.id") > F.col("r_id")) & (F.abs(F.col("l._us") - F.col("r__us")) <= F.lit(width))
+    # A pair in one bucket meets twice (once per orientation) and keeps the one with the higher
+    # id on the left; a pair in neighbouring buckets meets once, with the later bucket on the left.
+    once = (F.col("l._b") > F.col("r__b")) | (F.col("l.id") > F.col("r_id"))
+    close = F.abs(F.col("l._us") - F.col("r__us")) <= F.lit(width)
+    pairs = left.join(right, on=cond, how="inner").filter(once & close)
+    return pairs.select(
+        F.greatest(F.col("l.id"), F.col("r_id")).alias("id"), F.least(F.col("l.id"), F.col("r_id")).alias("earlier_id")
     )
-    return pairs.select(F.col("l.id").alias("id"), F.col("r_id").alias("earlier_id"))
 
 
 ORPHAN_ENTRIES_SQL = """
