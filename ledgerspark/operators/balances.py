@@ -17,30 +17,38 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.periods import in_period
 from ledgerspark.operators.scan import prefix_sum
 
-# Day bucket of an entry; undated entries sort after every dated one.
-_LAST_DAY = "9999-12-31"
+# Undated entries go to a bucket after every dated one, at any bucket width.
+_AFTER_ALL = "9999-12-31 23:59:59.999999"
 
+# Bucket widths for the two-level scans: a day spreads a hot account over about a thousand tasks
+# for three years of entries; hour or minute split a single very busy account-day further.
+BUCKET_UNITS = ("day", "hour", "minute")
 
-def day_bucket(column: str = "transaction_date"):
-    return F.coalesce(F.to_date(F.col(column)), F.lit(_LAST_DAY).cast("date"))
+
+def day_bucket(column: str = "transaction_date", unit: str = "day"):
+    """The ordered scan bucket of an entry: its date truncated to ``unit``; undated last."""
+    if unit not in BUCKET_UNITS:
+        raise ValueError(f"bucket unit must be one of {BUCKET_UNITS}")
+    truncated = F.date_trunc(unit, F.col(column)).cast("timestamp_ntz")
+    return F.coalesce(truncated, F.lit(_AFTER_ALL).cast("timestamp_ntz"))
 
 
 def _entry_order():
     return [F.col("transaction_date").asc_nulls_last(), F.col("id").asc()]
 
 
-def running_total(entries: DataFrame, period: str, as_of) -> DataFrame:
+def running_total(entries: DataFrame, period: str, as_of, bucket: str = "day") -> DataFrame:
     """Cumulative signed amount of each owner's entries within the period, in date then id order."""
     kept = (
         in_period(entries, period, as_of)
         .select("id", "username", "transaction_date", "amount")
-        .withColumn("_day", day_bucket())
+        .withColumn("_day", day_bucket(unit=bucket))
     )
     scanned = prefix_sum(kept, "amount", ["username"], "_day", _entry_order(), "running_total")
     return scanned.select("id", "username", F.col("running_total").cast("decimal(38,2)").alias("running_total"))
 
 
-def anchored_series(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
+def anchored_series(accounts: DataFrame, entries: DataFrame, period: str, as_of, bucket: str = "day") -> DataFrame:
     """The balance series with helper flags: id, username, transaction_date, amount, balance, is_first.
 
     Only entries owned exactly by an account are kept. The accounts join runs on the per-day
@@ -50,7 +58,7 @@ def anchored_series(accounts: DataFrame, entries: DataFrame, period: str, as_of)
     kept = (
         in_period(entries, period, as_of)
         .select("id", "username", "transaction_date", "amount")
-        .withColumn("_day", day_bucket())
+        .withColumn("_day", day_bucket(unit=bucket))
     )
     days = kept.groupBy("username", "_day").agg(F.sum("amount").alias("_day_sum"))
     days = days.join(accounts.select("username", "balance"), on="username", how="inner")
@@ -81,25 +89,25 @@ def anchored_series(accounts: DataFrame, entries: DataFrame, period: str, as_of)
     )
 
 
-def balance_series(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
+def balance_series(accounts: DataFrame, entries: DataFrame, period: str, as_of, bucket: str = "day") -> DataFrame:
     """Each account's reconstructed balance after every entry in the period."""
-    return anchored_series(accounts, entries, period, as_of).drop("is_first")
+    return anchored_series(accounts, entries, period, as_of, bucket).drop("is_first")
 
 
-def balance_change(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
+def balance_change(accounts: DataFrame, entries: DataFrame, period: str, as_of, bucket: str = "day") -> DataFrame:
     """Step from the previous point of each account's balance series; null on the first point.
 
     Consecutive balances differ by the later entry's amount, so the step is that amount, except on
     an account's first entry and where the stored balance is null.
     """
-    series = anchored_series(accounts, entries, period, as_of)
+    series = anchored_series(accounts, entries, period, as_of, bucket)
     change = F.when(F.col("is_first") | F.col("balance").isNull(), F.lit(None)).otherwise(F.col("amount"))
     return series.select("id", "username", change.cast("decimal(38,2)").alias("change"))
 
 
-def balance_stats(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
+def balance_stats(accounts: DataFrame, entries: DataFrame, period: str, as_of, bucket: str = "day") -> DataFrame:
     """Per account: first and last balance of the period, highest, lowest and mean step per entry."""
-    series = anchored_series(accounts, entries, period, as_of)
+    series = anchored_series(accounts, entries, period, as_of, bucket)
     per_user = series.groupBy("username").agg(
         F.count(F.lit(1)).alias("entries"),
         F.max(F.when(F.col("is_first"), F.col("balance"))).alias("first_balance"),
@@ -125,13 +133,13 @@ def balance_stats(accounts: DataFrame, entries: DataFrame, period: str, as_of) -
     )
 
 
-def month_end_balances(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
+def month_end_balances(accounts: DataFrame, entries: DataFrame, period: str, as_of, bucket: str = "day") -> DataFrame:
     """Per account and calendar month with entries: the reconstructed balance after its last entry.
 
     Built on the anchored series, so the last month of the period ends on the stored balance.
     One grouping by (account, month) with ``max_by`` on the entry order; no per-account sort.
     """
-    series = anchored_series(accounts, entries, period, as_of).filter(F.col("transaction_date").isNotNull())
+    series = anchored_series(accounts, entries, period, as_of, bucket).filter(F.col("transaction_date").isNotNull())
     order = F.struct(F.col("transaction_date"), F.col("id"))
     monthly = series.groupBy("username", F.trunc(F.to_date("transaction_date"), "month").alias("month")).agg(
         F.max_by("balance", order).alias("balance"), F.count(F.lit(1)).cast("long").alias("entries")

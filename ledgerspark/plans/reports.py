@@ -136,11 +136,14 @@ def report_narratives(accounts: DataFrame, entries: DataFrame, period: str, as_o
         ).alias("stats"),
     ))
 
+    tops = {
+        which: users.join(agg.top_category(entries, which, period, as_of), on="username", how="left")
+        for which in (agg.INCOME, agg.EXPENSE)
+    }
     for kind in ("bar_category_income", "pie_category_income", "bar_category_expense", "pie_category_expense"):
         which = agg.INCOME if kind.endswith("income") else agg.EXPENSE
         word = "income" if which == agg.INCOME else "spending"
-        top = agg.top_category(entries, which, period, as_of)
-        joined = users.join(top, on="username", how="left")
+        joined = tops[which]
         has = F.col("category").isNotNull()
         out.append(joined.select(
             "username", F.lit(kind).alias("kind"), has.alias("has_data"),

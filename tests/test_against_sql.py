@@ -143,3 +143,12 @@ def test_time_arithmetic_ignores_session_time_zone(spark, mid_dir, ledger):
         assert_matches_sql(agg.monthly_cashflow(e), mid_dir, agg.MONTHLY_CASHFLOW_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("bucket", ["hour", "minute"])
+def test_balance_scans_at_finer_buckets(spark, mid_dir, ledger, bucket):
+    a, e = ledger
+    p = period_sql("all", AS_OF, "e.transaction_date")
+    assert_matches_sql(bal.balance_series(a, e, "all", AS_OF, bucket), mid_dir, bal.BALANCE_SERIES_SQL.format(period=p))
+    assert_matches_sql(bal.running_total(e, "all", AS_OF, bucket), mid_dir, bal.RUNNING_TOTAL_SQL.format(period=p))
+    assert_matches_sql(bal.balance_change(a, e, "all", AS_OF, bucket), mid_dir, bal.BALANCE_CHANGE_SQL.format(period=p))
