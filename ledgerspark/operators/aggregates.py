@@ -244,7 +244,7 @@ def distinct_spenders_by_category(entries: DataFrame, rsd: float = 0.01) -> Data
     return agg.select("month", "category", F.greatest(F.col("spenders"), F.lit(1)).cast("long").alias("spenders"))
 
 
-# Reference SQL over tables registered under their own names. {period} takes
+# The same queries in SQL, over tables registered under their own names. {period} takes
 # ``period_sql(period, as_of)`` and {search} a SQL search predicate.
 INCOME_EXPENSE_STATS_SQL = """
 WITH k AS (SELECT * FROM ledger_entries WHERE {period}),

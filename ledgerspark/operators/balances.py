@@ -147,7 +147,7 @@ def month_end_balances(accounts: DataFrame, entries: DataFrame, period: str, as_
     return monthly.select("username", "month", "balance", "entries")
 
 
-# Reference SQL for the balance series over tables registered under their own names; the
+# The balance queries in SQL, over tables registered under their own names; the
 # {period} placeholder takes ``period_sql(period, as_of, "e.transaction_date")``.
 BALANCE_SERIES_SQL = """
 WITH kept AS (

@@ -390,7 +390,7 @@ def late_commands(commands: DataFrame, limit_seconds: int = 3600, buckets: int =
     return late.select("seq", "username", "ts", "lag_seconds")
 
 
-# Reference SQL over tables registered under their own names. Amounts parse with the same ASCII
+# The same queries in SQL, over tables registered under their own names. Amounts parse with the same ASCII
 # pattern and a cast to decimal(18,2); recurrences with a signed-digits pattern and a cast to int.
 _PARSED_SQL = r"""
 WITH d AS (SELECT * FROM entry_commands QUALIFY ROW_NUMBER() OVER (PARTITION BY seq ORDER BY seq) = 1),

@@ -84,7 +84,7 @@ def with_account(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     return entries.join(accounts.select("username", "balance"), on="username", how="inner")
 
 
-# Reference SQL over tables registered under their own names. {period} takes a period predicate,
+# The same queries in SQL, over tables registered under their own names. {period} takes a period predicate,
 # {search} a search predicate (see ``search_sql``), {user} a quoted owner, {ids} an id subquery.
 PERIOD_ENTRIES_SQL = "SELECT id, username, transaction_date, amount FROM ledger_entries WHERE {period}"
 

@@ -98,7 +98,7 @@ def import_quality_by_file(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over tables registered under their own names.
+# The same queries in SQL, over tables registered under their own names.
 _LINES_SQL = r"""
 WITH d AS (SELECT * FROM import_rows QUALIFY ROW_NUMBER() OVER (PARTITION BY file, line_no ORDER BY file) = 1),
 p AS (

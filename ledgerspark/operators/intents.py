@@ -390,7 +390,7 @@ def tag_demand_by_month(
     )
 
 
-# Reference SQL over tables registered under their own names.
+# The same queries in SQL, over tables registered under their own names.
 TRAINING_EXAMPLES_SQL = """
 SELECT intent_id, CAST(pos - 1 AS INTEGER) AS position, patterns[pos] AS text, tag
 FROM (SELECT intent_id, tag, patterns, generate_subscripts(patterns, 1) AS pos FROM intent_sets)

@@ -144,7 +144,7 @@ def accepted_accounts(signups: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over tables registered under their own names.
+# The same queries in SQL, over tables registered under their own names.
 FLAG_TAKEN_KEYS_SQL = """
 SELECT seq,
   COALESCE(username <> '' AND username IN (SELECT username FROM ledger_accounts), FALSE) AS username_taken,

@@ -14,7 +14,7 @@ from ledgerspark.sources import tables as src
 TOKEN = regex.compile(r"[\p{L}\p{M}\p{Nd}]+|[^\p{L}\p{M}\p{Nd}\s\p{Z}\x1c-\x1f\x85]")
 
 
-def reference_logits(text, terms, layers):
+def numpy_logits(text, terms, layers):
     stems = {porter_stem(t.lower()) for t in TOKEN.findall(text or "")}
     x = np.array([1.0 if t in stems else 0.0 for t in terms])
     for w, b, act in layers:
@@ -44,7 +44,7 @@ def test_logits_and_predictions_match_numpy(spark, mid_dir, model_parts):
     preds = {r.question_id: r for r in nlp.predict_tags(spark, q, model, tags).collect()}
     assert set(logits) == set(texts)
     for qid, text in texts.items():
-        ref = reference_logits(text, term_list, layer_list)
+        ref = numpy_logits(text, term_list, layer_list)
         assert np.allclose(logits[qid], ref, rtol=1e-9, atol=1e-9)
         label = int(np.argmax(ref))
         p = 1.0 / np.exp(ref - ref.max()).sum()
@@ -136,7 +136,7 @@ def _python_answers(spark, mid_dir, model_parts):
         first.setdefault(r.tag, r.responses)
     out = {}
     for r in src.read_questions(spark, mid_dir).collect():
-        z = reference_logits(r.question, term_list, layer_list)
+        z = numpy_logits(r.question, term_list, layer_list)
         p = 1.0 / np.exp(z - z.max()).sum()
         tag = tag_list[int(np.argmax(z))]
         out[r.question_id] = (r, tag, bool(p > 0.75 and first.get(tag)))
