@@ -421,3 +421,9 @@ WITH p AS (
 SELECT text, list_sort(list(DISTINCT tag)) AS tags, COUNT(*) AS occurrences
 FROM p GROUP BY text HAVING COUNT(DISTINCT tag) >= 2
 """
+
+TOKENIZE_TEXTS_SQL = r"""
+SELECT question_id,
+  regexp_extract_all(COALESCE(question, ''), '[\p{L}\p{M}\p{Nd}]+|[^\p{L}\p{M}\p{Nd}\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]') AS tokens
+FROM questions
+"""

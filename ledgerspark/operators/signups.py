@@ -151,3 +151,28 @@ SELECT seq,
   COALESCE(email <> '' AND email IN (SELECT email FROM ledger_accounts), FALSE) AS email_taken
 FROM signups
 """
+
+VALIDATE_SIGNUPS_SQL = r"""
+WITH v AS (
+  SELECT seq, list_filter([
+    CASE WHEN COALESCE(first_name, '') = '' THEN 'first_name_required' END,
+    CASE WHEN COALESCE(last_name, '') = '' THEN 'last_name_required' END,
+    CASE WHEN COALESCE(email, '') = '' THEN 'email_required' END,
+    CASE WHEN COALESCE(username, '') = '' THEN 'username_required' END,
+    CASE WHEN COALESCE(security_code, '') = '' THEN 'security_code_required' END,
+    CASE WHEN COALESCE(password, '') = '' THEN 'password_required' END,
+    CASE WHEN COALESCE(confirm_password, '') = '' THEN 'confirm_password_required' END,
+    CASE WHEN COALESCE(email, '') <> '' AND NOT regexp_matches(
+           regexp_replace(regexp_replace(email, '[\r\n]', '', 'g'), '^[\t\n\f\r ]+|[\t\n\f\r ]+$', '', 'g'),
+           '^[^\t\n\x0B\f\r \x{A0}\x{FEFF}\p{Zs}\x{2028}\x{2029}@]+@[^\t\n\x0B\f\r \x{A0}\x{FEFF}\p{Zs}\x{2028}\x{2029}@]+\.[^\t\n\x0B\f\r \x{A0}\x{FEFF}\p{Zs}\x{2028}\x{2029}@]+$')
+         THEN 'email_format' END,
+    CASE WHEN COALESCE(password, '') <> '' AND COALESCE(confirm_password, '') <> '' AND password <> confirm_password
+         THEN 'password_mismatch' END,
+    CASE WHEN COALESCE(password, '') <> '' AND length(password) < 8 THEN 'password_short' END,
+    CASE WHEN COALESCE(security_code, '') <> '' AND NOT regexp_matches(security_code, '^[0-9]{4}$')
+         THEN 'security_code_format' END
+  ], lambda x: x IS NOT NULL) AS errors
+  FROM signups
+)
+SELECT seq, errors, len(errors) = 0 AS valid FROM v
+"""

@@ -87,7 +87,7 @@ def train_intent_model(
     data = data.withColumn("label", F.col("label").cast("double")).persist()
     sizes = [len(vocab), hidden, hidden, len(tags)]
     mlp = MultilayerPerceptronClassifier(
-        layers=sizes, seed=seed, maxIter=max_iter, tol=tol, solver="l-bfgs", blockSize=128
+        layers=sizes, seed=seed, maxIter=max_iter, tol=tol, solver="l-bfgs", blockSize=1024
     )
     fitted = mlp.fit(data)
     loss = [float(x) for x in fitted.summary().objectiveHistory]

@@ -118,6 +118,7 @@ def test_imports_and_signups(spark, mid_dir, ledger):
     assert_matches_sql(imp.import_quality_by_file(rows, a), mid_dir, imp.IMPORT_QUALITY_BY_FILE_SQL)
     assert_matches_sql(imp.validate_entry_rows(rows), mid_dir, imp.VALIDATE_ENTRY_ROWS_SQL)
     assert_matches_sql(reg.flag_taken_keys(s, a), mid_dir, reg.FLAG_TAKEN_KEYS_SQL)
+    assert_matches_sql(reg.validate_signups(s), mid_dir, reg.VALIDATE_SIGNUPS_SQL)
 
 
 def test_corpus_queries(spark, mid_dir):
@@ -128,6 +129,7 @@ def test_corpus_queries(spark, mid_dir):
     assert_matches_sql(nlp.label_index(spark, it), mid_dir, nlp.LABEL_INDEX_SQL)
     assert_matches_sql(nlp.tag_responses(tags, it), mid_dir, nlp.TAG_RESPONSES_SQL)
     assert_matches_sql(nlp.conflicting_patterns(it), mid_dir, nlp.CONFLICTING_PATTERNS_SQL)
+    assert_matches_sql(nlp.tokenize_texts(src.read_questions(spark, mid_dir)), mid_dir, nlp.TOKENIZE_TEXTS_SQL)
 
 
 def test_time_arithmetic_ignores_session_time_zone(spark, mid_dir, ledger):
