@@ -5,11 +5,12 @@ previous batch. State between batches lives in tables, not in memory:
 
 * ``ledger/v=<batch>``: the snapshot after each batch (copy on write; edits and deletes rewrite
   entries, so use coarse triggers on a large ledger), committed in ``ledger/_versions``;
-* ``outcomes/batch_id=<batch>``: one row per request of the batch.
+* ``outcomes/batch_id=<batch>``: one row per request of the batch;
+* ``last_seq/batch_id=<batch>``: the highest ``seq`` applied so far.
 
-A request whose ``seq`` already has an outcome is a redelivery and is dropped; a new ``seq``
-below the highest one applied by an earlier batch is ``late`` and changes nothing. Ids taken by
-earlier accepted adds stay taken even after their entries are deleted.
+A redelivered ``seq`` is dropped by streaming deduplication (its state lives in the checkpoint);
+a new ``seq`` below the highest one applied by an earlier batch is ``late`` and changes nothing.
+Ids taken by earlier accepted adds stay taken even after their entries are deleted.
 """
 
 from __future__ import annotations
@@ -17,14 +18,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from ledgerspark.config import cut_lineage
 from ledgerspark.operators.commands import apply_command_log
 from ledgerspark.sources.schemas import COMMANDS
 from ledgerspark.sources.snapshots import commit_version, read_ledger_snapshot, version_folder, write_ledger_snapshot
-from ledgerspark.streaming.common import batch_folder, file_stream
+from ledgerspark.streaming.common import batch_folder, file_stream, read_batches
 
 OUTCOME_SCHEMA = "seq long, username string, op string, tx_id long, status string, balance_after decimal(38,2)"
+OUTCOMES = StructType([
+    StructField("seq", LongType()), StructField("username", StringType()), StructField("op", StringType()),
+    StructField("tx_id", LongType()), StructField("status", StringType()),
+    StructField("balance_after", DecimalType(38, 2)),
+])
+LAST_SEQ = StructType([StructField("last_seq", LongType())])
 
 
 def _latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
@@ -41,33 +49,34 @@ def start_command_log(
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Start applying request files under ``source`` to the given starting ledger."""
-    stream = file_stream(spark, source, COMMANDS, max_files_per_trigger)
+    stream = file_stream(spark, source, COMMANDS, max_files_per_trigger).dropDuplicates(["seq"])
     start_ids = entries.select("id")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["seq"])
         previous = _latest_before(spark, f"{out}/ledger", batch_id)
         if previous is None:
             cur_accounts, cur_entries = accounts, entries
         else:
             cur_accounts, cur_entries = read_ledger_snapshot(spark, version_folder(f"{out}/ledger", previous))
             cur_entries = cur_entries.drop("month")
-        try:
-            done = spark.read.schema(OUTCOME_SCHEMA + ", batch_id long").parquet(f"{out}/outcomes")
-            done = done.filter(F.col("batch_id") < F.lit(int(batch_id)))
-        except Exception:
-            done = spark.createDataFrame([], OUTCOME_SCHEMA + ", batch_id long")
-        fresh = batch.join(done.select("seq"), on="seq", how="left_anti")
-        high = done.filter(F.col("status") != F.lit("late")).agg(F.max("seq")).first()[0]
+        high = None
+        applied = read_batches(spark, f"{out}/last_seq", LAST_SEQ, before=batch_id)
+        if applied is not None:
+            high = applied.agg(F.max("last_seq")).first()[0]
         if high is not None:
-            late = fresh.filter(F.col("seq") < F.lit(int(high)))
-            fresh = fresh.filter(F.col("seq") > F.lit(int(high)))
+            late = batch.filter(F.col("seq") < F.lit(int(high)))
+            fresh = batch.filter(F.col("seq") > F.lit(int(high)))
         else:
-            late = fresh.filter(F.lit(False))
+            late = batch.filter(F.lit(False))
+            fresh = batch
         fresh = cut_lineage(fresh)
-        used = start_ids.unionByName(
-            done.filter((F.col("op") == F.lit("add")) & (F.col("status") == F.lit("ok"))).select(F.col("tx_id").alias("id"))
-        )
+        used = start_ids
+        added = read_batches(spark, f"{out}/outcomes", OUTCOMES, before=batch_id)
+        if added is not None:
+            used = used.unionByName(
+                added.filter((F.col("op") == F.lit("add")) & (F.col("status") == F.lit("ok")))
+                .select(F.col("tx_id").alias("id"))
+            )
         changes = apply_command_log(fresh, cur_accounts, cur_entries, used_ids=used)
         late_rows = late.select(
             "seq", "username", "op", "tx_id", F.lit("late").alias("status"),
@@ -76,6 +85,10 @@ def start_command_log(
         outcomes = changes.outcomes.unionByName(late_rows)
         write_ledger_snapshot(changes.accounts, changes.entries, version_folder(f"{out}/ledger", batch_id), check_ids=False)
         outcomes.write.mode("overwrite").parquet(batch_folder(f"{out}/outcomes", batch_id))
+        last = fresh.agg(F.max("seq").alias("last_seq"))
+        if high is not None:
+            last = last.select(F.greatest(F.col("last_seq"), F.lit(int(high))).alias("last_seq"))
+        last.write.mode("overwrite").parquet(batch_folder(f"{out}/last_seq", batch_id))
         commit_version(spark, f"{out}/ledger", batch_id)
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)

@@ -77,3 +77,24 @@ def test_command_stream_drops_redeliveries_and_marks_late(spark, out_dir):
         10: ("ok", Decimal("995.00")), 20: ("ok", Decimal("988.00")), 15: ("late", None),
         30: ("ok", Decimal("993.00")), 40: ("duplicate_id", Decimal("993.00")),
     }
+
+
+def test_import_stream_appends_each_line_once(spark, small_dir, out_dir):
+    from ledgerspark.operators.imports import bulk_import_entries
+    from ledgerspark.streaming import imports
+
+    a, e, rows = src.read_accounts(spark, small_dir), src.read_entries(spark, small_dir), src.read_import_rows(spark, small_dir)
+    incoming, out, ckpt = f"{out_dir}/in", f"{out_dir}/out", f"{out_dir}/ckpt"
+    rows.filter("line_no % 2 = 0").coalesce(1).write.parquet(f"{incoming}/a")
+    common.run(imports.start_import_stream(spark, incoming + "/*", a, e, out, ckpt))
+    rows.coalesce(1).write.parquet(f"{incoming}/b")  # the same file uploaded again, in full
+    common.run(imports.start_import_stream(spark, incoming + "/*", a, e, out, ckpt))
+    got = sorted(map(tuple, imports.read_import_outcomes(spark, out).collect()), key=repr)
+    assert got == sorted(map(tuple, bulk_import_entries(rows, a).collect()), key=repr)
+    new_a, new_e = imports.current_ledger(spark, out, a, e)
+    ok = [r for r in got if r[3] == "ok"]
+    assert new_e.count() == e.count() + len(ok)
+    assert new_e.groupBy("id").count().filter("count > 1").count() == 0
+    moved = new_a.join(a.withColumnRenamed("balance", "old"), ["id", "username"]).selectExpr(
+        "sum(coalesce(balance, 0) - coalesce(old, 0))").first()[0]
+    assert moved == sum(r[5] for r in ok)
