@@ -160,3 +160,17 @@ def model_roundtrip(layers: DataFrame, terms: DataFrame, tags: DataFrame, folder
         "layer", F.size("weights").cast("int").alias("inputs"),
         F.size(F.col("weights")[0]).cast("int").alias("outputs"), "weights", "bias", "activation",
     )
+
+
+# The same results in SQL, over tables registered under their own names.
+LEDGER_SNAPSHOT_LOAD_SQL = """
+SELECT id, username, transaction_date, amount, category, transaction_type, recurrence, description,
+  CAST(date_trunc('month', transaction_date) AS DATE) AS month
+FROM ledger_entries
+"""
+
+MODEL_ROUNDTRIP_SQL = """
+SELECT layer, CAST(len(weights) AS INTEGER) AS inputs, CAST(len(weights[1]) AS INTEGER) AS outputs,
+  weights, bias, activation
+FROM net_layers
+"""
