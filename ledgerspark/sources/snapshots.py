@@ -54,9 +54,12 @@ def write_ledger_snapshot(accounts: DataFrame, entries: DataFrame, folder: str,
         if _has_repeats(entries, "id"):
             raise SnapshotError("entries repeat an id; nothing written")
     accounts.select(*ACCOUNTS.fieldNames()).write.mode("overwrite").parquet(f"{folder}/accounts")
+    # The rebalance hint clusters rows by month for the partitioned write and lets adaptive
+    # execution split a month that is too big for one task (and merge small ones), so no month
+    # lands whole in one task and files stay few and large, without a sampling pass.
     (
         entries_with_month(entries)
-        .repartition("month")
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .partitionBy("month")
         .parquet(f"{folder}/entries")
