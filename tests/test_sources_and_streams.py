@@ -98,3 +98,32 @@ def test_import_stream_appends_each_line_once(spark, small_dir, out_dir):
     moved = new_a.join(a.withColumnRenamed("balance", "old"), ["id", "username"]).selectExpr(
         "sum(coalesce(balance, 0) - coalesce(old, 0))").first()[0]
     assert moved == sum(r[5] for r in ok)
+
+
+def test_command_stream_recovers_from_a_failed_batch(spark, small_dir, out_dir, monkeypatch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from ledgerspark.operators.commands import apply_command_log
+    from ledgerspark.streaming import commands as stream_commands
+
+    a, e, c = src.read_accounts(spark, small_dir), src.read_entries(spark, small_dir), src.read_commands(spark, small_dir)
+    incoming, out, ckpt = f"{out_dir}/in", f"{out_dir}/out", f"{out_dir}/ckpt"
+    c.coalesce(1).write.parquet(f"{incoming}/a")
+    real_commit = stream_commands.commit_version
+
+    def fail_once(*args, **kwargs):
+        monkeypatch.setattr(stream_commands, "commit_version", real_commit)
+        raise RuntimeError("lost the job after writing the batch's tables")  # made-up failure for the test
+
+    monkeypatch.setattr(stream_commands, "commit_version", fail_once)
+
+    def start():
+        return stream_commands.start_command_log(spark, incoming + "/*", a, e, out, ckpt)
+
+    with pytest.raises((RuntimeError, PySparkException)):
+        common.run(start())
+    common.run(start())
+    got = sorted(map(tuple, stream_commands.read_command_outcomes(spark, out).collect()), key=repr)
+    expected = sorted(map(tuple, apply_command_log(c, a, e).outcomes.collect()), key=repr)
+    assert got == expected
