@@ -190,3 +190,18 @@ def test_stem_tokens_match_python(spark, mid_dir):
     assert got == expected
     toks = {r.question_id: r.tokens for r in nlp.tokenize_texts(q).collect()}
     assert toks == {r.question_id: TOKEN.findall(r.question or "") for r in q.collect()}
+
+
+def test_held_out_accuracy_well_above_chance(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    it = src.read_intents(spark, mid_dir)
+    train, held_out = it.filter(F.col("intent_id") % 20 < 10), it.filter(F.col("intent_id") % 20 >= 10)
+    trained = train_intent_model(spark, train)
+    _, _, tags = model_tables(spark, trained.model)
+    examples = nlp.training_examples(held_out).selectExpr(
+        "intent_id * 1000 + position AS question_id", "text AS question", "tag AS truth")
+    scored = nlp.predict_tags(spark, examples, trained.model, tags).join(examples, "question_id")
+    known = scored.filter(F.col("truth").isin(trained.model.tags))
+    n, hits = known.count(), known.filter("tag = truth").count()
+    assert n > 100 and hits / n >= 0.3 > 5 / len(trained.model.tags)
