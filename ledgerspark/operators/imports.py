@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.parsing import (
+    INTEGER_TEXT,
     parse_amount,
     parse_recurrence,
     parse_statement_date,
-    recurrence_ok,
     signed_amount,
     strip_white_space,
 )
@@ -29,7 +29,9 @@ def validate_entry_rows(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Failed rule codes of each line; ``strict`` adds the entry form's rules."""
     checks = [
         F.when(parse_amount("amount").isNull(), F.lit("amount")),
-        F.when(~recurrence_ok("recurrence"), F.lit("recurrence")),
+        F.when(
+            F.col("recurrence").isNotNull() & ~strip_white_space("recurrence").rlike(INTEGER_TEXT), F.lit("recurrence")
+        ),
     ]
     if strict:
         checks += [

@@ -62,10 +62,12 @@ def test_validation_strict_mode(spark):
         [("f", 2, "u", "2024-01-01", "12", " ", "income", "-1", None),
          ("f", 3, "u", "2024-01-01", "nan", "Food", "Expense", "2.5", None),
          ("f", 3, "u", "2024-01-01", "nan", "Food", "Expense", "2.5", None),
-         ("f", 4, "u", "2024-01-01", "1e3", "Food", "expense", None, None)],
+         ("f", 4, "u", "2024-01-01", "1e3", "Food", "expense", None, None),
+         ("f", 5, "u", "2024-01-01", "1", "Food", "expense", "99999999999", None)],
         src.SCHEMAS["import_rows"],
     )
     loose = {r.line_no: r.errors for r in imp.validate_entry_rows(rows).collect()}
     strict = {r.line_no: r.errors for r in imp.validate_entry_rows(rows, strict=True).collect()}
-    assert loose == {2: [], 3: ["amount", "recurrence"], 4: []}
-    assert strict == {2: ["category", "recurrence_negative"], 3: ["amount", "recurrence", "transaction_type"], 4: []}
+    assert loose == {2: [], 3: ["amount", "recurrence"], 4: [], 5: []}
+    assert strict == {2: ["category", "recurrence_negative"], 3: ["amount", "recurrence", "transaction_type"], 4: [],
+                      5: []}
