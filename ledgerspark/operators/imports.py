@@ -142,9 +142,14 @@ SELECT file, lines, distinct_lines, lines - distinct_lines AS repeated, ok, inva
 FROM c JOIN k USING (file)
 """
 
-VALIDATE_ENTRY_ROWS_SQL = _LINES_SQL + """
-SELECT file, line_no,
-  list_filter([CASE WHEN a IS NULL THEN 'amount' END, CASE WHEN r IS NULL THEN 'recurrence' END], lambda x: x IS NOT NULL) AS errors,
-  a IS NOT NULL AND r IS NOT NULL AS valid
-FROM s
+VALIDATE_ENTRY_ROWS_SQL = _LINES_SQL + r"""
+SELECT file, line_no, errors, len(errors) = 0 AS valid
+FROM (
+  SELECT file, line_no, list_filter([
+    CASE WHEN a IS NULL THEN 'amount' END,
+    CASE WHEN recurrence IS NOT NULL AND NOT regexp_matches(
+      regexp_replace(recurrence, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g'),
+      '^[+-]?[0-9]+$') THEN 'recurrence' END], lambda x: x IS NOT NULL) AS errors
+  FROM s
+)
 """
