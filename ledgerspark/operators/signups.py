@@ -176,3 +176,18 @@ WITH v AS (
 )
 SELECT seq, errors, len(errors) = 0 AS valid FROM v
 """
+
+SIGNUP_ERROR_MAPS_SQL = """
+WITH f AS (
+  SELECT seq,
+    COALESCE(username <> '' AND username IN (SELECT username FROM ledger_accounts), FALSE) AS u,
+    COALESCE(email <> '' AND email IN (SELECT email FROM ledger_accounts), FALSE) AS e
+  FROM signups
+)
+SELECT seq,
+  map_from_entries(list_filter([CASE WHEN u THEN {'k': 'username', 'v': 'taken'} END,
+                                CASE WHEN e THEN {'k': 'email', 'v': 'taken'} END], lambda x: x IS NOT NULL)) AS errors,
+  CASE WHEN u AND e THEN '{"username":"taken","email":"taken"}'
+       WHEN u THEN '{"username":"taken"}' WHEN e THEN '{"email":"taken"}' ELSE '{}' END AS errors_json
+FROM f
+"""

@@ -119,6 +119,7 @@ def test_imports_and_signups(spark, mid_dir, ledger):
     assert_matches_sql(imp.validate_entry_rows(rows), mid_dir, imp.VALIDATE_ENTRY_ROWS_SQL)
     assert_matches_sql(reg.flag_taken_keys(s, a), mid_dir, reg.FLAG_TAKEN_KEYS_SQL)
     assert_matches_sql(reg.validate_signups(s), mid_dir, reg.VALIDATE_SIGNUPS_SQL)
+    assert_matches_sql(reg.signup_error_maps(s, a), mid_dir, reg.SIGNUP_ERROR_MAPS_SQL)
 
 
 def test_corpus_queries(spark, mid_dir):
