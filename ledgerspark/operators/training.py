@@ -17,6 +17,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.config import cut_lineage
 from ledgerspark.functions.text import drop_ignored, stems, tokenize
 from ledgerspark.operators.intents import (
     MAX_MODEL_VALUES,
@@ -96,6 +97,8 @@ def train_intent_model(
     predictions = predicted.join(F.broadcast(names), on="p", how="left").select(
         "intent_id", "position", "tag", "predicted"
     )
+    predictions = cut_lineage(predictions)
+    data.unpersist()
     flat = np.array(fitted.weights.toArray(), dtype=np.float64)
     model = IntentModel(vocab, tags, _layers_from_weights(flat, sizes))
     model.check()
