@@ -239,6 +239,9 @@ def apply_command_log(
     reqs = reqs.join(acct, on="username", how="left").withColumn(
         "has_account", F.coalesce(c("has_account"), F.lit(False))
     )
+    # Every later step reads the requests; one written copy saves redoing the deduplicating
+    # shuffle and the accounts join in each of them.
+    reqs = cut_lineage(reqs)
     # Only stored entries some request names can matter to statuses and deltas: one shuffle of
     # the entries table narrows it to those, and every later join uses the narrow table.
     named = reqs.filter(c("tx_id").isNotNull()).select(c("tx_id").alias("id")).distinct()
