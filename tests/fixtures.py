@@ -1,4 +1,7 @@
-"""Small hand-worked ledgers that exercise ties, bounds, odd types and odd text."""
+"""Small hand-worked ledgers that exercise ties, bounds, odd types and odd text.
+
+Every row here, names, emails and passwords included, is made up for the tests.
+"""
 
 from __future__ import annotations
 

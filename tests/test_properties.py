@@ -56,6 +56,7 @@ def test_generated_logs_equal_sequential_model(spark, log, redeliver):
 @given(reqs=st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3", "U1"]), st.sampled_from(["e1", "e2", "e3", None])),
                      min_size=1, max_size=30))
 def test_generated_signups_equal_sequential_model(spark, reqs):
+    # made-up registration requests and credentials
     rows = [(i + 1, 100 + i, "F", "L", e, u, "password1", "password1", "0042") for i, (u, e) in enumerate(reqs)]
     signups = spark.createDataFrame(rows, src.SCHEMAS["signups"])
     accounts = spark.createDataFrame([(1, "A", "A", "e3", "u3", Decimal("0.00"))], src.SCHEMAS["ledger_accounts"])

@@ -57,6 +57,7 @@ def test_command_stream_drops_redeliveries_and_marks_late(spark, out_dir):
 
     t = dt.datetime(2024, 4, 1, 9, 0)
 
+    # made-up write requests, one redelivered and one arriving late
     def cmd(seq, op, tx, amount):
         return (seq, t, "ana", op, tx, amount, "Food", "expense", None, None)
 
