@@ -33,13 +33,21 @@ def _total(c: Column) -> Column:
     return F.coalesce(c, F.lit(0)).cast("decimal(38,2)")
 
 
-def income_expense_stats(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
-    """Per account: mean and total income, mean (signed) and absolute total expense; 0 when none."""
+def type_totals(entries: DataFrame, period: str, as_of) -> DataFrame:
+    """Per owner: sum and count of income and of expense entries within the period.
+
+    Shared by the per-account reports, so jobs that build several of them shuffle once.
+    """
     kept = in_period(entries, period, as_of).filter(F.col("transaction_type").isin(INCOME, EXPENSE))
-    per_user = kept.groupBy("username").agg(
+    return kept.groupBy("username").agg(
         _sum_if(INCOME).alias("inc_sum"), _count_if(INCOME).alias("inc_n"),
         _sum_if(EXPENSE).alias("exp_sum"), _count_if(EXPENSE).alias("exp_n"),
     )
+
+
+def income_expense_stats(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
+    """Per account: mean and total income, mean (signed) and absolute total expense; 0 when none."""
+    per_user = type_totals(entries, period, as_of)
     joined = accounts.select("username").join(per_user, on="username", how="left")
 
     def mean(s: str, n: str) -> Column:
@@ -126,11 +134,10 @@ def top_expense_category(entries: DataFrame, period: str, as_of) -> DataFrame:
 
 def income_vs_expense(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
     """Per account: both totals and each as a percentage of their sum, when that sum is above 0."""
-    kept = in_period(entries, period, as_of).filter(F.col("transaction_type").isin(INCOME, EXPENSE))
-    per_user = kept.groupBy("username").agg(_sum_if(INCOME).alias("inc"), _sum_if(EXPENSE).alias("exp"))
+    per_user = type_totals(entries, period, as_of)
     joined = accounts.select("username").join(per_user, on="username", how="left")
-    inc = _total(F.col("inc"))
-    exp = _total(F.abs(F.col("exp")))
+    inc = _total(F.col("inc_sum"))
+    exp = _total(F.abs(F.col("exp_sum")))
     both = inc + exp
 
     def pct(part: Column) -> Column:
