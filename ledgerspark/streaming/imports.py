@@ -3,9 +3,10 @@
 Repeated lines are dropped by streaming deduplication on (file, line_no), whose state lives in
 the checkpoint, so a file uploaded again later imports nothing twice. The ledger grows
 append-only. Each micro-batch writes, under its batch id, its new entries, its per-owner balance
-moves (already summed), one row with the largest id it used, its quarantined lines and its
-outcomes; a batch therefore costs in proportion to its own lines, not to everything imported
-before it. ``current_ledger`` assembles the ledger as of any batch for readers.
+moves (already summed), the accounts table with those moves applied, one row with the largest id
+it used, its quarantined lines and its outcomes; a batch therefore costs in proportion to its own lines, not to everything imported
+before it, apart from writing the accounts table with the raised balances (accounts are a small
+fraction of the ledger). ``current_ledger`` assembles the ledger as of any batch for readers.
 """
 
 from __future__ import annotations
@@ -13,26 +14,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerspark.operators.commands import raise_balances
 from ledgerspark.operators.filters import ENTRY_COLUMNS
 from ledgerspark.operators.imports import IMPORT_COLUMNS, import_statuses
 from ledgerspark.operators.scan import global_rank
-from ledgerspark.sources.schemas import ENTRIES, IMPORT_ROWS
+from ledgerspark.sources.schemas import ACCOUNTS, ENTRIES, IMPORT_ROWS
 from ledgerspark.streaming.common import batch_folder, file_stream, read_batches
 
-MOVES = StructType([StructField("username", StringType()), StructField("delta", DecimalType(38, 2))])
 LAST_ID = StructType([StructField("last_id", LongType())])
 
 
+def _latest_accounts(spark: SparkSession, out: str, accounts: DataFrame, before: int | None) -> DataFrame:
+    written = read_batches(spark, f"{out}/accounts", ACCOUNTS, before)
+    if written is None:
+        return accounts
+    last = written.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return accounts
+    return written.filter(F.col("batch_id") == F.lit(int(last))).select(*ACCOUNTS.fieldNames())
+
+
 def current_ledger(spark: SparkSession, out: str, accounts: DataFrame, entries: DataFrame, before: int | None = None):
     """(accounts, entries) after the batches written under ``out`` (all, or those before a batch)."""
     added = read_batches(spark, f"{out}/entries", ENTRIES, before)
-    moves = read_batches(spark, f"{out}/moves", MOVES, before)
-    if added is None or moves is None:
-        return accounts, entries
-    return raise_balances(accounts, moves, value="delta"), entries.unionByName(added.select(*ENTRY_COLUMNS))
+    new_entries = entries if added is None else entries.unionByName(added.select(*ENTRY_COLUMNS))
+    return _latest_accounts(spark, out, accounts, before), new_entries
 
 
 def _last_id(spark: SparkSession, out: str, before: int, start: int) -> int:
@@ -61,8 +69,10 @@ def start_import_stream(
             (F.lit(start + 1) + F.col("_n")).cast("long").alias("id"), *ENTRY_COLUMNS[1:]
         ).persist()
         new_entries.write.mode("overwrite").parquet(batch_folder(f"{out}/entries", batch_id))
-        new_entries.groupBy("username").agg(F.sum("amount").cast("decimal(38,2)").alias("delta")).write.mode(
-            "overwrite").parquet(batch_folder(f"{out}/moves", batch_id))
+        moves = new_entries.groupBy("username").agg(F.sum("amount").cast("decimal(38,2)").alias("delta"))
+        moves.write.mode("overwrite").parquet(batch_folder(f"{out}/moves", batch_id))
+        raised = raise_balances(_latest_accounts(spark, out, accounts, batch_id), new_entries)
+        raised.write.mode("overwrite").parquet(batch_folder(f"{out}/accounts", batch_id))
         new_entries.agg(F.max("id").alias("last_id")).write.mode("overwrite").parquet(
             batch_folder(f"{out}/last_id", batch_id))
         statuses.filter(F.col("status") != F.lit("ok")).select(
