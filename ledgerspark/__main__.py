@@ -5,6 +5,8 @@
 
 Any function of ``ledgerspark.plans.runs`` can be named; ``--period``, ``--as-of``, ``--q``,
 ``--user``, ``--k``, ``--limit-seconds`` and ``--strict`` are passed to jobs that take them.
+Jobs that write tables of their own (snapshots, imports, the request log, training) write them
+under ``<out>/tables`` and their published result under ``<out>/result``.
 """
 
 from __future__ import annotations
@@ -42,9 +44,16 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     fn = available[args.job]
     accepted = inspect.signature(fn).parameters
-    params = {k: v for k, v in vars(args).items() if k in accepted and k not in ("spark", "folder") and v is not None}
+    params = {
+        k: v for k, v in vars(args).items() if k in accepted and k not in ("spark", "folder", "out") and v is not None
+    }
+    result = args.out
+    if "out" in accepted:
+        # jobs that write tables of their own put them beside the published result
+        params["out"] = f"{args.out}/tables"
+        result = f"{args.out}/result"
     spark = build_session(args.master)
-    fn(spark, args.tables, **params).write.mode("errorifexists").parquet(args.out)
+    fn(spark, args.tables, **params).write.mode("errorifexists").parquet(result)
     return 0
 
 
