@@ -71,3 +71,18 @@ def test_validation_strict_mode(spark):
     assert loose == {2: [], 3: ["amount", "recurrence"], 4: [], 5: []}
     assert strict == {2: ["category", "recurrence_negative"], 3: ["amount", "recurrence", "transaction_type"], 4: [],
                       5: []}
+
+
+def test_command_line_runner(spark, small_dir, out_dir):
+    from ledgerspark.__main__ import main
+    from ledgerspark.plans import runs
+
+    assert main(["monthly_cashflow", "--tables", small_dir, "--out", f"{out_dir}/cash"]) == 0
+    assert spark.read.parquet(f"{out_dir}/cash").count() == runs.monthly_cashflow(spark, small_dir).count()
+    assert main(["ledger_snapshot_load", "--tables", small_dir, "--out", f"{out_dir}/snap"]) == 0
+    assert spark.read.parquet(f"{out_dir}/snap/result").count() == src.read_entries(spark, small_dir).count()
+    assert read_ledger_snapshot(spark, f"{out_dir}/snap/tables")[1].count() == src.read_entries(spark, small_dir).count()
+    assert main(["balance_series", "--tables", small_dir, "--out", f"{out_dir}/bal", "--period", "year",
+                 "--as-of", "2025-01-01 00:00:00"]) == 0
+    assert spark.read.parquet(f"{out_dir}/bal").count() == runs.balance_series(
+        spark, small_dir, period="year", as_of="2025-01-01 00:00:00").count()
