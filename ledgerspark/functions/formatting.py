@@ -29,3 +29,9 @@ def date_text(c: Column | str) -> Column:
 def month_start(c: Column | str) -> Column:
     """First day of the calendar month of a timestamp, as a date; null for null."""
     return F.trunc(F.to_date(_col(c)), "month")
+
+
+def percent(part: Column | str, whole: Column | str) -> Column:
+    """``part`` as a percentage of ``whole`` (a double); null when ``whole`` is not above 0."""
+    p, w = _col(part).cast("double"), _col(whole).cast("double")
+    return F.when(w > 0, F.try_divide(p * 100.0, w))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.formatting import month_start
+from ledgerspark.functions.formatting import month_start, percent
 from ledgerspark.functions.periods import in_period
 from ledgerspark.functions.search import matches_search
 
@@ -139,13 +139,9 @@ def income_vs_expense(accounts: DataFrame, entries: DataFrame, period: str, as_o
     inc = _total(F.col("inc_sum"))
     exp = _total(F.abs(F.col("exp_sum")))
     both = inc + exp
-
-    def pct(part: Column) -> Column:
-        return F.when(both > 0, F.try_divide(part.cast("double") * 100.0, both.cast("double")))
-
     return joined.select(
         "username", inc.alias("income_total"), exp.alias("expense_total"),
-        pct(inc).alias("income_pct"), pct(exp).alias("expense_pct"),
+        percent(inc, both).alias("income_pct"), percent(exp, both).alias("expense_pct"),
     )
 
 
