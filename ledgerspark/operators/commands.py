@@ -389,7 +389,7 @@ def late_commands(commands: DataFrame, limit_seconds: int = 3600, buckets: int =
     lag_us = epoch_micros("_prev_ts") - epoch_micros("ts")
     lag = F.expr("floor(_lag_us / 1000000)").cast("long")
     late = scanned.withColumn("_lag_us", lag_us).withColumn("lag_seconds", lag)
-    late = late.filter(F.col("lag_seconds") > F.lit(int(limit_seconds)))
+    late = late.filter(F.col("lag_seconds") > F.lit(max(int(limit_seconds), 0)))
     return late.select("seq", "username", "ts", "lag_seconds")
 
 
@@ -477,5 +477,5 @@ WITH d AS (SELECT * FROM entry_commands QUALIFY ROW_NUMBER() OVER (PARTITION BY
 w AS (SELECT seq, username, ts,
         MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM d)
 SELECT seq, username, ts, CAST(floor((epoch_us(prev) - epoch_us(ts)) / 1000000) AS BIGINT) AS lag_seconds
-FROM w WHERE prev IS NOT NULL AND floor((epoch_us(prev) - epoch_us(ts)) / 1000000) > {limit_seconds}
+FROM w WHERE prev IS NOT NULL AND floor((epoch_us(prev) - epoch_us(ts)) / 1000000) > greatest({limit_seconds}, 0)
 """

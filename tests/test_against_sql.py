@@ -106,6 +106,7 @@ def test_request_log_queries(spark, mid_dir, ledger):
         (cmd.delete_entries(c, a, e), cmd.DELETE_ENTRIES_SQL),
         (cmd.late_commands(c, 3600), cmd.LATE_COMMANDS_SQL.format(limit_seconds=3600)),
         (cmd.late_commands(c, 0), cmd.LATE_COMMANDS_SQL.format(limit_seconds=0)),
+        (cmd.late_commands(c, -60), cmd.LATE_COMMANDS_SQL.format(limit_seconds=-60)),
     ]:
         assert_matches_sql(df, mid_dir, sql)
 
