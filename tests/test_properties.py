@@ -93,3 +93,19 @@ def test_report_laws(spark, mid_dir):
     for r in e.filter("transaction_date is not null").collect():
         dated[r.username] += r.amount
     assert dict(cash) == {k: v for k, v in dated.items()}
+
+
+def test_month_end_balances_end_on_the_stored_balance(spark, mid_dir):
+    a, e = src.read_accounts(spark, mid_dir), src.read_entries(spark, mid_dir)
+    stored = {r.username: r.balance for r in a.collect()}
+    last = {}
+    for r in bal.month_end_balances(a, e, "all", "2025-01-01").collect():
+        if r.username not in last or r.month > last[r.username][0]:
+            last[r.username] = (r.month, r.balance)
+    undated = {r.username for r in e.filter("transaction_date is null").collect()}
+    checked = 0
+    for user, (_, balance) in last.items():
+        if stored[user] is not None and user not in undated:
+            assert balance == stored[user]
+            checked += 1
+    assert checked > 0
