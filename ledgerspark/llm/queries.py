@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.config import scratch_folder
-from ledgerspark.llm import mixing, quality_model, quality_rules, token_counts, web_archive
+from ledgerspark.llm import (
+    decontamination,
+    line_chunks,
+    mixing,
+    quality_model,
+    quality_rules,
+    simhash,
+    token_counts,
+    web_archive,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +53,18 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document, with the size and target of its source."""
     planned = mixing.plan_mixture(table(spark, folder, "documents"))
     return planned.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-copies it belongs to."""
+    return simhash.similar_groups(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, without the runs of lines that an earlier document already holds."""
+    return line_chunks.drop_repeated_chunks(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, and where."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
