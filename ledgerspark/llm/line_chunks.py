@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # One of so many pairs of neighbouring lines has a cut between them.
 LINES_PER_CHUNK = 2
-# A line of so many words fills several lines of a page and is a chunk of its own.
-LONG_LINE_WORDS = 25
+# A line of so many characters fills two lines of a page or more, and is a chunk of its own.
+LONG_LINE = 160
 
 
 def line_chunks(text: Column) -> Column:
@@ -22,12 +22,9 @@ def line_chunks(text: Column) -> Column:
 
     A cut between two lines depends on the hash of both, and long lines are cut off on both sides.
     """
-    def is_long(line: Column) -> Column:
-        return F.length(line) - F.length(F.translate(line, " ", "")) >= LONG_LINE_WORDS - 1
-
     lines = F.split(text, "\n", -1)
     marked = F.transform(lines, lambda line: F.struct(
-        line.alias("line"), F.xxhash64(line).alias("hash"), is_long(line).alias("long")))
+        line.alias("line"), F.xxhash64(line).alias("hash"), (F.length(line) >= LONG_LINE).alias("long")))
 
     def starts_chunk(row: Column, i: Column, rows: Column) -> Column:
         before = F.get(rows, i - 1)
@@ -46,8 +43,22 @@ def line_chunks(text: Column) -> Column:
 
 def can_go(chunk: Column) -> Column:
     """Whether a chunk is long enough to be removed: several lines with text, or a long line."""
-    words = F.length(chunk) - F.length(F.translate(chunk, " ", "")) + 1
-    return (F.trim(chunk) != "") & (F.contains(F.trim(chunk), F.lit("\n")) | (words >= LONG_LINE_WORDS))
+    return (F.length(chunk) >= LONG_LINE) | F.contains(F.trim(chunk), F.lit("\n"))
+
+
+def without(text: str, gone: str) -> Column:
+    """A text column without the chunks in ``gone``, an array of their positions and contents.
+
+    A chunk of another content at that position shares only its hash with a repeated one, and stays.
+    """
+    def left(chunks: Column) -> Column:
+        equal = F.filter(gone, lambda g: F.get(chunks, g["at"]) == g["chunk"])
+        places = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), F.transform(equal, lambda g: g["at"]))
+        return F.array_join(F.transform(places, lambda i: F.get(chunks, i)), "\n")
+
+    # Wrapped in an array so that the text is cut once.
+    return F.when(F.col(gone).isNull(), F.col(text)).otherwise(
+        F.get(F.transform(F.array(line_chunks(F.col(text))), left), 0))
 
 
 # Places are ordered by id, then by position; a document has fewer chunks than this.
@@ -63,9 +74,9 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     Repeated rows are one document and stay alike. A row without an id loses what a document with
     an id holds, and keeps the rest.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"),
-                       F.col("doc_id").cast("decimal(20,0)").alias("id"), line_chunks(F.col("text")).alias("chunks"))
-    placed = rows.select("row_key", "id", F.posexplode("chunks").alias("at", "chunk")).where(can_go(F.col("chunk")))
+    row_key, chunks = F.xxhash64("doc_id", "text"), line_chunks(F.col("text"))
+    placed = (docs.select(row_key.alias("row_key"), F.col("doc_id").cast("decimal(20,0)").alias("id"),
+                          F.posexplode(chunks).alias("at", "chunk")).where(can_go(F.col("chunk"))))
     keyed = placed.select("row_key", "at", "chunk", F.xxhash64("chunk").alias("chunk_hash"),
                           (F.col("id") * F.lit(CHUNKS_PER_ID) + F.col("at")).alias("place"))
     # Grouping by the text itself compares bytes, and combines copies before anything is moved.
@@ -74,11 +85,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     elsewhere = (keyed.drop("chunk").join(repeated, "chunk_hash")
                  .where(~F.col("place").eqNullSafe(F.col("first"))))
     gone_by_row = elsewhere.groupBy("row_key").agg(F.collect_list(F.struct("at", "chunk")).alias("gone"))
-    # Chunks of another text with the same hash came along; only equal ones go.
-    equal = F.filter("gone", lambda g: F.get("chunks", g["at"]) == g["chunk"])
-    kept = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), F.transform(equal, lambda g: g["at"]))
-    text = F.when(F.col("gone").isNull(), F.col("doc")["text"]).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("chunks", i)), "\n"))
-    joined = rows.join(gone_by_row, "row_key", "left").select("doc", text.alias("left_text"))
-    changed = {"text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")}
-    return joined.select(*(changed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
+    joined = docs.select(F.struct("*").alias("doc"), row_key.alias("row_key")).join(gone_by_row, "row_key", "left")
+    texts = joined.select("doc", without("doc.text", "gone").alias("text"))
+    values = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return texts.select(*(values.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
