@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from ledgerspark.config import scratch_folder
 from ledgerspark.llm import (
     decontamination,
+    languages,
     line_chunks,
     mixing,
+    personal_data,
     quality_model,
     quality_rules,
     simhash,
@@ -68,3 +70,21 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds, and where."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them, told by a checksum of the id, is never learned from."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    tree = languages.learn_languages(docs.where(~held_out))
+    guessed = languages.predict_languages(docs, tree)
+    return guessed.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many mail and IP addresses, card and phone numbers each document holds, and all spans found."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_labels(docs))
+    counts = [F.regexp_count("base_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
