@@ -139,4 +139,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with their columns as they are."""
     leaked = leaks_by_row(docs, benchmark).select(F.col("row_key").alias("leaked")).distinct()
-    return docs.join(leaked, row_key() == F.col("leaked"), "left_anti")
+    rows = docs.select(F.struct("*").alias("doc"), row_key().alias("own_key"))
+    return rows.join(leaked, F.col("own_key") == F.col("leaked"), "left_anti").select("doc.*")

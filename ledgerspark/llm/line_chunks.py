@@ -1,9 +1,9 @@
 """Remove runs of lines that other documents already hold.
 
 Each document is cut into chunks of lines where a hash of two neighbouring lines says so. The cuts
-depend on nothing further away, so a passage is cut alike wherever it stands. A chunk of several
-lines, or one long line, that occurs in more than one place stays where it comes first; the other
-places lose it once their bytes prove equal.
+depend on nothing further away, so a passage is cut alike wherever it stands. A chunk that occurs in
+more than one place stays where it comes first. Elsewhere it goes, once its bytes prove equal, if it
+and the repeated chunks next to it make up a passage; a short line on its own stays.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # One of so many pairs of neighbouring lines has a cut between them.
 LINES_PER_CHUNK = 2
-# A line of so many characters fills two lines of a page or more, and is a chunk of its own.
-LONG_LINE = 160
+# Characters of a passage: two full lines of a page. A line as long as that is a chunk of its own.
+PASSAGE = 160
 
 
 def line_chunks(text: Column) -> Column:
@@ -24,7 +24,7 @@ def line_chunks(text: Column) -> Column:
     """
     lines = F.split(text, "\n", -1)
     marked = F.transform(lines, lambda line: F.struct(
-        line.alias("line"), F.xxhash64(line).alias("hash"), (F.length(line) >= LONG_LINE).alias("long")))
+        line.alias("line"), F.xxhash64(line).alias("hash"), (F.length(line) >= PASSAGE).alias("long")))
 
     def starts_chunk(row: Column, i: Column, rows: Column) -> Column:
         before = F.get(rows, i - 1)
@@ -41,20 +41,23 @@ def line_chunks(text: Column) -> Column:
     return F.get(F.transform(F.array(marked), cut), 0)
 
 
-def can_go(chunk: Column) -> Column:
-    """Whether a chunk is long enough to be removed: several lines with text, or a long line."""
-    return (F.length(chunk) >= LONG_LINE) | F.contains(F.trim(chunk), F.lit("\n"))
-
-
 def without(text: str, gone: str) -> Column:
-    """A text column without the chunks in ``gone``, an array of their positions and contents.
+    """A text column without the passages made up of chunks in ``gone``, their positions and contents.
 
     A chunk of another content at that position shares only its hash with a repeated one, and stays.
     """
     def left(chunks: Column) -> Column:
-        equal = F.filter(gone, lambda g: F.get(chunks, g["at"]) == g["chunk"])
-        places = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), F.transform(equal, lambda g: g["at"]))
-        return F.array_join(F.transform(places, lambda i: F.get(chunks, i)), "\n")
+        equal = F.transform(F.filter(gone, lambda g: F.get(chunks, g["at"]) == g["chunk"]), lambda g: g["at"])
+        return F.get(F.transform(F.array(equal), lambda places: beside_passages(chunks, places)), 0)
+
+    def beside_passages(chunks: Column, places: Column) -> Column:
+        firsts = F.array_sort(F.array_except(places, F.transform(places, lambda i: i + 1)))
+        lasts = F.array_sort(F.array_except(places, F.transform(places, lambda i: i - 1)))
+        passages = F.filter(F.arrays_zip(firsts.alias("first"), lasts.alias("last")), lambda run: F.length(F.array_join(
+            F.slice(chunks, run["first"] + 1, run["last"] - run["first"] + 1), "\n")) >= PASSAGE)
+        removed = F.flatten(F.transform(passages, lambda run: F.sequence(run["first"], run["last"])))
+        stay = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), removed)
+        return F.array_join(F.transform(stay, lambda i: F.get(chunks, i)), "\n")
 
     # Wrapped in an array so that the text is cut once.
     return F.when(F.col(gone).isNull(), F.col(text)).otherwise(
@@ -66,17 +69,17 @@ CHUNKS_PER_ID = 10 ** 10
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Return ``docs`` with each repeated chunk kept only where it first occurs.
+    """Return ``docs`` with each repeated passage kept only where it first occurs.
 
     First is the smallest id, then the place in the text. Columns stay as they are, but for
     ``text``, and for ``n_chars`` where there is one, which follows the text. All rows stay; a
-    document whose chunks all stand elsewhere keeps an empty text, and a null text stays null.
+    document whose passages all stand elsewhere keeps an empty text, and a null text stays null.
     Repeated rows are one document and stay alike. A row without an id loses what a document with
     an id holds, and keeps the rest.
     """
     row_key, chunks = F.xxhash64("doc_id", "text"), line_chunks(F.col("text"))
     placed = (docs.select(row_key.alias("row_key"), F.col("doc_id").cast("decimal(20,0)").alias("id"),
-                          F.posexplode(chunks).alias("at", "chunk")).where(can_go(F.col("chunk"))))
+                          F.posexplode(chunks).alias("at", "chunk")).where(F.trim("chunk") != ""))
     keyed = placed.select("row_key", "at", "chunk", F.xxhash64("chunk").alias("chunk_hash"),
                           (F.col("id") * F.lit(CHUNKS_PER_ID) + F.col("at")).alias("place"))
     # Grouping by the text itself compares bytes, and combines copies before anything is moved.

@@ -32,7 +32,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # What may be personal data besides: anything with an at sign, groups of digits, and long tokens
 # with a digit in them.
-MENTION = re.compile(r"[^\s@]*@[^\s@]+|[+(]?[0-9](?:[().\x20-]{0,2}[0-9])*|[A-Za-z_+/-]*[0-9][A-Za-z0-9_+/-]*")
+MENTION = re.compile(r"[^\s@]*@[^\s@]+|[+(]?[0-9](?:[().\x20-]{0,2}[0-9])*+(?![A-Za-z])|[A-Za-z_+/-]*[0-9][A-Za-z0-9_+/-]*")
 NEAR_MENTION = re.compile(r"[0-9@]")
 # Words that announce a secret, and the form of widely used access keys; they label the examples
 # from which the model learns what secrets look like.
@@ -139,14 +139,18 @@ class Document:
         return links
 
     def examples(self, text: str) -> list[int]:
-        """Labels to learn from: certain mentions, announced secrets and access keys, else none."""
+        """Labels to learn from: certain mentions, announced secrets and access keys, else none.
+
+        Nothing is learned (-1) from a mention that only resembles one of these.
+        """
         labels = []
         for (start, end), kind in zip(self.spans, self.known, strict=True):
             mention = text[start:end]
             announced = ANNOUNCES.search(text, max(0, start - 24), start) and len(mention) >= SECRET_LENGTH
             secret = kind < 0 and (announced or ACCESS_KEY.fullmatch(mention))
             labels.append(KINDS.index("secret") if secret else NONE if kind < 0 else kind)
-        return labels
+        personal = {key for key, label in zip(self.keys, labels, strict=True) if label != NONE}
+        return [-1 if label == NONE and key in personal else label for key, label in zip(self.keys, labels, strict=True)]
 
 
 class ConsistentLabels:
@@ -156,7 +160,7 @@ class ConsistentLabels:
         self.looks, self.pairs = looks, pairs
 
     @classmethod
-    def fit(cls, texts: list[str], rounds: int = 200) -> ConsistentLabels:
+    def fit(cls, texts: list[str], rounds: int = 400) -> ConsistentLabels:
         """Learn by pseudo-likelihood: each label given its mention's looks and the linked labels."""
         owner, buckets, labels, near = [], [], [], []
         for text in texts:
@@ -164,8 +168,8 @@ class ConsistentLabels:
             own, base = doc.examples(text), len(labels)
             linked = np.zeros((len(own), 2, LABELS))
             for i, j, kind in doc.links:
-                linked[i, kind, own[j]] += 1
-                linked[j, kind, own[i]] += 1
+                linked[i, kind, own[j]] += own[j] >= 0
+                linked[j, kind, own[i]] += own[i] >= 0
             for i, features in enumerate(doc.features):
                 owner += [base + i] * len(features)
                 buckets += features
@@ -176,13 +180,13 @@ class ConsistentLabels:
         if not labels:
             return cls(looks, pairs)
         owner, buckets, linked = np.array(owner), np.array(buckets), np.concatenate(near)
-        right = np.eye(LABELS)[labels]
+        right, learned = np.eye(LABELS)[labels], np.array(labels)[:, None] >= 0
         for step in range(rounds):
-            total = np.einsum("nkl,klm->nm", linked, pairs)
+            total = np.einsum("nkl,klm->nm", linked, pairs) + DOUBT * (np.arange(LABELS) == NONE)
             for label in range(LABELS):
                 total[:, label] += np.bincount(owner, looks[buckets, label], len(labels))
             guess = np.exp(total - total.max(1, keepdims=True))
-            error = right - guess / guess.sum(1, keepdims=True)
+            error = (right - guess / guess.sum(1, keepdims=True)) * learned
             rate = 2.0 / (1 + step / 50) / len(labels)
             slope = np.einsum("nkl,nm->klm", linked, error)
             pairs += rate * (slope + slope.transpose(0, 2, 1)) / 2

@@ -196,4 +196,5 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     groups = similar_groups(docs, shingle_words, max_distance)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"))
+    return rows.join(kept, F.col("own_id").eqNullSafe(F.col("kept_id")), "left_semi").select("doc.*").distinct()
