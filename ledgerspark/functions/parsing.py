@@ -42,7 +42,15 @@ def parse_amount(c: Column | str) -> Column:
     digits and values that do not fit ``decimal(18,2)``.
     """
     text = strip_white_space(c)
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(18,2)"))
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1)
+    power = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), -(2**31)).when(exponent != "", 2**31 - 1))
+    # Casting writes out all places of an exponent, so values that it decides alone are not cast: the
+    # digits before it are at most as many as the text is long.
+    zero = ~F.regexp_replace(text, "[eE].*", "").rlike("[1-9]") | (power < -F.length(text) - 2)
+    too_large = power > F.length(text) + 20
+    cents = "decimal(18,2)"
+    return F.when(text.rlike(DECIMAL_TEXT), F.when(zero, F.lit(0).cast(cents)).when(
+        too_large.isNull() | ~too_large, text.try_cast(cents)))
 
 
 def parse_recurrence(c: Column | str) -> Column:
@@ -71,7 +79,7 @@ def parse_statement_date(c: Column | str) -> Column:
     two meaning midnight); impossible dates such as June 31 give null.
     """
     col = _col(c)
-    full = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+    full = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
     iso = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
     us = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 

@@ -19,12 +19,11 @@ ENTRY_COLUMNS = [
 
 
 def _id_frame(df: DataFrame, ids: DataFrame | Iterable[int]) -> DataFrame:
-    """Ids as a one-column DataFrame; a driver-side list is small by construction and broadcast."""
+    """Ids as a one-column DataFrame; the planner decides by size whether to broadcast it."""
     if isinstance(ids, DataFrame):
         return ids.select(F.col(ids.columns[0]).cast("long").alias("id"))
     values = sorted({int(i) for i in ids if i is not None})
-    frame = df.sparkSession.createDataFrame([(v,) for v in values], "id long")
-    return F.broadcast(frame)
+    return df.sparkSession.createDataFrame([(v,) for v in values], "id long")
 
 
 def period_entries(entries: DataFrame, period: str, as_of) -> DataFrame:

@@ -302,7 +302,7 @@ def answered_questions(
     label, prob = _argmax_softmax(F.col("logits"))
     pred = scored.select("question_id", "asked_at", "question", label.alias("label"), prob.alias("probability"))
     answers = tag_responses(tags, intents)
-    joined = pred.join(F.broadcast(answers), on="label", how="left")
+    joined = pred.join(answers, on="label", how="left")
     answered = (F.col("probability") > F.lit(float(threshold))) & F.coalesce(F.size("responses") > 0, F.lit(False))
     answer = F.when(answered, pick_answer(F.col("responses"), F.col("question_id"), seed))
     return joined.select(

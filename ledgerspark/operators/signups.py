@@ -9,10 +9,10 @@ from ledgerspark.config import cut_lineage
 
 REQUIRED = ("first_name", "last_name", "email", "username", "security_code", "password", "confirm_password")
 
-# White space as JavaScript's \s sees it (the form's email check runs in the browser).
-_JS_SPACE = r"\t\n\x0B\f\r \x{A0}\x{FEFF}\p{Zs}\x{2028}\x{2029}"
+# Unicode white space.
+_SPACE = r"\t\n\x0B\f\r\x{85}\p{Z}"
 # one @, no white space, a non-empty local part and a dot inside the domain
-EMAIL_SHAPE = rf"\A[^{_JS_SPACE}@]+@[^{_JS_SPACE}@]+\.[^{_JS_SPACE}@]+\z"
+EMAIL_SHAPE = rf"\A[^{_SPACE}@]+@[^{_SPACE}@]+\.[^{_SPACE}@]+\z"
 SECURITY_CODE = r"\A[0-9]{4}\z"
 
 
@@ -164,7 +164,7 @@ WITH v AS (
     CASE WHEN COALESCE(confirm_password, '') = '' THEN 'confirm_password_required' END,
     CASE WHEN COALESCE(email, '') <> '' AND NOT regexp_matches(
            regexp_replace(regexp_replace(email, '[\r\n]', '', 'g'), '^[\t\n\f\r ]+|[\t\n\f\r ]+$', '', 'g'),
-           '^[^\t\n\x0B\f\r \x{A0}\x{FEFF}\p{Zs}\x{2028}\x{2029}@]+@[^\t\n\x0B\f\r \x{A0}\x{FEFF}\p{Zs}\x{2028}\x{2029}@]+\.[^\t\n\x0B\f\r \x{A0}\x{FEFF}\p{Zs}\x{2028}\x{2029}@]+$')
+           '^[^\t\n\x0B\f\r\x{85}\p{Z}@]+@[^\t\n\x0B\f\r\x{85}\p{Z}@]+\.[^\t\n\x0B\f\r\x{85}\p{Z}@]+$')
          THEN 'email_format' END,
     CASE WHEN COALESCE(password, '') <> '' AND COALESCE(confirm_password, '') <> '' AND password <> confirm_password
          THEN 'password_mismatch' END,

@@ -87,8 +87,9 @@ def train_intent_model(
     data = vectorizer.transform(examples).join(F.broadcast(tags_df), on="tag", how="inner")
     data = data.withColumn("label", F.col("label").cast("double")).persist()
     sizes = [len(vocab), hidden, hidden, len(tags)]
+    # Spark averages the losses of blocks; with blocks of one, every example weighs the same.
     mlp = MultilayerPerceptronClassifier(
-        layers=sizes, seed=seed, maxIter=max_iter, tol=tol, solver="l-bfgs", blockSize=1024
+        layers=sizes, seed=seed, maxIter=max_iter, tol=tol, solver="l-bfgs", blockSize=1
     )
     fitted = mlp.fit(data)
     loss = [float(x) for x in fitted.summary().objectiveHistory]

@@ -2,11 +2,15 @@
 
 Each job reads DataFrames, computes its result with the operators, writes new tables into the
 folder it is given (never in place), and returns its published result read back from what was
-written, so the answer a caller sees is the answer that was stored.
+written, so the answer a caller sees is the answer that was stored. ``stored`` names the folders in
+which the given entries are stored: a job that only adds entries then leaves those where they are
+and writes the new ones alone; without it, all entries are written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from ledgerspark.operators.training import TrainedModel, loss_history, model_tab
 from ledgerspark.sources.schemas import ACCOUNTS
 from ledgerspark.sources.snapshots import (
     SnapshotError,
+    entry_folders,
     load_model_bundle,
     read_ledger_snapshot,
     save_model_bundle,
@@ -39,19 +44,32 @@ def _entries(df: DataFrame) -> DataFrame:
     return df.select(*ENTRY_COLUMNS)
 
 
-def set_balances_job(commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
+def _write_with_added(
+    accounts: DataFrame, entries: DataFrame, added: DataFrame | None, folder: str, stored: Sequence[str]
+) -> None:
+    """Write the ledger of ``entries`` and ``added``, of which ``entries`` may already be stored."""
+    if not stored:
+        added = _entries(entries) if added is None else _entries(entries).unionByName(_entries(added))
+    write_ledger_snapshot(accounts, added, folder, check_ids=False, unchanged=stored)
+
+
+def set_balances_job(
+    commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, stored: Sequence[str] = ()
+) -> DataFrame:
     """Overwrite balances from set-balance requests; write the new ledger; return per-account balances."""
     result = cut_lineage(cmd.set_balances(commands, accounts))
     new_accounts = cmd.updated_accounts(accounts, result.filter("changed"))
-    write_ledger_snapshot(new_accounts, _entries(entries), folder, check_ids=False)
+    _write_with_added(new_accounts, entries, None, folder, stored)
     return result
 
 
-def add_entries_job(commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
+def add_entries_job(
+    commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, stored: Sequence[str] = ()
+) -> DataFrame:
     """Append accepted adds, raise owners' balances, write the new ledger; return the added rows."""
     added = cut_lineage(cmd.add_entries(commands, accounts, entries))
     new_accounts = cmd.raise_balances(accounts, added)
-    write_ledger_snapshot(new_accounts, _entries(entries).unionByName(added), folder, check_ids=False)
+    _write_with_added(new_accounts, entries, added, folder, stored)
     return added
 
 
@@ -87,20 +105,21 @@ def command_log_job(
 
 
 def bulk_import_job(
-    rows: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, imported: DataFrame | None = None
+    rows: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, imported: DataFrame | None = None,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """Validate statement lines, append the good ones with new ids, quarantine the rest.
 
-    ``imported`` (file, line_no) lists lines a previous run already imported; they are skipped,
-    so rerunning the job appends nothing twice. New ids continue after the largest stored id, in
-    (file, line_no) order. Writes ``ledger`` (new snapshot), ``quarantine`` and ``imported``.
+    ``imported`` (file, line_no, id) lists the lines that earlier runs imported; they are judged
+    like the others but not appended again. New ids continue after the largest stored id, in
+    (file, line_no) order. Writes ``ledger`` (new snapshot), ``quarantine`` and ``imported``, which
+    carries the earlier lines on. ``continue_import`` does so from the last run's folder.
     """
     spark = rows.sparkSession
-    statuses = imp.import_statuses(rows, accounts)
-    if imported is not None:
-        statuses = statuses.join(imported.select("file", "line_no"), on=["file", "line_no"], how="left_anti")
-    statuses = cut_lineage(statuses)
+    statuses = cut_lineage(imp.import_statuses(rows, accounts))
     ok = statuses.filter(F.col("status") == F.lit("ok"))
+    if imported is not None:
+        ok = ok.join(imported.select("file", "line_no"), on=["file", "line_no"], how="left_anti")
     start = entries.agg(F.max("id")).first()[0] or 0
     numbered = global_rank(spark, ok, ["file", "line_no"], "_n")
     new_entries = numbered.select(
@@ -109,16 +128,29 @@ def bulk_import_job(
     )
     new_entries = cut_lineage(new_entries)
     new_accounts = cmd.raise_balances(accounts, new_entries)
-    write_ledger_snapshot(new_accounts, _entries(entries).unionByName(_entries(new_entries)), f"{folder}/ledger",
-                          check_ids=False)
+    _write_with_added(new_accounts, entries, new_entries, f"{folder}/ledger", stored)
     statuses.filter(F.col("status") != F.lit("ok")).select(
         "file", "line_no", "username", "status", "raw_date", "raw_amount", "category", "transaction_type",
         "raw_recurrence", "description",
-    ).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    new_entries.select("file", "line_no", "id").write.mode("overwrite").parquet(f"{folder}/imported")
+    ).write.parquet(f"{folder}/quarantine")
+    lines = new_entries.select("file", "line_no", "id")
+    if imported is not None:
+        lines = lines.unionByName(imported.select("file", "line_no", "id"))
+    lines.write.parquet(f"{folder}/imported")
     return statuses.select(*imp.IMPORT_COLUMNS)
 
 
+def continue_import(rows: DataFrame, previous: str, folder: str) -> DataFrame:
+    """Import statement lines into the ledger that an earlier import wrote to ``previous``.
+
+    Lines that it or the imports before it appended are not appended again.
+    """
+    spark = rows.sparkSession
+    accounts, entries = read_ledger_snapshot(spark, f"{previous}/ledger")
+    return bulk_import_job(rows, accounts, entries, folder, imported=spark.read.parquet(f"{previous}/imported"),
+                           stored=entry_folders(spark, f"{previous}/ledger"))
+
+
 def register_job(signups: DataFrame, accounts: DataFrame, folder: str) -> DataFrame:
     """Register signups in order; write the accounts table with the new accounts; return outcomes."""
     outcomes = cut_lineage(reg.register_signups(signups, accounts))

@@ -110,29 +110,26 @@ def report_narratives(accounts: DataFrame, entries: DataFrame, period: str, as_o
     out.append(b.select(
         "username", F.lit("balance_time").alias("kind"), F.col("has_data"),
         F.when(F.col("has_data"), F.concat(
-            F.lit("Your balance moved from "), F.coalesce(money_text("first_balance"), F.lit("n/a")),
-            F.lit(" to "), F.coalesce(money_text("last_balance"), F.lit("n/a")), F.lit(" over "),
-            F.col("entries").cast("string"), F.lit(" transactions."),
+            F.col("entries").cast("string"), F.lit(" ledger entries, closing at "),
+            F.coalesce(money_text("last_balance"), F.lit("n/a")), F.lit("."),
         )).otherwise(F.lit("No transactions in this period.")).alias("summary"),
         F.when(F.col("has_data"), _lines(
-            F.concat(F.lit("Initial balance: "), F.coalesce(money_text("first_balance"), F.lit("n/a"))),
-            F.concat(F.lit("Final balance: "), F.coalesce(money_text("last_balance"), F.lit("n/a"))),
-            F.concat(F.lit("Highest balance: "), F.coalesce(money_text("highest"), F.lit("n/a"))),
-            F.concat(F.lit("Lowest balance: "), F.coalesce(money_text("lowest"), F.lit("n/a"))),
-            F.concat(F.lit("Average change per transaction: "), F.coalesce(money_text("avg_change"), F.lit("n/a"))),
+            F.concat(F.lit("Opened at "), F.coalesce(money_text("first_balance"), F.lit("n/a")),
+                     F.lit(", closed at "), F.coalesce(money_text("last_balance"), F.lit("n/a"))),
+            F.concat(F.lit("Ranged between "), F.coalesce(money_text("lowest"), F.lit("n/a")),
+                     F.lit(" and "), F.coalesce(money_text("highest"), F.lit("n/a"))),
+            F.concat(F.lit("Moved by "), F.coalesce(money_text("avg_change"), F.lit("n/a")), F.lit(" an entry")),
         )).otherwise(F.array().cast("array<string>")).alias("stats"),
     ))
 
     s = agg.income_expense_stats(accounts, entries, period, as_of)
     out.append(s.select(
         "username", F.lit("income_expenses_time").alias("kind"), F.lit(True).alias("has_data"),
-        F.concat(F.lit("You earned "), money_text("income_total"), F.lit(" and spent "),
-                 money_text("expense_total"), F.lit(" in this period.")).alias("summary"),
+        F.concat(money_text("income_total"), F.lit(" came in, "), money_text("expense_total"),
+                 F.lit(" went out.")).alias("summary"),
         _lines(
-            F.concat(F.lit("Average income: "), money_text("income_mean")),
-            F.concat(F.lit("Total income: "), money_text("income_total")),
-            F.concat(F.lit("Average expense: "), money_text("expense_mean")),
-            F.concat(F.lit("Total expenses: "), money_text("expense_total")),
+            F.concat(F.lit("In: "), money_text("income_total"), F.lit(", "), money_text("income_mean"), F.lit(" an entry")),
+            F.concat(F.lit("Out: "), money_text("expense_total"), F.lit(", "), money_text("expense_mean"), F.lit(" an entry")),
         ).alias("stats"),
     ))
 

@@ -232,16 +232,21 @@ def late_commands(spark, folder, limit_seconds=3600):
     return cmd.late_commands(src.read_commands(spark, folder), limit_seconds)
 
 
+def _stored(folder):
+    """Where the entries of ``folder`` are stored, for jobs that add to them."""
+    return [src.table_path(folder, "ledger_entries")]
+
+
 def set_balances(spark, folder, out=None):
     accounts, entries = _ledger(spark, folder)
     out = out or scratch_folder(spark, "set-balances")
-    return jobs.set_balances_job(src.read_commands(spark, folder), accounts, entries, out)
+    return jobs.set_balances_job(src.read_commands(spark, folder), accounts, entries, out, stored=_stored(folder))
 
 
 def add_entries(spark, folder, out=None):
     accounts, entries = _ledger(spark, folder)
     out = out or scratch_folder(spark, "add-entries")
-    return jobs.add_entries_job(src.read_commands(spark, folder), accounts, entries, out)
+    return jobs.add_entries_job(src.read_commands(spark, folder), accounts, entries, out, stored=_stored(folder))
 
 
 def edit_entries(spark, folder, out=None):
@@ -275,10 +280,13 @@ def validate_entry_rows(spark, folder, strict=False):
     return imp.validate_entry_rows(src.read_import_rows(spark, folder), strict)
 
 
-def bulk_import_entries(spark, folder, out=None):
+def bulk_import_entries(spark, folder, out=None, previous=None):
+    """Import into the stored ledger, or into the one that the import in folder ``previous`` wrote."""
+    rows, out = src.read_import_rows(spark, folder), out or scratch_folder(spark, "bulk-import")
+    if previous:
+        return jobs.continue_import(rows, previous, out)
     accounts, entries = _ledger(spark, folder)
-    out = out or scratch_folder(spark, "bulk-import")
-    return jobs.bulk_import_job(src.read_import_rows(spark, folder), accounts, entries, out)
+    return jobs.bulk_import_job(rows, accounts, entries, out, stored=_stored(folder))
 
 
 def import_quality_by_file(spark, folder):

@@ -1,14 +1,19 @@
 """Ledger snapshots and model bundles written as complete units.
 
 Parquet tables cannot be updated in place, so every change writes a new snapshot folder. A
-snapshot holds ``accounts`` and ``entries`` (partitioned by calendar month) plus a one-row
-``_manifest`` table written last: readers only trust a folder whose manifest exists, so a job
-that dies half-way leaves nothing a reader would pick up.
+snapshot holds ``accounts``, the ``entries`` it adds (partitioned by calendar month), and a one-row
+``_manifest`` table written last. The manifest names all folders whose entries make up the ledger:
+a change that only adds entries leaves the earlier ones where they are, so those folders must be
+kept as long as a manifest names them. Readers only trust a folder whose manifest exists, and no
+write touches an existing folder, so a job that dies half-way leaves nothing a reader would pick up.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +32,22 @@ def _has_repeats(df: DataFrame, key: str) -> bool:
     return not df.groupBy(key).count().filter(F.col("count") > 1).isEmpty()
 
 
-def _write_manifest(spark: SparkSession, folder: str, **counts: int) -> None:
-    row = {"written_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(), **counts}
-    spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(f"{folder}/_manifest")
+def _write_manifest(spark: SparkSession, folder: str, **fields) -> None:
+    row = {"written_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(), **fields}
+    spark.createDataFrame([row]).coalesce(1).write.json(f"{folder}/_manifest")
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict | None:
     try:
         rows = spark.read.json(f"{folder}/_manifest").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     return rows[0].asDict() if rows else None
 
@@ -45,57 +57,96 @@ def entries_with_month(entries: DataFrame) -> DataFrame:
     return entries.select(*ENTRIES.fieldNames()).withColumn("month", month_start("transaction_date"))
 
 
-def write_ledger_snapshot(accounts: DataFrame, entries: DataFrame, folder: str, check_ids: bool = True) -> None:
-    """Write both tables into ``folder`` as one snapshot; refuse (writing nothing) on a repeated id."""
+def write_ledger_snapshot(
+    accounts: DataFrame, entries: DataFrame | None, folder: str, check_ids: bool = True, unchanged: Sequence[str] = ()
+) -> None:
+    """Write a snapshot into the new folder ``folder``; refuse (writing nothing) on a repeated id.
+
+    ``unchanged`` names folders whose entries stay part of the ledger as they are; ``entries`` are
+    the others, None if there are none. An existing folder is refused.
+    """
     spark = accounts.sparkSession
+    if read_manifest(spark, folder) is not None:
+        raise SnapshotError(f"{folder} already holds a snapshot")
     if check_ids:
         if _has_repeats(accounts, "id"):
             raise SnapshotError("accounts repeat an id; nothing written")
         if _has_repeats(entries, "id"):
             raise SnapshotError("entries repeat an id; nothing written")
-    accounts.select(*ACCOUNTS.fieldNames()).write.mode("overwrite").parquet(f"{folder}/accounts")
+    accounts.select(*ACCOUNTS.fieldNames()).write.parquet(f"{folder}/accounts")
+    if entries is not None:
+        _write_entries(entries, f"{folder}/entries")
+        unchanged = [*unchanged, f"{folder}/entries"]
+    _write_manifest(spark, folder, kind="ledger", entries=list(unchanged))
+
+
+def _write_entries(entries: DataFrame, folder: str) -> None:
     # The rebalance hint clusters rows by month for the partitioned write and lets adaptive
     # execution split a month that is too big for one task (and merge small ones), so no month
     # lands whole in one task and files stay few and large, without a sampling pass.
     (
         entries_with_month(entries)
         .hint("rebalance", "month")
-        .write.mode("overwrite")
-        .partitionBy("month")
-        .parquet(f"{folder}/entries")
+        .write.partitionBy("month")
+        .parquet(folder)
     )
-    _write_manifest(spark, folder, kind="ledger")
+
+
+def entry_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders whose entries make up the ledger of a complete snapshot."""
+    manifest = read_manifest(spark, folder)
+    if manifest is None:
+        raise SnapshotError(f"{folder} is not a complete snapshot")
+    return list(manifest["entries"])
 
 
 def read_ledger_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(accounts, entries) of a complete snapshot; entries keep their ``month`` partition column."""
-    if read_manifest(spark, folder) is None:
-        raise SnapshotError(f"{folder} is not a complete snapshot")
+    parts = [_read_entries(spark, part) for part in entry_folders(spark, folder)]
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{folder}/accounts")
+    return accounts, reduce(DataFrame.unionByName, parts)
+
+
+def _read_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries with their month, from a folder partitioned by month or a plain table."""
+    try:
+        by_month = "month" in spark.read.parquet(folder).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        by_month = True  # written by month, but without rows
+    if not by_month:
+        return entries_with_month(spark.read.schema(ENTRIES).parquet(folder))
     schema = T.StructType(ENTRIES.fields + [T.StructField("month", T.DateType())])
-    entries = spark.read.schema(schema).parquet(f"{folder}/entries")
-    return accounts, entries
+    return spark.read.schema(schema).parquet(folder)
 
 
 # ---------------------------------------------------------------------------------------------
 # Versioned folders for streaming jobs
 
 
-def commit_version(spark: SparkSession, root: str, version: int) -> None:
-    """Record that ``root/v=<version>`` is complete; a retried version is recorded again harmlessly."""
-    spark.createDataFrame([(int(version),)], "version long").write.mode("append").parquet(f"{root}/_versions")
+def commit_version(spark: SparkSession, root: str, version: int, folder: str) -> None:
+    """Record that ``folder`` holds a complete ``version``; a retried version adds another folder."""
+    row = spark.createDataFrame([(int(version), folder)], "version long, folder string")
+    row.write.mode("append").parquet(f"{root}/_versions")
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
+def folder_before(spark: SparkSession, root: str, version: int) -> str | None:
+    """The folder of the latest complete version before ``version``, None if there is none yet."""
     try:
-        value = spark.read.parquet(f"{root}/_versions").agg(F.max("version")).first()[0]
-    except AnalysisException:
+        versions = spark.read.parquet(f"{root}/_versions")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
-    return None if value is None else int(value)
+    earlier = versions.filter(F.col("version") < F.lit(int(version)))
+    row = earlier.agg(F.max(F.struct("version", "folder")).alias("last")).first()
+    return row["last"]["folder"] if row["last"] else None
 
 
-def version_folder(root: str, version: int) -> str:
-    return f"{root}/v={int(version)}"
+def new_version_folder(root: str, version: int) -> str:
+    """A folder for one attempt at writing ``version``."""
+    return f"{root}/v{int(version)}-{uuid.uuid4().hex[:12]}"
 
 
 # ---------------------------------------------------------------------------------------------
@@ -103,11 +154,11 @@ def version_folder(root: str, version: int) -> str:
 
 
 def save_model_bundle(layers: DataFrame, terms: DataFrame, tags: DataFrame, folder: str) -> None:
-    """Write a classifier's layer, vocabulary and tag tables together, manifest last."""
+    """Write a classifier's layer, vocabulary and tag tables into a new folder, manifest last."""
     spark = layers.sparkSession
-    layers.select(*NET_LAYERS.fieldNames()).coalesce(1).write.mode("overwrite").parquet(f"{folder}/layers")
-    terms.select(*NET_TERMS.fieldNames()).coalesce(1).write.mode("overwrite").parquet(f"{folder}/terms")
-    tags.select(*NET_TAGS.fieldNames()).coalesce(1).write.mode("overwrite").parquet(f"{folder}/tags")
+    layers.select(*NET_LAYERS.fieldNames()).coalesce(1).write.parquet(f"{folder}/layers")
+    terms.select(*NET_TERMS.fieldNames()).coalesce(1).write.parquet(f"{folder}/terms")
+    tags.select(*NET_TAGS.fieldNames()).coalesce(1).write.parquet(f"{folder}/tags")
     _write_manifest(spark, folder, kind="model", layers=layers.count(), terms=terms.count(), tags=tags.count())
 
 

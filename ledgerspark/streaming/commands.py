@@ -3,7 +3,7 @@
 Each micro-batch is applied with the batch job (``apply_command_log``) to the ledger left by the
 previous batch. State between batches lives in tables, not in memory:
 
-* ``ledger/v=<batch>``: the snapshot after each batch (copy on write; edits and deletes rewrite
+* ``ledger/v<batch>-<attempt>``: the snapshot after each batch (copy on write; edits and deletes rewrite
   entries, so use coarse triggers on a large ledger), committed in ``ledger/_versions``;
 * ``outcomes/batch_id=<batch>``: one row per request of the batch;
 * ``last_seq/batch_id=<batch>``: the highest ``seq`` applied so far.
@@ -23,7 +23,13 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from ledgerspark.config import cut_lineage
 from ledgerspark.operators.commands import apply_command_log
 from ledgerspark.sources.schemas import COMMANDS
-from ledgerspark.sources.snapshots import commit_version, read_ledger_snapshot, version_folder, write_ledger_snapshot
+from ledgerspark.sources.snapshots import (
+    commit_version,
+    folder_before,
+    new_version_folder,
+    read_ledger_snapshot,
+    write_ledger_snapshot,
+)
 from ledgerspark.streaming.common import batch_folder, file_stream, read_batches
 
 OUTCOME_SCHEMA = "seq long, username string, op string, tx_id long, status string, balance_after decimal(38,2)"
@@ -35,15 +41,6 @@ OUTCOMES = StructType([
 LAST_SEQ = StructType([StructField("last_seq", LongType())])
 
 
-def _latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    try:
-        versions = spark.read.parquet(f"{root}/_versions")
-    except Exception:
-        return None
-    value = versions.filter(F.col("version") < F.lit(int(batch_id))).agg(F.max("version")).first()[0]
-    return None if value is None else int(value)
-
-
 def start_command_log(
     spark: SparkSession, source: str, accounts: DataFrame, entries: DataFrame, out: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
@@ -53,11 +50,13 @@ def start_command_log(
     start_ids = entries.select("id")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_before(spark, f"{out}/ledger", batch_id)
+        # Read twice, for the late requests and the others; the source drops redeliveries only once.
+        batch = cut_lineage(batch)
+        previous = folder_before(spark, f"{out}/ledger", batch_id)
         if previous is None:
             cur_accounts, cur_entries = accounts, entries
         else:
-            cur_accounts, cur_entries = read_ledger_snapshot(spark, version_folder(f"{out}/ledger", previous))
+            cur_accounts, cur_entries = read_ledger_snapshot(spark, previous)
             cur_entries = cur_entries.drop("month")
         high = None
         applied = read_batches(spark, f"{out}/last_seq", LAST_SEQ, before=batch_id)
@@ -69,7 +68,6 @@ def start_command_log(
         else:
             late = batch.filter(F.lit(False))
             fresh = batch
-        fresh = cut_lineage(fresh)
         used = start_ids
         added = read_batches(spark, f"{out}/outcomes", OUTCOMES, before=batch_id)
         if added is not None:
@@ -83,13 +81,14 @@ def start_command_log(
             F.lit(None).cast("decimal(38,2)").alias("balance_after"),
         )
         outcomes = changes.outcomes.unionByName(late_rows)
-        write_ledger_snapshot(changes.accounts, changes.entries, version_folder(f"{out}/ledger", batch_id), check_ids=False)
+        ledger = new_version_folder(f"{out}/ledger", batch_id)
+        write_ledger_snapshot(changes.accounts, changes.entries, ledger, check_ids=False)
         outcomes.write.mode("overwrite").parquet(batch_folder(f"{out}/outcomes", batch_id))
         last = fresh.agg(F.max("seq").alias("last_seq"))
         if high is not None:
             last = last.select(F.greatest(F.col("last_seq"), F.lit(int(high))).alias("last_seq"))
         last.write.mode("overwrite").parquet(batch_folder(f"{out}/last_seq", batch_id))
-        commit_version(spark, f"{out}/ledger", batch_id)
+        commit_version(spark, f"{out}/ledger", batch_id, ledger)
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from ledgerspark.sources.snapshots import is_missing
+
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files landing under ``source``, oldest first."""
@@ -28,7 +30,9 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | None = Non
         if schema is not None:
             reader = reader.schema(StructType(schema.fields + [StructField("batch_id", LongType())]))
         df = reader.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     if before is not None:
         df = df.filter(F.col("batch_id") < F.lit(int(before)))

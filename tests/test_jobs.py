@@ -1,12 +1,14 @@
 """Jobs that write: snapshots, imports, registration and model bundles."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import imports as imp
-from ledgerspark.plans import jobs
+from ledgerspark.plans import jobs, runs
 from ledgerspark.sources import tables as src
-from ledgerspark.sources.snapshots import SnapshotError, read_ledger_snapshot
+from ledgerspark.sources.snapshots import SnapshotError, read_ledger_snapshot, write_ledger_snapshot
 
 
 def test_snapshot_round_trip_and_repeated_id_refusal(spark, small_dir, out_dir):
@@ -22,6 +24,27 @@ def test_snapshot_round_trip_and_repeated_id_refusal(spark, small_dir, out_dir):
         read_ledger_snapshot(spark, f"{out_dir}/bad")
 
 
+def test_a_second_write_leaves_a_snapshot_as_it_is(spark, small_dir, out_dir):
+    a, e = src.read_accounts(spark, small_dir), src.read_entries(spark, small_dir)
+    write_ledger_snapshot(a, e, f"{out_dir}/snap")
+    with pytest.raises(SnapshotError):
+        write_ledger_snapshot(a.limit(1), e.limit(1), f"{out_dir}/snap")
+    kept_a, kept_e = read_ledger_snapshot(spark, f"{out_dir}/snap")
+    assert (kept_a.count(), kept_e.count()) == (a.count(), e.count())
+
+
+def test_adding_entries_writes_only_the_new_ones(spark, small_dir, out_dir):
+    e = src.read_entries(spark, small_dir)
+    runs.set_balances(spark, small_dir, out=f"{out_dir}/balances")
+    assert not os.path.exists(f"{out_dir}/balances/entries")
+    assert read_ledger_snapshot(spark, f"{out_dir}/balances")[1].count() == e.count()
+    added = runs.add_entries(spark, small_dir, out=f"{out_dir}/added")
+    assert spark.read.parquet(f"{out_dir}/added/entries").count() == added.count() > 0
+    ledger = read_ledger_snapshot(spark, f"{out_dir}/added")[1]
+    assert ledger.count() == e.count() + added.count()
+    assert ledger.filter("month <> trunc(cast(transaction_date as date), 'month')").count() == 0
+
+
 def test_bulk_import_appends_once(spark, small_dir, out_dir):
     a, e, rows = src.read_accounts(spark, small_dir), src.read_entries(spark, small_dir), src.read_import_rows(spark, small_dir)
     out = jobs.bulk_import_job(rows, a, e, f"{out_dir}/first")
@@ -32,9 +55,12 @@ def test_bulk_import_appends_once(spark, small_dir, out_dir):
     moved = new_a.join(a.withColumnRenamed("balance", "old"), ["id", "username"]).selectExpr(
         "sum(coalesce(balance, 0) - coalesce(old, 0))").first()[0]
     assert moved == out.filter("status = 'ok'").agg(F.sum("amount")).first()[0]
-    imported = spark.read.parquet(f"{out_dir}/first/imported")
-    again = jobs.bulk_import_job(rows, new_a, new_e.drop("month"), f"{out_dir}/second", imported=imported)
-    assert again.filter("status = 'ok'").count() == 0
+    for last, this in (("first", "second"), ("second", "third")):
+        again = jobs.continue_import(rows, f"{out_dir}/{last}", f"{out_dir}/{this}")
+        assert sorted(map(str, again.collect())) == sorted(map(str, out.collect()))
+        later_a, later_e = read_ledger_snapshot(spark, f"{out_dir}/{this}/ledger")
+        assert later_e.count() == new_e.count() and later_e.exceptAll(new_e).isEmpty()
+        assert later_a.exceptAll(new_a).isEmpty()
     assert spark.read.parquet(f"{out_dir}/first/quarantine").count() == out.filter("status <> 'ok'").count()
 
 
