@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import regex
 
-from ledgerspark.functions.text import porter_stem
+from ledgerspark.functions.text import drop_ignored, porter_stem, stems, tokenize
 from ledgerspark.operators import intents as nlp
 from ledgerspark.operators.training import model_tables, train_intent_model
 from ledgerspark.sources import tables as src
@@ -205,3 +205,16 @@ def test_held_out_accuracy_well_above_chance(spark, mid_dir):
     known = scored.filter(F.col("truth").isin(trained.model.tags))
     n, hits = known.count(), known.filter("tag = truth").count()
     assert n > 100 and hits / n >= 0.3 > 5 / len(trained.model.tags)
+
+
+def test_reported_loss_is_the_mean_over_all_examples(spark, mid_dir):
+    intents = src.read_intents(spark, mid_dir)
+    trained = train_intent_model(spark, intents, max_iter=4)
+    rows = nlp.training_examples(intents).select(
+        "tag", nlp.logits_column(spark, trained.model, stems(drop_ignored(tokenize("text")))).alias("logits")).collect()
+    assert len(rows) > 1024
+    losses = []
+    for row in rows:
+        logits = np.array(row["logits"])
+        losses.append(np.log(np.exp(logits - logits.max()).sum()) + logits.max() - logits[trained.model.tags.index(row["tag"])])
+    assert trained.loss[-1] == pytest.approx(np.mean(losses), rel=1e-6)
