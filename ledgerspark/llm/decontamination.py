@@ -45,17 +45,17 @@ def shingles(hashes: Column) -> Column:
 def with_fingerprint(df: DataFrame, key: str) -> DataFrame:
     """Add ``print``, the SimHash of the array ``shingles``; rows are told apart by ``key``.
 
-    A bit is set if over half of the hashes have it. Four counters of 16 bits share a sum, which
-    suffices for texts of up to 32,767 words.
+    A bit is set if over half of the hashes have it. Two counters of 32 bits share a sum, enough
+    for as many shingles as an array can hold.
     """
-    lanes = 0x0001000100010001
+    counters = (1 << 32) + 1
     votes = df.select(key, F.size("shingles").alias("n"), F.explode("shingles").alias("h"))
     sums = votes.groupBy(key, "n").agg(*(
-        F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(lanes))).alias(f"lane{k}") for k in range(16)))
+        F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(counters))).alias(f"sum{k}") for k in range(32)))
     value = F.lit(0).cast("long")
-    for k in range(16):
-        for part in range(0, 64, 16):
-            count = F.shiftrightunsigned(f"lane{k}", part).bitwiseAND(F.lit(0xFFFF))
+    for k in range(32):
+        for part in (0, 32):
+            count = F.shiftrightunsigned(f"sum{k}", part).bitwiseAND(F.lit(0xFFFFFFFF))
             bit = F.shiftleft((2 * count > F.col("n")).cast("long"), k + part)
             value = value.bitwiseOR(bit)
     return df.join(sums.select(key, value.alias("print")), key)

@@ -398,6 +398,12 @@ def test_leaks_equal_a_search_of_all_windows(spark):
     assert {r["doc_id"] for r in decontamination.drop_leaked(docs, benchmark).collect()} == set(range(30)) - {3, 4, 5}
 
 
+def test_fingerprints_count_any_number_of_shingles(spark):
+    # Of equal shingles, every bit has all votes or none, so the fingerprint is their hash.
+    votes = spark.range(1).select("id", F.array_repeat(F.lit(-6148914691236517206), 70_000).alias("shingles"))
+    assert decontamination.with_fingerprint(votes, "id").first()["print"] == -6148914691236517206
+
+
 # Odd rows and empty tables
 
 WHOLE_ROWS = {
