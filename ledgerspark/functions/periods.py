@@ -37,12 +37,15 @@ def period_bounds(period: str, as_of) -> tuple[dt.datetime, dt.datetime] | None:
 def in_period(df: DataFrame, period: str, as_of, column: str = "transaction_date") -> DataFrame:
     """Keep rows dated within the period; week, month and year drop null dates, others keep all.
 
-    The bounds are literals, so the predicate reaches the Parquet scan as pushed filters.
+    The bounds are literals, so the predicate reaches the Parquet scan as pushed filters. Entries of
+    a snapshot also carry their ``month``, by which only the folders of the period are opened.
     """
     bounds = period_bounds(period, as_of)
     if bounds is None:
         return df
     start, end = bounds
+    if column == "transaction_date" and "month" in df.columns:
+        df = df.filter(F.col("month").between(F.lit(start.date().replace(day=1)), F.lit(end.date().replace(day=1))))
     return df.filter(F.col(column).between(ts_literal(start), ts_literal(end)))
 
 

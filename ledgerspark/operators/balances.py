@@ -107,7 +107,11 @@ def balance_change(accounts: DataFrame, entries: DataFrame, period: str, as_of,
 
 def balance_stats(accounts: DataFrame, entries: DataFrame, period: str, as_of, bucket: str = "day") -> DataFrame:
     """Per account: first and last balance of the period, highest, lowest and mean step per entry."""
-    series = anchored_series(accounts, entries, period, as_of, bucket)
+    return series_stats(accounts, anchored_series(accounts, entries, period, as_of, bucket))
+
+
+def series_stats(accounts: DataFrame, series: DataFrame) -> DataFrame:
+    """``balance_stats`` from an anchored series that is there already."""
     per_user = series.groupBy("username").agg(
         F.count(F.lit(1)).alias("entries"),
         F.max(F.when(F.col("is_first"), F.col("balance"))).alias("first_balance"),

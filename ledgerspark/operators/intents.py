@@ -147,27 +147,44 @@ class IntentModel:
             if act not in ACTIVATIONS:
                 raise ValueError(f"unknown activation {act!r}")
 
-    def logits(self, features: np.ndarray) -> np.ndarray:
-        x = features
-        for w, b, act in self.layers:
-            x = x @ w + b
+    def logits(self, stem_lists) -> np.ndarray:
+        """The last layer's outputs for each list of stems.
+
+        The first layer adds up its weight rows of the stems present, so memory follows the texts
+        and not the vocabulary.
+        """
+        rows, terms = self.known_stems(stem_lists)
+        first = self.layers[0][0]
+        x = np.zeros((len(stem_lists), first.shape[1]))
+        if len(rows):
+            present, starts = np.unique(rows, return_index=True)
+            x[present] = np.add.reduceat(first[terms], starts)
+        for n, (w, b, act) in enumerate(self.layers):
+            # Unlike a BLAS product, this gives a row the same sum in a batch of any size.
+            x = (np.einsum("ij,jk->ik", x, w) if n else x) + b
             if act == "relu":
                 x = np.maximum(x, 0.0)
             elif act == "sigmoid":
                 x = 1.0 / (1.0 + np.exp(-x))
         return x
 
-    def features(self, stem_lists) -> np.ndarray:
+    def known_stems(self, stem_lists) -> tuple[np.ndarray, np.ndarray]:
+        """Row and input position of each distinct stem that the model knows, ordered by row."""
         position: dict[str, list[int]] = {}
         for i, t in enumerate(self.terms):
             position.setdefault(t, []).append(i)
-        out = np.zeros((len(stem_lists), len(self.terms)), dtype=np.float64)
+        rows, terms = [], []
         for row, stem_list in enumerate(stem_lists):
-            if stem_list is None:
-                continue
-            for s in set(stem_list):
-                for i in position.get(s, ()):
-                    out[row, i] = 1.0
+            # In input order, so that equal sets of stems add up to equal sums.
+            found = sorted(i for s in set(() if stem_list is None else stem_list) for i in position.get(s, ()))
+            rows += [row] * len(found)
+            terms += found
+        return np.array(rows, np.int64), np.array(terms, np.int64)
+
+    def features(self, stem_lists) -> np.ndarray:
+        """The 0/1 input vector of each list of stems."""
+        out = np.zeros((len(stem_lists), len(self.terms)), dtype=np.float32)
+        out[self.known_stems(stem_lists)] = 1.0
         return out
 
 
@@ -207,7 +224,7 @@ def features_column(spark: SparkSession, model: IntentModel, stem_col: Column) -
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def featurize(s: pd.Series) -> pd.Series:
         m = get()
-        return pd.Series(list(m.features(list(s)).astype(np.float32)))
+        return pd.Series(list(m.features(list(s))))
 
     return featurize(stem_col)
 
@@ -219,7 +236,7 @@ def logits_column(spark: SparkSession, model: IntentModel, stem_col: Column) ->
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def score(s: pd.Series) -> pd.Series:
         m = get()
-        return pd.Series(list(m.logits(m.features(list(s)))))
+        return pd.Series(list(m.logits(list(s))))
 
     return score(stem_col)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.config import cut_lineage
 from ledgerspark.functions.formatting import money_text, percent_text
 from ledgerspark.operators import aggregates as agg
 from ledgerspark.operators import balances as bal
@@ -42,8 +43,9 @@ def _stats(df: DataFrame, kind: str, figures: dict[str, Column]) -> DataFrame:
 def report(accounts: DataFrame, entries: DataFrame, kind: str, period: str, as_of) -> tuple[DataFrame, DataFrame]:
     """(series, stats) of one report kind for every account; both in the long report layout."""
     if kind == "balance_time":
-        s = bal.balance_series(accounts, entries, period, as_of)
-        st = bal.balance_stats(accounts, entries, period, as_of).filter("has_data")
+        # Written once, as both the chart and its figures read it.
+        s = cut_lineage(bal.anchored_series(accounts, entries, period, as_of))
+        st = bal.series_stats(accounts, s).filter("has_data")
         return (
             _series(s, kind, F.col("transaction_date"), F.col("id"), F.col("balance")),
             _stats(st, kind, {

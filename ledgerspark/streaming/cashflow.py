@@ -1,9 +1,10 @@
 """Monthly cash flow per owner, kept current while entries stream in.
 
 A stateful streaming aggregation (no watermark: an entry dated months back still counts) emits,
-per micro-batch, the full totals of every (owner, month) it touched. The sink appends only those
-rows under the batch id; the current table is the latest row of each key (merge on read), so a
-micro-batch costs in proportion to what it changed, not to the whole table.
+per micro-batch, the full totals of every (owner, month) it touched. The sink merges them into the
+table so far and writes that as a new version, so readers always find one row per owner and month.
+The table is small next to the entries. Versions before the latest may be deleted once the stream has
+committed a later batch and nobody reads them.
 """
 
 from __future__ import annotations
@@ -15,9 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.functions.formatting import month_start
 from ledgerspark.operators.aggregates import EXPENSE, INCOME
 from ledgerspark.sources.schemas import ENTRIES
-from ledgerspark.streaming.common import batch_folder, file_stream
+from ledgerspark.sources.snapshots import commit_version, folder_before, new_version_folder
+from ledgerspark.streaming.common import file_stream
 
-RESULT_COLUMNS = ["username", "month", "income", "expense", "net", "entries"]
+RESULT = (
+    "username string, month date, income decimal(38,2), expense decimal(38,2), net decimal(38,2), entries long"
+)
+# Later than every batch.
+NOW = (1 << 63) - 1
 
 
 def start_monthly_cashflow(
@@ -34,7 +40,7 @@ def start_monthly_cashflow(
         F.count(F.lit(1)).alias("n"),
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "username", "month",
             F.coalesce(F.col("inc"), F.lit(0)).cast("decimal(38,2)").alias("income"),
@@ -42,16 +48,28 @@ def start_monthly_cashflow(
             F.col("net_sum").cast("decimal(38,2)").alias("net"),
             F.col("n").cast("long").alias("entries"),
         )
-        rows.write.mode("overwrite").parquet(batch_folder(f"{out}/changes", batch_id))
+        # A retried batch starts again from the version before it.
+        previous = folder_before(batch.sparkSession, out, batch_id)
+        if previous:
+            rows = merged(batch.sparkSession.read.schema(RESULT).parquet(previous), rows)
+        folder = new_version_folder(out, batch_id)
+        rows.write.parquet(folder)
+        commit_version(batch.sparkSession, out, batch_id, folder)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = totals.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def merged(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """``table`` with the rows of ``changes`` in place of its own for the same owner and month."""
+    both = table.withColumn("changed", F.lit(False)).unionByName(changes.withColumn("changed", F.lit(True)))
+    values = [c for c in table.columns if c not in ("username", "month")]
+    latest = both.groupBy("username", "month").agg(F.max_by(F.struct(*values), "changed").alias("latest"))
+    return latest.select("username", "month", "latest.*")
+
+
 def read_monthly_cashflow(spark: SparkSession, out: str) -> DataFrame:
-    """The current totals: for each (owner, month), the row of the latest micro-batch."""
-    changes = spark.read.parquet(f"{out}/changes")
-    values = F.struct(*[F.col(c) for c in RESULT_COLUMNS[2:]])
-    latest = changes.groupBy("username", "month").agg(F.max_by(values, "batch_id").alias("v"))
-    return latest.select("username", "month", *[F.col(f"v.{c}").alias(c) for c in RESULT_COLUMNS[2:]])
+    """The current totals, one row per owner and month; empty before the first batch."""
+    folder = folder_before(spark, out, NOW)
+    return spark.read.schema(RESULT).parquet(folder) if folder else spark.createDataFrame([], RESULT)

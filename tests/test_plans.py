@@ -4,7 +4,10 @@ import inspect
 
 import pytest
 
+from ledgerspark.operators.filters import period_entries
 from ledgerspark.plans import runs
+from ledgerspark.sources import tables as src
+from ledgerspark.sources.snapshots import read_ledger_snapshot, write_ledger_snapshot
 
 AS_OF = "2025-01-01 00:00:00"
 WRITERS = {"set_balances", "add_entries", "edit_entries", "delete_entries", "apply_command_log", "bulk_import_entries",
@@ -70,3 +73,18 @@ def test_running_sums_are_partitioned_by_account_and_bucket(planner, small_dir):
 def test_aggregates_combine_before_the_shuffle(planner, small_dir):
     plan = plan_of(runs.income_expense_stats(planner, small_dir))
     assert "partial_sum" in plan
+
+
+def test_periods_open_only_their_months_of_a_snapshot(planner, small_dir, out_dir):
+    stored = src.read_entries(planner, small_dir)
+    write_ledger_snapshot(src.read_accounts(planner, small_dir), stored, f"{out_dir}/ledger")
+    _, entries = read_ledger_snapshot(planner, f"{out_dir}/ledger")
+    kept = period_entries(entries, "week", AS_OF)
+    filters = next(line for line in plan_of(kept).splitlines() if line.startswith("PartitionFilters"))
+    assert ">= 2024-12-01" in filters and "<= 2025-01-01" in filters
+    assert sorted(kept.collect()) == sorted(period_entries(stored, "week", AS_OF).collect())
+
+
+def test_reports_compute_the_balance_series_once(planner, small_dir):
+    plan = plan_of(runs.report_all_kinds(planner, small_dir))
+    assert "_first_day" not in plan  # the series comes from the table it was written to

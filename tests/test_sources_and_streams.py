@@ -50,6 +50,15 @@ def test_cashflow_stream_survives_restart(spark, out_dir):
     common.run(cashflow.start_monthly_cashflow(spark, incoming + "/*", out, ckpt))
     got = sorted(map(tuple, cashflow.read_monthly_cashflow(spark, out).collect()))
     assert got == sorted(map(tuple, agg.monthly_cashflow(e).collect()))
+    assert len({row[:2] for row in got}) == len(got)
+
+
+def test_cashflow_changes_replace_their_rows(spark):
+    old = spark.createDataFrame([("ana", None, 1), (None, None, 2), ("ben", None, 3)],
+                                "username string, month date, entries long")
+    new = spark.createDataFrame([("ana", None, 5), (None, None, 6), ("eva", None, 7)], old.schema)
+    assert {(r.username, r.entries) for r in cashflow.merged(old, new).collect()} == {
+        ("ana", 5), (None, 6), ("ben", 3), ("eva", 7)}
 
 
 def test_command_stream_drops_redeliveries_and_marks_late(spark, out_dir):
