@@ -1,71 +1,90 @@
 """Remove runs of lines that other documents already hold.
 
-Each document is cut into chunks of lines where a hash of two neighbouring lines says so. The cuts
-depend on nothing further away, so a passage is cut alike wherever it stands. A chunk that occurs in
-more than one place stays where it comes first. Elsewhere it goes, once its bytes prove equal, if it
-and the repeated chunks next to it make up a passage; a short line on its own stays.
+Lines are compared in pairs of neighbours, so a repeated passage is found from its first line to its
+last, whatever stands around it. A pair that occurs in more than one place stays where it comes
+first. Elsewhere its lines go, once their bytes prove equal, if they and the repeated pairs they
+overlap make up a passage; a short line on its own stays. Blank lines belong to the line above them
+and do not count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One of so many pairs of neighbouring lines has a cut between them.
-LINES_PER_CHUNK = 2
-# Characters of a passage: two full lines of a page. A line as long as that is a chunk of its own.
+# Characters of a passage: two full lines of a page. A line as long as that is a passage of its own.
 PASSAGE = 160
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def line_chunks(text: Column) -> Column:
-    """Cut a text into chunks: an array of strings that join by line ends to the text again.
+    """Cut a text into lines, each with the blank lines after it; they join by line ends to the text again."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)", -1)
+
 
-    A cut between two lines depends on the hash of both, and long lines are cut off on both sides.
+def marked_lines(text: Column) -> Column:
+    """The chunks of a text with their ``line``, whether it is ``long``, and its ``name`` in pairs.
+
+    A long line is compared as a whole by itself, so in pairs its hash stands for it.
     """
-    lines = F.split(text, "\n", -1)
-    marked = F.transform(lines, lambda line: F.struct(
-        line.alias("line"), F.xxhash64(line).alias("hash"), (F.length(line) >= PASSAGE).alias("long")))
+    lines = F.transform(line_chunks(text), lambda chunk: F.struct(
+        chunk.alias("chunk"), F.substring_index(chunk, "\n", 1).alias("line")))
+    long = lambda row: F.length(row["line"]) >= PASSAGE
+    return F.transform(lines, lambda row: F.struct(
+        row["chunk"].alias("chunk"), row["line"].alias("line"), long(row).alias("long"),
+        F.when(long(row), F.xxhash64(row["line"]).cast("string")).otherwise(row["line"]).alias("name")))
+
 
-    def starts_chunk(row: Column, i: Column, rows: Column) -> Column:
-        before = F.get(rows, i - 1)
-        return (i == 0) | row["long"] | before["long"] | (
-            F.pmod(F.xxhash64(before["hash"], row["hash"]), F.lit(LINES_PER_CHUNK)) == 0)
+def pair_at(rows: Column, i: Column) -> Column:
+    """Line ``i`` and the next one; null at the end of the text."""
+    return F.concat(F.get(rows, i)["name"], F.lit("\n"), F.get(rows, i + 1)["name"])
 
-    def cut(rows: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(0), F.size(rows) - 1), lambda i: starts_chunk(F.get(rows, i), i, rows))
-        return F.transform(places, lambda start, n: F.array_join(F.transform(
-            F.slice(rows, start + 1, F.coalesce(F.get(places, n + 1), F.size(rows)) - start),
-            lambda row: row["line"]), "\n"))
 
-    # Wrapped in an array so that the marked lines are computed once.
-    return F.get(F.transform(F.array(marked), cut), 0)
+def compared_parts(text: Column) -> Column:
+    """Array of ``at, part``: each long line, and each pair of neighbours that are not both long."""
+    def parts(rows: Column) -> Column:
+        return F.flatten(F.transform(rows, lambda row, i: F.array(
+            F.struct(i.alias("at"), F.when(row["long"], row["line"]).alias("part")),
+            F.struct(i.alias("at"), F.when(~(row["long"] & F.get(rows, i + 1)["long"]), pair_at(rows, i)).alias("part")))))
+
+    return F.filter(once(marked_lines(text), parts), lambda p: p["part"].isNotNull())
 
 
 def without(text: str, gone: str) -> Column:
-    """A text column without the passages made up of chunks in ``gone``, their positions and contents.
+    """A text column without the passages made up of the parts in ``gone``, their positions and contents.
 
-    A chunk of another content at that position shares only its hash with a repeated one, and stays.
+    A part of another content at that position shares only its hash with a repeated one, and stays.
     """
-    def left(chunks: Column) -> Column:
-        equal = F.transform(F.filter(gone, lambda g: F.get(chunks, g["at"]) == g["chunk"]), lambda g: g["at"])
-        return F.get(F.transform(F.array(equal), lambda places: beside_passages(chunks, places)), 0)
+    is_pair = lambda g: F.instr(g["part"], "\n") > 0
+
+    def left(rows: Column) -> Column:
+        pairs = F.filter(gone, lambda g: is_pair(g) & (pair_at(rows, g["at"]) == g["part"]))
+        alone = F.filter(gone, lambda g: ~is_pair(g) & (F.get(rows, g["at"])["line"] == g["part"]))
+        return once(F.transform(pairs, lambda g: g["at"]), lambda places: beside_passages(
+            rows, places, F.transform(alone, lambda g: g["at"])))
 
-    def beside_passages(chunks: Column, places: Column) -> Column:
+    def beside_passages(rows: Column, places: Column, alone: Column) -> Column:
         firsts = F.array_sort(F.array_except(places, F.transform(places, lambda i: i + 1)))
         lasts = F.array_sort(F.array_except(places, F.transform(places, lambda i: i - 1)))
-        passages = F.filter(F.arrays_zip(firsts.alias("first"), lasts.alias("last")), lambda run: F.length(F.array_join(
-            F.slice(chunks, run["first"] + 1, run["last"] - run["first"] + 1), "\n")) >= PASSAGE)
-        removed = F.flatten(F.transform(passages, lambda run: F.sequence(run["first"], run["last"])))
-        stay = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), removed)
-        return F.array_join(F.transform(stay, lambda i: F.get(chunks, i)), "\n")
+        runs = F.transform(F.arrays_zip(firsts.alias("first"), lasts.alias("last")),
+                           lambda run: F.sequence(run["first"], run["last"] + 1))
+        passages = F.filter(runs, lambda run: F.length(F.array_join(
+            F.transform(run, lambda i: F.get(rows, i)["line"]), "\n")) >= PASSAGE)
+        removed = F.concat(alone, F.filter(F.flatten(passages), lambda i: ~F.get(rows, i)["long"]))
+        stay = F.array_except(F.sequence(F.lit(0), F.size(rows) - 1), removed)
+        return F.array_join(F.transform(stay, lambda i: F.get(rows, i)["chunk"]), "\n")
 
-    # Wrapped in an array so that the text is cut once.
-    return F.when(F.col(gone).isNull(), F.col(text)).otherwise(
-        F.get(F.transform(F.array(line_chunks(F.col(text))), left), 0))
+    return F.when(F.col(gone).isNull(), F.col(text)).otherwise(once(marked_lines(F.col(text)), left))
 
 
-# Places are ordered by id, then by position; a document has fewer chunks than this.
-CHUNKS_PER_ID = 10 ** 10
+# Places are ordered by id, then by position; a document has fewer lines than this.
+LINES_PER_ID = 10 ** 10
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -77,17 +96,18 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     Repeated rows are one document and stay alike. A row without an id loses what a document with
     an id holds, and keeps the rest.
     """
-    row_key, chunks = F.xxhash64("doc_id", "text"), line_chunks(F.col("text"))
+    row_key = F.xxhash64("doc_id", "text")
     placed = (docs.select(row_key.alias("row_key"), F.col("doc_id").cast("decimal(20,0)").alias("id"),
-                          F.posexplode(chunks).alias("at", "chunk")).where(F.trim("chunk") != ""))
-    keyed = placed.select("row_key", "at", "chunk", F.xxhash64("chunk").alias("chunk_hash"),
-                          (F.col("id") * F.lit(CHUNKS_PER_ID) + F.col("at")).alias("place"))
+                          F.explode(compared_parts(F.col("text"))).alias("found"))
+              .select("row_key", "id", "found.at", "found.part").where(F.trim("part") != ""))
+    keyed = placed.select("row_key", "at", "part", F.xxhash64("part").alias("part_hash"),
+                          (F.col("id") * F.lit(LINES_PER_ID) + F.col("at")).alias("place"))
     # Grouping by the text itself compares bytes, and combines copies before anything is moved.
-    repeated = (keyed.groupBy("chunk_hash", "chunk").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    repeated = (keyed.groupBy("part_hash", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
                 .where("n > 1 and first is not null").drop("n"))
-    elsewhere = (keyed.drop("chunk").join(repeated, "chunk_hash")
+    elsewhere = (keyed.drop("part").join(repeated, "part_hash")
                  .where(~F.col("place").eqNullSafe(F.col("first"))))
-    gone_by_row = elsewhere.groupBy("row_key").agg(F.collect_list(F.struct("at", "chunk")).alias("gone"))
+    gone_by_row = elsewhere.groupBy("row_key").agg(F.collect_list(F.struct("at", "part")).alias("gone"))
     joined = docs.select(F.struct("*").alias("doc"), row_key.alias("row_key")).join(gone_by_row, "row_key", "left")
     texts = joined.select("doc", without("doc.text", "gone").alias("text"))
     values = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}

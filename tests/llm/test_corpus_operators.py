@@ -365,6 +365,26 @@ def test_repeated_passages_stay_once(spark):
                 line for line in left.split("\n") if line not in passage]
 
 
+def test_passages_of_short_lines_go_whatever_stands_around_them(spark):
+    rng = random.Random(14)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    line = lambda words: " ".join(word() for _ in range(words))
+    texts, own = [], []
+    for lines, words in ((6, 10), (5, 12), (3, 20), (2, 26)) * 6:
+        passage = [line(words) for _ in range(lines)]
+        for blank in ([], [""]):
+            before, after = [line(10), line(9)], [line(8), line(7)]
+            texts.append("\n".join(before + [x for row in passage for x in (row, *blank)] + after))
+            own.append("\n".join(before + after))
+    # Lines that all occur before, but never next to each other, are no passage.
+    singles = [text.split("\n")[0] for text in texts[:8]]
+    rows = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_chunks(
+        documents(spark, [*texts, "\n\n".join(singles)])).collect()}
+    for i, text in enumerate(texts):
+        assert rows[i] == (own[i] if i % 2 else text)
+    assert rows[len(texts)] == "\n\n".join(singles)
+
+
 def test_chunks_join_to_the_text(spark):
     texts = [t for t in ODD_TEXTS if t is not None] + ["\n", "a\n", "\na\n\nb" * 50]
     df = documents(spark, texts).select("text", F.array_join(line_chunks.line_chunks(F.col("text")), "\n").alias("again"))
