@@ -68,7 +68,7 @@ def block_of(print_: Column, block: int) -> Column:
 
 
 def within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """All pairs ``content, item_id`` whose fingerprints differ in at most ``RADIUS`` bits.
+    """All pairs ``content, item_key`` whose fingerprints differ in at most ``RADIUS`` bits.
 
     Of two such fingerprints, some block differs in at most ``RADIUS // BLOCKS`` bits. The items are
     entered under every value that close to each of their blocks, the windows look up their own.
@@ -76,12 +76,12 @@ def within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
     near = range(RADIUS // BLOCKS + 1)
     flips = F.array(*(F.lit(sum(1 << i for i in bits)) for n in near for bits in combinations(range(BLOCK_BITS), n)))
     blocks = lambda of: F.explode(F.array(*(block_of(F.col(of), b) for b in range(BLOCKS))))
-    index = (items.select("item_id", F.col("print").alias("item_print"), blocks("print").alias("own"))
-             .select("item_id", "item_print", "own", F.explode(flips).alias("flip"))
-             .select("item_id", "item_print", F.col("own").bitwiseXOR(F.col("flip").cast("long")).alias("block")))
+    index = (items.select("item_key", F.col("print").alias("item_print"), blocks("print").alias("own"))
+             .select("item_key", "item_print", "own", F.explode(flips).alias("flip"))
+             .select("item_key", "item_print", F.col("own").bitwiseXOR(F.col("flip").cast("long")).alias("block")))
     probes = windows.select("content", "print", blocks("print").alias("block"))
     close = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    return probes.join(index, "block").where(close).select("content", "item_id").distinct()
+    return probes.join(index, "block").where(close).select("content", "item_key").distinct()
 
 
 def similarities(pairs: DataFrame, windows: DataFrame, items: DataFrame) -> DataFrame:
@@ -91,10 +91,10 @@ def similarities(pairs: DataFrame, windows: DataFrame, items: DataFrame) -> Data
                 .groupBy(key, f"{name}_size", "h").agg(F.count("*").alias(name)))
 
     common = (pairs.join(weights(windows, "content", "here"), "content")
-              .join(weights(items, "item_id", "there"), ["item_id", "h"])
-              .groupBy("content", "item_id", "here_size", "there_size")
+              .join(weights(items, "item_key", "there"), ["item_key", "h"])
+              .groupBy("content", "item_key", "here_size", "there_size")
               .agg(F.sum(F.least("here", "there")).alias("common")))
-    return common.select("content", "item_id", (
+    return common.select("content", "item_key", (
         F.col("common") / (F.col("here_size") + F.col("there_size") - F.col("common"))).alias("similarity"))
 
 
@@ -104,9 +104,11 @@ def row_key() -> Column:
 
 def leaks_by_row(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``row_key, doc_id, item_id, first_word, similarity`` of every item found in a document."""
+    # Items may share an id or have none, so they are told apart by their words as well.
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("hashes")).select(
-        "item_id", F.size("hashes").alias("words"), shingles(F.col("hashes")).alias("shingles")).where("words > 0")
-    items = cut_lineage(with_fingerprint(items.dropDuplicates(["item_id"]), "item_id"))
+        F.xxhash64("item_id", "hashes").alias("item_key"), "item_id", F.size("hashes").alias("words"),
+        shingles(F.col("hashes")).alias("shingles")).where("words > 0")
+    items = cut_lineage(with_fingerprint(items.dropDuplicates(["item_key"]), "item_key"))
     starts = items.select(F.explode("shingles").alias("h"), "words").distinct()
     texts = docs.select(row_key().alias("row_key"), "doc_id", word_hashes(F.col("text")).alias("hashes"))
     hits = (texts.select("row_key", "hashes", F.posexplode("hashes").alias("at", "word"))
@@ -119,9 +121,10 @@ def leaks_by_row(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     distinct = cut_lineage(with_fingerprint(
         windows.groupBy("content").agg(F.any_value("shingles").alias("shingles")), "content"))
     leaked = similarities(within_radius(distinct, items), distinct, items).where(F.col("similarity") >= LEAST_SIMILARITY)
+    leaked = leaked.join(items.select("item_key", "item_id"), "item_key")
     best = F.max(F.struct("similarity", (-F.col("at")).alias("before")))
     return (windows.select("row_key", "doc_id", "at", "content").join(leaked, "content")
-            .groupBy("row_key", "doc_id", "item_id").agg(best.alias("best"))
+            .groupBy("row_key", "doc_id", "item_key", "item_id").agg(best.alias("best"))
             .select("row_key", "doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.similarity"))
 
 
@@ -130,8 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item is held if some window of its length has a similarity of at least ``LEAST_SIMILARITY``;
     ``first_word`` is where the most similar window starts. Letter case and white space do not
-    count. Null and empty texts hold nothing, repeated rows are reported once, and of items that
-    share an id one is looked for. Other columns are ignored.
+    count. Null and empty texts hold nothing, and repeated rows are reported once. Items that share
+    an id, or have none, are each looked for and reported. Other columns are ignored.
     """
     return leaks_by_row(docs, benchmark).drop("row_key")
 

@@ -418,6 +418,16 @@ def test_leaks_equal_a_search_of_all_windows(spark):
     assert {r["doc_id"] for r in decontamination.drop_leaked(docs, benchmark).collect()} == set(range(30)) - {3, 4, 5}
 
 
+def test_items_that_share_an_id_or_have_none_are_all_found(spark):
+    rng = random.Random(15)
+    items = [sentence(rng, 20) for _ in range(4)]
+    docs = documents(spark, [f"{sentence(rng, 9)} {item} {sentence(rng, 9)}" for item in items] + [sentence(rng, 40)])
+    benchmark = spark.createDataFrame([*zip((0, 0, None, None), items, strict=True), (0, items[0].upper())], "item_id long, text string")
+    found = [(r["doc_id"], r["item_id"], r["first_word"]) for r in decontamination.find_leaks(docs, benchmark).collect()]
+    assert sorted(found, key=lambda r: r[0]) == [(0, 0, 9), (1, 0, 9), (2, None, 9), (3, None, 9)]
+    assert [r["doc_id"] for r in decontamination.drop_leaked(docs, benchmark).collect()] == [4]
+
+
 def test_fingerprints_count_any_number_of_shingles(spark):
     # Of equal shingles, every bit has all votes or none, so the fingerprint is their hash.
     votes = spark.range(1).select("id", F.array_repeat(F.lit(-6148914691236517206), 70_000).alias("shingles"))
