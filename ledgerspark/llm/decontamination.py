@@ -31,9 +31,9 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def shingle_at(hashes: Column, i: Column) -> Column:
+def shingle_at(hashes: Column, i: Column, words: int = SHINGLE_WORDS) -> Column:
     """Hash of the shingle that starts at word ``i``; shorter at the end of a short text."""
-    return F.xxhash64(*(F.get(hashes, i + k) for k in range(SHINGLE_WORDS)))
+    return F.xxhash64(*(F.get(hashes, i + k) for k in range(words)))
 
 
 def shingles(hashes: Column) -> Column:
@@ -110,9 +110,12 @@ def leaks_by_row(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shingles(F.col("hashes")).alias("shingles")).where("words > 0")
     items = cut_lineage(with_fingerprint(items.dropDuplicates(["item_key"]), "item_key"))
     starts = items.select(F.explode("shingles").alias("h"), "words").distinct()
+    # An item of fewer words than a shingle is met only by shingles of its own length.
+    short = [r["words"] for r in items.where(F.col("words") < SHINGLE_WORDS).select("words").distinct().collect()]
+    here = [shingle_at(F.col("hashes"), F.col("at"), words) for words in (SHINGLE_WORDS, *short)]
     texts = docs.select(row_key().alias("row_key"), "doc_id", word_hashes(F.col("text")).alias("hashes"))
     hits = (texts.select("row_key", "hashes", F.posexplode("hashes").alias("at", "word"))
-            .select("row_key", "at", shingle_at(F.col("hashes"), F.col("at")).alias("h")).join(starts, "h")
+            .select("row_key", "at", (F.explode(F.array(*here)) if short else here[0]).alias("h")).join(starts, "h")
             .groupBy("row_key").agg(F.collect_set(F.struct("at", "words")).alias("hits")))
     found = texts.join(hits, "row_key").select("row_key", "doc_id", "hashes", F.explode("hits").alias("hit"))
     windows = found.select("row_key", "doc_id", F.col("hit.at").alias("at"), shingles(

@@ -428,6 +428,16 @@ def test_items_that_share_an_id_or_have_none_are_all_found(spark):
     assert [r["doc_id"] for r in decontamination.drop_leaked(docs, benchmark).collect()] == [4]
 
 
+def test_items_shorter_than_a_shingle_are_found_anywhere(spark):
+    rng = random.Random(16)
+    items = ["Quixotic", "zeta yarn", "yo Zulu xylem", "vex waltz quip zebra", "vow quartz jinx zinc sphinx"]
+    texts = [f"{sentence(rng, 8 * (at > 0))} {item} {sentence(rng, 8 * (at < 2))}" for item in items for at in range(3)]
+    texts += [sentence(rng, 30), "zeta", "yarn zeta", "vex waltz quip " + sentence(rng, 9)]
+    docs, benchmark = documents(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["first_word"], r["similarity"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(3 * i + at, i, 8 * (at > 0), 1.0) for i in range(len(items)) for at in range(3)}
+
+
 def test_fingerprints_count_any_number_of_shingles(spark):
     # Of equal shingles, every bit has all votes or none, so the fingerprint is their hash.
     votes = spark.range(1).select("id", F.array_repeat(F.lit(-6148914691236517206), 70_000).alias("shingles"))
