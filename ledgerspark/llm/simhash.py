@@ -170,6 +170,20 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     return ordered.mapInArrow(compare, "a long, b long")
 
 
+def rows_with_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The rows of ``docs`` with ``fingerprint``, ``root`` and ``component_id`` instead of the text, their last column.
+
+    ``root`` is one fingerprint of the group and tells groups apart, also those without an id.
+    """
+    printed = cut_lineage(map_texts(docs, "fingerprint long", lambda: fingerprints(shingle_words)))
+    distinct = cut_lineage(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("component_id")), "root")
+    return printed.join(named.select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Return ``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -178,23 +192,22 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
     fingerprint 0. A component without any id has a null ``component_id``. Fingerprints are
     written as 16 hexadecimal digits. Other columns are ignored.
     """
-    printed = cut_lineage(map_texts(
-        docs.select("doc_id", "text"), "fingerprint long", lambda: fingerprints(shingle_words)))
-    distinct = cut_lineage(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
-    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("component_id")), "root")
-    return printed.join(named.select("fingerprint", "component_id"), "fingerprint").select(
+    return rows_with_groups(docs.select("doc_id", "text"), shingle_words, max_distance).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group; repeated rows are kept once.
+    """One row of each group of ``docs``: the one with the smallest id.
 
-    Rows without an id stay only if no row of their group has one.
+    Of several with that id, a hash of the whole row decides. A row without an id stays only if no
+    row of its group has one.
     """
-    groups = similar_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"))
-    return rows.join(kept, F.col("own_id").eqNullSafe(F.col("kept_id")), "left_semi").select("doc.*").distinct()
+    # Hashes skip nulls, so where they are is hashed as well.
+    row_hash = F.xxhash64(*(F.col(name) for name in docs.columns), *(F.col(name).isNull() for name in docs.columns))
+    grouped = rows_with_groups(docs.select("doc_id", row_hash.alias("row_hash"), "text"), shingle_words, max_distance)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash"))
+    kept = grouped.groupBy("root").agg(first.alias("first")).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.row_hash").alias("kept_hash"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"), row_hash.alias("own_hash"))
+    same = F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_hash") == F.col("kept_hash"))
+    return rows.join(kept, same, "left_semi").select("doc.*").distinct()

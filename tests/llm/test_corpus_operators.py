@@ -238,6 +238,17 @@ def test_groups_equal_all_pairs_comparison(spark):
     assert [rows[i]["component_id"] for i in range(len(texts))] == brute_components(prints, 4)
 
 
+def test_one_row_of_each_group_stays_also_without_ids_or_with_shared_ones(spark):
+    rng = random.Random(17)
+    texts = [sentence(rng, 200) for _ in range(5)]
+    close = lambda i: texts[i].upper()
+    rows = [(1, texts[0]), (None, close(0)), (None, texts[1]), (None, close(1)), (7, texts[2]), (7, close(2)),
+            (8, texts[3]), (8, texts[4]), (9, close(4)), (9, close(4))]
+    docs = spark.createDataFrame([(i, t, None, s, None) for i, t in rows for s in ("a", "b")], DOCS)
+    kept = [(r["doc_id"], texts.index(r["text"].lower())) for r in simhash.keep_one_of_each_group(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, 0), (None, 1), (7, 2), (8, 3), (8, 4)]
+
+
 def test_links_join_all_close_fingerprints_also_at_crowded_anchors(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SIDE", 16)
     rng = random.Random(6)
