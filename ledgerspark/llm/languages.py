@@ -16,7 +16,7 @@ from ledgerspark.llm.batches import map_texts
 
 # Longest context in bytes. A context and the byte after it make one number of four bytes.
 MAX_CONTEXT = 3
-# Each language is learned from about so many documents, chosen by a hash.
+# Each language is learned from about so many distinct texts, chosen by a hash.
 FIT_DOCUMENTS = 2000
 # What a text is taken to follow.
 START = b"\n" * MAX_CONTEXT
@@ -117,14 +117,15 @@ class ContextTree:
 def learn_languages(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> ContextTree | None:
     """Learn from ``text`` and ``lang`` of the rows of ``docs`` that have both; None if none has.
 
-    Each language takes about ``fit_documents`` texts, whole ones, chosen by a hash of the text.
-    Tasks count the contexts of their texts, and Spark adds the counts up.
+    Each language takes about ``fit_documents`` distinct texts, whole ones, chosen by a hash of the
+    text, or all if it has no more; copies count once. Tasks count the contexts of their texts, and Spark adds the counts up.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
-    rows = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not rows:
+    distinct = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {r["lang"]: r["count"] for r in distinct.groupBy("lang").count().collect()}
+    if not sizes:
         return None
-    share = F.create_map(*(F.lit(x) for lang, n in rows.items() for x in (lang, min(1.0, fit_documents / n))))
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, fit_documents / n))))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
 
     def count(batches):
@@ -137,7 +138,7 @@ def learn_languages(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Cont
                     [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(numbers)],
                     ["lang", "gram", "n"])
 
-    counted = known.where(chosen).mapInArrow(count, "lang string, gram long, n long")
+    counted = known.where(chosen).distinct().mapInArrow(count, "lang string, gram long, n long")
     table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas().sort_values(["lang", "gram"])
     languages = sorted(table["lang"].unique())
     parts = [table[table["lang"] == lang] for lang in languages]

@@ -296,6 +296,16 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= g["score"] <= 1 for g in guesses.values())
 
 
+def test_a_language_of_few_texts_in_many_copies_is_learned(spark):
+    rng = random.Random(18)
+    texts = {f"l{i}": sentence(rng, 20) for i in range(12)}
+    docs = spark.createDataFrame([*texts.items()], "lang string, text string")
+    tree = languages.learn_languages(docs.crossJoin(spark.range(50)), fit_documents=5)
+    once = languages.learn_languages(docs, fit_documents=5)
+    assert tree.languages == once.languages == sorted(texts)
+    assert np.array_equal(tree.text_bits([*texts.values()]), once.text_bits([*texts.values()]))
+
+
 def test_code_lengths_are_those_of_the_context_tree():
     texts = {"x": ["abracadabra", "abc"], "y": ["bbb", "cab"]}
     counts = [tuple(np.unique(languages.contexts(t)[1], return_counts=True)) for t in texts.values()]
