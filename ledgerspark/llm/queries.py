@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from ledgerspark.config import scratch_folder
 from ledgerspark.llm import (
     decontamination,
+    filter_audit,
     languages,
     line_chunks,
     mixing,
     personal_data,
     quality_model,
     quality_rules,
+    repeated_strings,
     simhash,
     token_counts,
     web_archive,
@@ -88,3 +90,13 @@ def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.regexp_count("base_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}")
               for kind in personal_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document lie in strings that occur elsewhere too, and a checksum of the rest."""
+    return repeated_strings.find_repeated_strings(table(spark, folder, "documents"))
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each source, at each step of every order."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
