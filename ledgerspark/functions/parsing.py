@@ -75,16 +75,16 @@ def signed_amount(amount: Column | str, kind: Column | str) -> Column:
 def parse_statement_date(c: Column | str) -> Column:
     """Statement-file date text to a zone-free timestamp, or null.
 
-    Accepts real dates written ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd`` or ``MM/dd/yyyy`` (the last
-    two meaning midnight); impossible dates such as June 31 give null.
+    Accepts real dates written ``yyyy-MM-dd HH:mm:ss``, with up to six digits of a fraction, ``yyyy-MM-dd``
+    or ``MM/dd/yyyy`` (the last two meaning midnight); impossible dates such as June 31 give null.
     """
     col = _col(c)
-    full = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+    full = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9](?:\.[0-9]{1,6})?)\z"
     iso = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
     us = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
-    def part(pattern: str, group: int) -> Column:
-        return F.regexp_extract(col, pattern, group).cast("int")
+    def part(pattern: str, group: int, kind: str = "int") -> Column:
+        return F.regexp_extract(col, pattern, group).cast(kind)
 
     def make(y, mo, d, h, mi, s) -> Column:
         return F.call_function("try_make_timestamp_ntz", y, mo, d, h, mi, s)
@@ -92,7 +92,7 @@ def parse_statement_date(c: Column | str) -> Column:
     zero = F.lit(0)
     return (
         F.when(col.rlike(full), make(part(full, 1), part(full, 2), part(full, 3),
-                                     part(full, 4), part(full, 5), part(full, 6)))
+                                     part(full, 4), part(full, 5), part(full, 6, "decimal(8,6)")))
         .when(col.rlike(iso), make(part(iso, 1), part(iso, 2), part(iso, 3), zero, zero, zero))
         .when(col.rlike(us), make(part(us, 3), part(us, 1), part(us, 2), zero, zero, zero))
     )

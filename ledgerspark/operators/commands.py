@@ -9,6 +9,7 @@ one kind of request to the stored ledger; ``apply_command_log`` applies the whol
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.periods import epoch_micros
 from ledgerspark.functions.parsing import parse_amount, parse_recurrence, recurrence_ok, signed_amount
 from ledgerspark.config import cut_lineage
-from ledgerspark.operators.scan import prefix_max_before, prefix_sum, previous_value, range_bucket
+from ledgerspark.functions.formatting import month_start
+from ledgerspark.operators.filters import ENTRY_COLUMNS
+from ledgerspark.operators.scan import prefix_max_before, prefix_sum, previous_value, with_ranges
 
 OPS = ("add", "edit", "delete", "set_balance")
 MIN_SEQ = -(1 << 63)
@@ -174,11 +177,53 @@ def delete_entries(commands: DataFrame, accounts: DataFrame, entries: DataFrame)
 
 @dataclass
 class LedgerChanges:
-    """Result of applying a request log: outcomes plus the new accounts and entries tables."""
+    """Result of applying a request log: outcomes, the new accounts table, and what became of entries.
+
+    ``named`` has the stored entries that some request names, ``added`` the new ones as they were added,
+    ``edits`` the last values ``v`` of edited ones, and ``deleted`` the ids of those that are gone.
+    """
 
     outcomes: DataFrame
     accounts: DataFrame
-    entries: DataFrame
+    stored: DataFrame
+    named: DataFrame
+    added: DataFrame
+    edits: DataFrame
+    deleted: DataFrame
+
+    @property
+    def entries(self) -> DataFrame:
+        """All entries after the log."""
+        return self.after(self.stored)
+
+    def after(self, entries: DataFrame) -> DataFrame:
+        """What the log makes of ``entries``, some of the stored ones, with the added ones."""
+        current = entries.select(*ENTRY_COLUMNS).unionByName(self.added).join(self.deleted, on="id", how="left_anti")
+        current = current.join(self.edits, on="id", how="left")
+
+        def pick(name: str) -> Column:
+            return F.when(F.col("v").isNotNull(), F.col(f"v.{name}")).otherwise(F.col(name)).alias(name)
+
+        return current.select(
+            "id", "username", "transaction_date", pick("amount"), pick("category"), pick("transaction_type"),
+            pick("recurrence"), pick("description"),
+        )
+
+    @cached_property
+    def touched(self) -> DataFrame:
+        """The stored entries that were edited or deleted, as they were before."""
+        ids = self.edits.select("id").unionByName(self.deleted)
+        return self.named.join(ids, on="id", how="left_semi")
+
+    def changed_months(self) -> list[str | None]:
+        """Months of the stored entries that were edited or deleted; None stands for undated ones."""
+        return months_of(self.touched)
+
+
+def months_of(entries: DataFrame) -> list[str | None]:
+    """The distinct months of some entries, as ISO dates of their first day; None for undated ones."""
+    months = entries.select(month_start("transaction_date").cast("string").alias("month")).distinct()
+    return sorted((r["month"] for r in months.collect()), key=lambda m: m or "")
 
 
 def _status_expr() -> Column:
@@ -214,7 +259,6 @@ def apply_command_log(
     accounts: DataFrame,
     entries: DataFrame,
     used_ids: DataFrame | None = None,
-    buckets: int = 4096,
 ) -> LedgerChanges:
     """Apply add, edit, delete and set-balance requests in ``seq`` order.
 
@@ -245,8 +289,7 @@ def apply_command_log(
     # Only stored entries some request names can matter to statuses and deltas: one shuffle of
     # the entries table narrows it to those, and every later join uses the narrow table.
     named = reqs.filter(c("tx_id").isNotNull()).select(c("tx_id").alias("id")).distinct()
-    stored = entries.select("id", "username", "amount").join(named, on="id", how="left_semi")
-    stored = cut_lineage(stored)
+    stored = cut_lineage(entries.select(*ENTRY_COLUMNS).join(named, on="id", how="left_semi"))
     if used_ids is None:
         used_ids = stored.select("id")
     else:
@@ -295,23 +338,22 @@ def apply_command_log(
         .withColumn("id_used", F.coalesce(c("id_used"), F.lit(False)))
         .withColumn("status", _status_expr())
     )
-    judged = cut_lineage(judged)
+    judged = with_ranges(judged, "seq", "_bucket")
 
     # 3. Versions of each entry: stored or added amount, then accepted edits, then 0 on delete.
     ok = judged.filter(c("status") == F.lit("ok"))
     version_events = ok.filter(c("op").isin("add", "edit", "delete")).select(
-        "tx_id", "seq", "username", "op",
+        "tx_id", "seq", "username", "op", c("_bucket").alias("_vb"),
         F.when(c("op") == F.lit("delete"), F.lit(0).cast("decimal(18,2)")).otherwise(c("signed")).alias("version"),
     )
     stored_versions = stored.join(
         version_events.select("tx_id").distinct().withColumnRenamed("tx_id", "id"), on="id", how="left_semi"
     ).select(
         c("id").alias("tx_id"), F.lit(MIN_SEQ).alias("seq"), "username", F.lit("stored").alias("op"),
+        F.lit(-1).cast("long").alias("_vb"),
         c("amount").alias("version"),
     )
     versions = version_events.unionByName(stored_versions)
-    seq_bucket = range_bucket(judged, "seq", buckets)
-    versions = versions.withColumn("_vb", F.when(c("seq") == F.lit(MIN_SEQ), F.lit(-1).cast("long")).otherwise(seq_bucket))
     versions = previous_value(versions, "version", ["tx_id"], "_vb", "seq", "previous")
     versions = versions.withColumn(
         "delta", c("version") - F.coalesce(c("previous"), F.lit(0).cast("decimal(18,2)"))
@@ -323,7 +365,6 @@ def apply_command_log(
     known = known.withColumn("delta", F.coalesce(c("delta"), F.lit(0).cast("decimal(18,2)")))
     is_reset = (c("op") == F.lit("set_balance")) & (c("status") == F.lit("ok"))
     known = known.withColumn("is_reset", is_reset.cast("long"))
-    known = known.withColumn("_bucket", seq_bucket)
     known = prefix_sum(known, "is_reset", ["username"], "_bucket", [c("seq")], "segment")
     known = prefix_sum(known, "delta", ["username", "segment"], "_bucket", [c("seq")], "since_reset")
     starts = known.filter(c("is_reset") == 1).select("username", "segment", c("amount_value").alias("start"))
@@ -358,18 +399,10 @@ def apply_command_log(
         c("tx_id").alias("id"), "username", c("ts").alias("transaction_date"), c("signed").alias("amount"),
         "category", "transaction_type", c("recurrence_value").alias("recurrence"), "description",
     )
-    current = entries.unionByName(added).join(deleted, on="id", how="left_anti")
-    current = current.join(final_edit.withColumnRenamed("tx_id", "id"), on="id", how="left")
-    edited = c("v").isNotNull()
-
-    def pick(name: str) -> Column:
-        return F.when(edited, c(f"v.{name}")).otherwise(c(name)).alias(name)
-
-    new_entries = current.select(
-        "id", "username", "transaction_date", pick("amount"), pick("category"), pick("transaction_type"),
-        pick("recurrence"), pick("description"),
+    return LedgerChanges(
+        outcomes=outcomes, accounts=new_accounts, stored=entries, named=stored, added=added,
+        edits=final_edit.withColumnRenamed("tx_id", "id"), deleted=deleted,
     )
-    return LedgerChanges(outcomes=outcomes, accounts=new_accounts, entries=new_entries)
 
 
 def command_outcome_counts(outcomes: DataFrame) -> DataFrame:
@@ -377,14 +410,13 @@ def command_outcome_counts(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("op", "status").agg(F.count(F.lit(1)).cast("long").alias("commands"))
 
 
-def late_commands(commands: DataFrame, limit_seconds: int = 3600, buckets: int = 4096) -> DataFrame:
+def late_commands(commands: DataFrame, limit_seconds: int = 3600) -> DataFrame:
     """Requests whose client time lags the latest earlier-arrived request by more than the limit.
 
     The latest earlier time is a prefix maximum over the whole log in ``seq`` order, computed in
     two levels over ``seq`` ranges so that no task scans the whole log.
     """
-    reqs = distinct_requests(commands).select("seq", "username", "ts")
-    reqs = reqs.withColumn("_bucket", range_bucket(reqs, "seq", buckets))
+    reqs = with_ranges(distinct_requests(commands).select("seq", "username", "ts"), "seq", "_bucket")
     scanned = prefix_max_before(reqs, "ts", "_bucket", [F.col("seq")], "_prev_ts")
     lag_us = epoch_micros("_prev_ts") - epoch_micros("ts")
     lag = F.expr("floor(_lag_us / 1000000)").cast("long")

@@ -111,8 +111,8 @@ p AS (
     CASE WHEN recurrence IS NULL THEN 0
          WHEN regexp_matches(regexp_replace(recurrence, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g'), '^[+-]?[0-9]+$')
          THEN TRY_CAST(regexp_replace(recurrence, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g') AS INTEGER) END AS r,
-    CASE WHEN regexp_matches(transaction_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
-           THEN try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S')
+    CASE WHEN regexp_matches(transaction_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$')
+           THEN TRY_CAST(transaction_date AS TIMESTAMP)
          WHEN regexp_matches(transaction_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(transaction_date, '%Y-%m-%d')
          WHEN regexp_matches(transaction_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') THEN try_strptime(transaction_date, '%m/%d/%Y')
     END AS t,

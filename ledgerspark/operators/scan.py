@@ -74,17 +74,13 @@ def prefix_max_before(
     )
 
 
-def range_bucket(df: DataFrame, column: str, buckets: int = 4096) -> Column:
-    """An integer bucket that rises with ``column`` (a bigint), from equal-width ranges.
+def with_ranges(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Write ``df`` with ``out``, a number that rises with ``column`` and has about as many rows each time.
 
-    Needs one small aggregate (the column's minimum and maximum); the number of buckets is fixed,
-    so the bucket table stays small whatever the row count.
+    Spark samples the column for the bounds, so outlying values do not crowd the others together. The
+    result is written because another run could draw other bounds.
     """
-    lo, hi = df.agg(F.min(column), F.max(column)).first()
-    if lo is None:
-        return F.lit(0)
-    width = max(1, (int(hi) - int(lo)) // buckets + 1)
-    return F.floor((F.col(column) - F.lit(int(lo))) / F.lit(width)).cast("long")
+    return cut_lineage(df.repartitionByRange(column).withColumn(out, F.spark_partition_id().cast("long")))
 
 
 def global_rank(spark: SparkSession, df: DataFrame, order: list[str], out: str) -> DataFrame:

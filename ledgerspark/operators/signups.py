@@ -105,7 +105,8 @@ def register_signups(signups: DataFrame, accounts: DataFrame, max_rounds: int |
         marked = pending.join(first_u, on="username").join(first_e, on="email")
         winners = marked.filter((c("seq") == c("_fu")) & (c("seq") == c("_fe"))).select("seq", "username", "email")
         winners = cut_lineage(winners)
-        accepted = winners if accepted is None else cut_lineage(accepted.unionByName(winners))
+        # Every round's winners stay where they were written.
+        accepted = winners if accepted is None else accepted.unionByName(winners)
         win_u = winners.select("username", c("seq").alias("_wu"))
         win_e = winners.select("email", c("seq").alias("_we"))
         rest = pending.join(winners.select("seq"), on="seq", how="left_anti")

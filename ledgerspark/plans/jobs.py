@@ -3,12 +3,13 @@
 Each job reads DataFrames, computes its result with the operators, writes new tables into the
 folder it is given (never in place), and returns its published result read back from what was
 written, so the answer a caller sees is the answer that was stored. ``stored`` names the folders in
-which the given entries are stored: a job that only adds entries then leaves those where they are
-and writes the new ones alone; without it, all entries are written.
+which the given entries are stored: a job then writes only new entries and the months in which
+entries change, and leaves the others where they are; without it, all entries are written.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,23 @@ from ledgerspark.operators.scan import global_rank
 from ledgerspark.operators.training import TrainedModel, loss_history, model_tables, train_intent_model
 from ledgerspark.sources.schemas import ACCOUNTS
 from ledgerspark.sources.snapshots import (
+    MOST_FOLDERS,
+    EntryFolder,
     SnapshotError,
     entry_folders,
+    highest_id,
+    last_used_id,
     load_model_bundle,
     read_ledger_snapshot,
+    read_manifest,
     save_model_bundle,
+    write_changed_months,
     write_ledger_snapshot,
+    write_manifest,
 )
 
+IMPORTED_LINES = "file string, line_no int, id long"
+
 
 def ledger_snapshot_load(accounts: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
     """Write both tables as one snapshot (entries by month) and return the entries as written."""
@@ -45,16 +55,17 @@ def _entries(df: DataFrame) -> DataFrame:
 
 
 def _write_with_added(
-    accounts: DataFrame, entries: DataFrame, added: DataFrame | None, folder: str, stored: Sequence[str]
+    accounts: DataFrame, entries: DataFrame, added: DataFrame | None, folder: str, stored: Sequence[EntryFolder],
+    last_id: int = 0,
 ) -> None:
     """Write the ledger of ``entries`` and ``added``, of which ``entries`` may already be stored."""
     if not stored:
         added = _entries(entries) if added is None else _entries(entries).unionByName(_entries(added))
-    write_ledger_snapshot(accounts, added, folder, check_ids=False, unchanged=stored)
+    write_ledger_snapshot(accounts, added, folder, check_ids=False, unchanged=stored, last_id=last_id)
 
 
 def set_balances_job(
-    commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, stored: Sequence[str] = ()
+    commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, stored: Sequence[EntryFolder] = ()
 ) -> DataFrame:
     """Overwrite balances from set-balance requests; write the new ledger; return per-account balances."""
     result = cut_lineage(cmd.set_balances(commands, accounts))
@@ -64,7 +75,7 @@ def set_balances_job(
 
 
 def add_entries_job(
-    commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, stored: Sequence[str] = ()
+    commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, stored: Sequence[EntryFolder] = ()
 ) -> DataFrame:
     """Append accepted adds, raise owners' balances, write the new ledger; return the added rows."""
     added = cut_lineage(cmd.add_entries(commands, accounts, entries))
@@ -73,70 +84,89 @@ def add_entries_job(
     return added
 
 
-def edit_entries_job(commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
+def edit_entries_job(
+    commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, stored: Sequence[EntryFolder] = ()
+) -> DataFrame:
     """Apply accepted edits, move owners' balances by the change, write the new ledger."""
     edited = cut_lineage(cmd.edit_entries(commands, entries))
-    kept = _entries(entries).join(edited.select("id"), on="id", how="left_anti")
-    new_entries = kept.unionByName(_entries(edited))
     new_accounts = cmd.raise_balances(accounts, edited, value="amount_change")
-    write_ledger_snapshot(new_accounts, new_entries, folder, check_ids=False)
+
+    def change(part: DataFrame) -> DataFrame:
+        return _entries(part).join(edited.select("id"), on="id", how="left_anti").unionByName(_entries(edited))
+
+    write_changed_months(new_accounts, entries, change, cmd.months_of(edited), folder, stored)
     return edited
 
 
-def delete_entries_job(commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
+def delete_entries_job(
+    commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, stored: Sequence[EntryFolder] = ()
+) -> DataFrame:
     """Remove entries deleted by their owners, lower balances, write the new ledger."""
     gone = cut_lineage(cmd.deleted_entries(commands, entries))
     result = cmd.delete_entries(commands, accounts, entries)
-    new_entries = _entries(entries).join(gone.select("id"), on="id", how="left_anti")
     new_accounts = cmd.updated_accounts(accounts, result)
-    write_ledger_snapshot(new_accounts, new_entries, folder, check_ids=False)
+
+    def change(part: DataFrame) -> DataFrame:
+        return _entries(part).join(gone.select("id"), on="id", how="left_anti")
+
+    write_changed_months(new_accounts, entries, change, cmd.months_of(gone), folder, stored, highest_id(entries))
     return result
 
 
 def command_log_job(
-    commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, used_ids: DataFrame | None = None
+    commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, used_ids: DataFrame | None = None,
+    stored: Sequence[EntryFolder] = (),
 ) -> DataFrame:
     """Apply the ordered request log; write the new ledger and the outcome table; return outcomes."""
     changes = cmd.apply_command_log(commands, accounts, entries, used_ids=used_ids)
-    write_ledger_snapshot(changes.accounts, changes.entries, f"{folder}/ledger", check_ids=False)
+    last_id = max(highest_id(entries), highest_id(changes.added))
+    write_changed_months(changes.accounts, entries, changes.after, changes.changed_months(), f"{folder}/ledger", stored, last_id)
     changes.outcomes.write.mode("overwrite").parquet(f"{folder}/outcomes")
     spark = commands.sparkSession
     return spark.read.parquet(f"{folder}/outcomes")
 
 
+def new_entries_of_lines(ok: DataFrame, last_id: int) -> DataFrame:
+    """Accepted statement lines as entries, numbered after ``last_id`` in (file, line_no) order, and written."""
+    numbered = global_rank(ok.sparkSession, ok, ["file", "line_no"], "_n")
+    return cut_lineage(numbered.select(
+        (F.lit(int(last_id) + 1) + F.col("_n")).cast("long").alias("id"), "username", "transaction_date", "amount",
+        "category", "transaction_type", "recurrence", "description", "file", "line_no",
+    ))
+
+
+def quarantined(statuses: DataFrame) -> DataFrame:
+    """The lines that were not accepted, as they were uploaded, with the reason."""
+    return statuses.filter(F.col("status") != F.lit("ok")).select(
+        "file", "line_no", "username", "status", "raw_date", "raw_amount", "category", "transaction_type",
+        "raw_recurrence", "description",
+    )
+
+
 def bulk_import_job(
-    rows: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, imported: DataFrame | None = None,
-    stored: Sequence[str] = (),
+    rows: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, imported: Sequence[str] = (),
+    stored: Sequence[EntryFolder] = (), last_id: int = 0,
 ) -> DataFrame:
     """Validate statement lines, append the good ones with new ids, quarantine the rest.
 
-    ``imported`` (file, line_no, id) lists the lines that earlier runs imported; they are judged
-    like the others but not appended again. New ids continue after the largest stored id, in
-    (file, line_no) order. Writes ``ledger`` (new snapshot), ``quarantine`` and ``imported``, which
-    carries the earlier lines on. ``continue_import`` does so from the last run's folder.
+    ``imported`` names the folders that list the lines of earlier runs; these are judged like the others
+    but not appended again. New ids continue after the highest id ever used, stored or given as
+    ``last_id``. Writes ``ledger`` (new snapshot), ``quarantine``, ``imported`` (file, line_no, id) and a
+    manifest that names all folders of imported lines. ``continue_import`` goes on from there.
     """
     spark = rows.sparkSession
     statuses = cut_lineage(imp.import_statuses(rows, accounts))
     ok = statuses.filter(F.col("status") == F.lit("ok"))
-    if imported is not None:
-        ok = ok.join(imported.select("file", "line_no"), on=["file", "line_no"], how="left_anti")
-    start = entries.agg(F.max("id")).first()[0] or 0
-    numbered = global_rank(spark, ok, ["file", "line_no"], "_n")
-    new_entries = numbered.select(
-        (F.lit(int(start) + 1) + F.col("_n")).cast("long").alias("id"), "username", "transaction_date", "amount",
-        "category", "transaction_type", "recurrence", "description", "file", "line_no",
-    )
-    new_entries = cut_lineage(new_entries)
+    if imported:
+        earlier = spark.read.schema(IMPORTED_LINES).parquet(*imported)
+        ok = ok.join(earlier.select("file", "line_no"), on=["file", "line_no"], how="left_anti")
+    last_id = max(last_id, highest_id(entries))
+    new_entries = new_entries_of_lines(ok, last_id)
     new_accounts = cmd.raise_balances(accounts, new_entries)
-    _write_with_added(new_accounts, entries, new_entries, f"{folder}/ledger", stored)
-    statuses.filter(F.col("status") != F.lit("ok")).select(
-        "file", "line_no", "username", "status", "raw_date", "raw_amount", "category", "transaction_type",
-        "raw_recurrence", "description",
-    ).write.parquet(f"{folder}/quarantine")
-    lines = new_entries.select("file", "line_no", "id")
-    if imported is not None:
-        lines = lines.unionByName(imported.select("file", "line_no", "id"))
-    lines.write.parquet(f"{folder}/imported")
+    _write_with_added(new_accounts, entries, new_entries, f"{folder}/ledger", stored, last_id)
+    quarantined(statuses).write.parquet(f"{folder}/quarantine")
+    new_entries.select("file", "line_no", "id").write.parquet(f"{folder}/imported")
+    write_manifest(spark, folder, kind="import", imported=json.dumps([*imported, f"{folder}/imported"]))
     return statuses.select(*imp.IMPORT_COLUMNS)
 
 
@@ -146,9 +176,14 @@ def continue_import(rows: DataFrame, previous: str, folder: str) -> DataFrame:
     Lines that it or the imports before it appended are not appended again.
     """
     spark = rows.sparkSession
+    manifest = read_manifest(spark, previous)
+    if manifest is None:
+        raise SnapshotError(f"{previous} is not a complete import")
     accounts, entries = read_ledger_snapshot(spark, f"{previous}/ledger")
-    return bulk_import_job(rows, accounts, entries, folder, imported=spark.read.parquet(f"{previous}/imported"),
-                           stored=entry_folders(spark, f"{previous}/ledger"))
+    stored = entry_folders(spark, f"{previous}/ledger")
+    return bulk_import_job(rows, accounts, entries, folder, imported=json.loads(manifest["imported"]),
+                           stored=stored if len(stored) <= MOST_FOLDERS else (),
+                           last_id=last_used_id(spark, f"{previous}/ledger", entries))
 
 
 def register_job(signups: DataFrame, accounts: DataFrame, folder: str) -> DataFrame:

@@ -25,9 +25,10 @@ from ledgerspark.operators import intents as nlp
 from ledgerspark.operators import quality as qual
 from ledgerspark.operators import signups as reg
 from ledgerspark.operators.training import loss_history as _loss_history
-from ledgerspark.plans import jobs
+from ledgerspark.plans import jobs, nightly
 from ledgerspark.plans import reports as rep
 from ledgerspark.sources import tables as src
+from ledgerspark.sources.snapshots import EntryFolder, read_ledger_snapshot
 
 ALL = "all"
 
@@ -234,7 +235,7 @@ def late_commands(spark, folder, limit_seconds=3600):
 
 def _stored(folder):
     """Where the entries of ``folder`` are stored, for jobs that add to them."""
-    return [src.table_path(folder, "ledger_entries")]
+    return [EntryFolder(src.table_path(folder, "ledger_entries"))]
 
 
 def set_balances(spark, folder, out=None):
@@ -252,19 +253,19 @@ def add_entries(spark, folder, out=None):
 def edit_entries(spark, folder, out=None):
     accounts, entries = _ledger(spark, folder)
     out = out or scratch_folder(spark, "edit-entries")
-    return jobs.edit_entries_job(src.read_commands(spark, folder), accounts, entries, out)
+    return jobs.edit_entries_job(src.read_commands(spark, folder), accounts, entries, out, stored=_stored(folder))
 
 
 def delete_entries(spark, folder, out=None):
     accounts, entries = _ledger(spark, folder)
     out = out or scratch_folder(spark, "delete-entries")
-    return jobs.delete_entries_job(src.read_commands(spark, folder), accounts, entries, out)
+    return jobs.delete_entries_job(src.read_commands(spark, folder), accounts, entries, out, stored=_stored(folder))
 
 
 def apply_command_log(spark, folder, out=None):
     accounts, entries = _ledger(spark, folder)
     out = out or scratch_folder(spark, "command-log")
-    return jobs.command_log_job(src.read_commands(spark, folder), accounts, entries, out)
+    return jobs.command_log_job(src.read_commands(spark, folder), accounts, entries, out, stored=_stored(folder))
 
 
 def command_outcome_counts(spark, folder):
@@ -315,6 +316,17 @@ def register_signups(spark, folder, out=None):
     return jobs.register_job(src.read_signups(spark, folder), src.read_accounts(spark, folder), out)
 
 
+def nightly_ledger_update(spark, folder, out=None, previous=None):
+    """Apply the signups, requests and statement lines to the stored ledger, or to what the update ``previous`` left."""
+    out = out or scratch_folder(spark, "update")
+    inputs = src.read_signups(spark, folder), src.read_commands(spark, folder), src.read_import_rows(spark, folder)
+    if previous:
+        nightly.continue_updates(*inputs, previous, out)
+    else:
+        nightly.update_ledger(*inputs, *_ledger(spark, folder), out, stored=_stored(folder))
+    return nightly.account_overview(*read_ledger_snapshot(spark, f"{out}/ledger"))
+
+
 # --- corpus, text and the classifier -----------------------------------------------------------
 
 

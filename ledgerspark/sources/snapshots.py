@@ -2,20 +2,22 @@
 
 Parquet tables cannot be updated in place, so every change writes a new snapshot folder. A
 snapshot holds ``accounts``, the ``entries`` it adds (partitioned by calendar month), and a one-row
-``_manifest`` table written last. The manifest names all folders whose entries make up the ledger:
-a change that only adds entries leaves the earlier ones where they are, so those folders must be
-kept as long as a manifest names them. Readers only trust a folder whose manifest exists, and no
+``_manifest`` table written last. The manifest names all folders whose entries make up the ledger, and
+the months in them that a later folder holds anew: a change writes the months it touches and leaves
+the others where they are, so those folders must be kept as long as a manifest names them. Readers only trust a folder whose manifest exists, and no
 write touches an existing folder, so a job that dies half-way leaves nothing a reader would pick up.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -24,15 +26,31 @@ from ledgerspark.functions.formatting import month_start
 from ledgerspark.sources.schemas import ACCOUNTS, ENTRIES, NET_LAYERS, NET_TAGS, NET_TERMS
 
 
+# A ledger spread over more folders than this is written into one again by the next change.
+MOST_FOLDERS = 32
+
+
 class SnapshotError(RuntimeError):
     pass
 
 
+@dataclass(frozen=True)
+class EntryFolder:
+    """A folder of entries, and its months that no longer count (ISO dates; None: undated entries)."""
+
+    path: str
+    replaced: tuple[str | None, ...] = ()
+
+    def without(self, months: Iterable[str | None]) -> EntryFolder:
+        return EntryFolder(self.path, tuple(sorted({*self.replaced, *months}, key=lambda m: m or "")))
+
+
 def _has_repeats(df: DataFrame, key: str) -> bool:
     return not df.groupBy(key).count().filter(F.col("count") > 1).isEmpty()
 
 
-def _write_manifest(spark: SparkSession, folder: str, **fields) -> None:
+def write_manifest(spark: SparkSession, folder: str, **fields) -> None:
+    """Mark ``folder`` as complete; comes after all else that is written there."""
     row = {"written_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(), **fields}
     spark.createDataFrame([row]).coalesce(1).write.json(f"{folder}/_manifest")
 
@@ -58,12 +76,14 @@ def entries_with_month(entries: DataFrame) -> DataFrame:
 
 
 def write_ledger_snapshot(
-    accounts: DataFrame, entries: DataFrame | None, folder: str, check_ids: bool = True, unchanged: Sequence[str] = ()
+    accounts: DataFrame, entries: DataFrame | None, folder: str, check_ids: bool = True,
+    unchanged: Sequence[EntryFolder] = (), last_id: int = 0,
 ) -> None:
     """Write a snapshot into the new folder ``folder``; refuse (writing nothing) on a repeated id.
 
     ``unchanged`` names folders whose entries stay part of the ledger as they are; ``entries`` are
-    the others, None if there are none. An existing folder is refused.
+    the others, None if there are none. ``last_id`` is the highest id that any entry had before, also a
+    deleted one. An existing folder is refused.
     """
     spark = accounts.sparkSession
     if read_manifest(spark, folder) is not None:
@@ -76,8 +96,33 @@ def write_ledger_snapshot(
     accounts.select(*ACCOUNTS.fieldNames()).write.parquet(f"{folder}/accounts")
     if entries is not None:
         _write_entries(entries, f"{folder}/entries")
-        unchanged = [*unchanged, f"{folder}/entries"]
-    _write_manifest(spark, folder, kind="ledger", entries=list(unchanged))
+        unchanged = [*unchanged, EntryFolder(f"{folder}/entries")]
+    parts = json.dumps([[part.path, part.replaced] for part in unchanged])
+    write_manifest(spark, folder, kind="ledger", entries=parts, last_id=int(last_id))
+
+
+def write_changed_months(
+    accounts: DataFrame, entries: DataFrame, change: Callable[[DataFrame], DataFrame], months: Sequence[str | None],
+    folder: str, stored: Sequence[EntryFolder] = (), last_id: int = 0,
+) -> None:
+    """Write the ledger after ``change``, which alters or removes entries of ``months`` only, and may add some.
+
+    ``stored`` is where ``entries`` lie; their other months stay there. Without it, or if they lie in too many
+    folders, all entries are written into one.
+    """
+    if stored and len(stored) <= MOST_FOLDERS:
+        entries = entries.filter(_in_months(entries, months))
+        stored = [part.without(months) for part in stored]
+    else:
+        stored = ()
+    write_ledger_snapshot(accounts, change(entries), folder, check_ids=False, unchanged=stored, last_id=last_id)
+
+
+def _in_months(entries: DataFrame, months: Iterable[str | None]) -> Column:
+    """Whether an entry belongs to one of the months; a snapshot's ``month`` column opens only their folders."""
+    month = F.col("month") if "month" in entries.columns else month_start("transaction_date")
+    named = [dt.date.fromisoformat(m) for m in months if m is not None]
+    return F.coalesce(month.isin(named), F.lit(None in months))
 
 
 def _write_entries(entries: DataFrame, folder: str) -> None:
@@ -92,12 +137,25 @@ def _write_entries(entries: DataFrame, folder: str) -> None:
     )
 
 
-def entry_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The folders whose entries make up the ledger of a complete snapshot."""
+def _ledger_manifest(spark: SparkSession, folder: str) -> dict:
     manifest = read_manifest(spark, folder)
     if manifest is None:
         raise SnapshotError(f"{folder} is not a complete snapshot")
-    return list(manifest["entries"])
+    return manifest
+
+
+def entry_folders(spark: SparkSession, folder: str) -> list[EntryFolder]:
+    """The folders whose entries make up the ledger of a complete snapshot."""
+    return [EntryFolder(path, tuple(replaced)) for path, replaced in json.loads(_ledger_manifest(spark, folder)["entries"])]
+
+
+def last_used_id(spark: SparkSession, folder: str, entries: DataFrame) -> int:
+    """The highest id that an entry of this ledger has or ever had."""
+    return max(_ledger_manifest(spark, folder)["last_id"], highest_id(entries))
+
+
+def highest_id(entries: DataFrame) -> int:
+    return entries.agg(F.max("id")).first()[0] or 0
 
 
 def read_ledger_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -107,8 +165,13 @@ def read_ledger_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     return accounts, reduce(DataFrame.unionByName, parts)
 
 
-def _read_entries(spark: SparkSession, folder: str) -> DataFrame:
+def _read_entries(spark: SparkSession, part: EntryFolder) -> DataFrame:
     """Entries with their month, from a folder partitioned by month or a plain table."""
+    entries = _read_folder(spark, part.path)
+    return entries.filter(~_in_months(entries, part.replaced)) if part.replaced else entries
+
+
+def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
     try:
         by_month = "month" in spark.read.parquet(folder).columns
     except AnalysisException as error:
@@ -159,7 +222,7 @@ def save_model_bundle(layers: DataFrame, terms: DataFrame, tags: DataFrame, fold
     layers.select(*NET_LAYERS.fieldNames()).coalesce(1).write.parquet(f"{folder}/layers")
     terms.select(*NET_TERMS.fieldNames()).coalesce(1).write.parquet(f"{folder}/terms")
     tags.select(*NET_TAGS.fieldNames()).coalesce(1).write.parquet(f"{folder}/tags")
-    _write_manifest(spark, folder, kind="model", layers=layers.count(), terms=terms.count(), tags=tags.count())
+    write_manifest(spark, folder, kind="model", layers=layers.count(), terms=terms.count(), tags=tags.count())
 
 
 def load_model_bundle(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -3,8 +3,8 @@
 Each micro-batch is applied with the batch job (``apply_command_log``) to the ledger left by the
 previous batch. State between batches lives in tables, not in memory:
 
-* ``ledger/v<batch>-<attempt>``: the snapshot after each batch (copy on write; edits and deletes rewrite
-  entries, so use coarse triggers on a large ledger), committed in ``ledger/_versions``;
+* ``ledger/v<batch>-<attempt>``: the snapshot after each batch, of which only the months are written in which
+  entries were edited or deleted, and the added entries; committed in ``ledger/_versions``;
 * ``outcomes/batch_id=<batch>``: one row per request of the batch;
 * ``last_seq/batch_id=<batch>``: the highest ``seq`` applied so far.
 
@@ -15,20 +15,24 @@ Ids taken by earlier accepted adds stay taken even after their entries are delet
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from ledgerspark.config import cut_lineage
-from ledgerspark.operators.commands import apply_command_log
+from ledgerspark.operators.commands import LedgerChanges, apply_command_log
 from ledgerspark.sources.schemas import COMMANDS
 from ledgerspark.sources.snapshots import (
+    EntryFolder,
     commit_version,
+    entry_folders,
     folder_before,
     new_version_folder,
     read_ledger_snapshot,
-    write_ledger_snapshot,
+    write_changed_months,
 )
 from ledgerspark.streaming.common import batch_folder, file_stream, read_batches
 
@@ -43,9 +47,14 @@ LAST_SEQ = StructType([StructField("last_seq", LongType())])
 
 def start_command_log(
     spark: SparkSession, source: str, accounts: DataFrame, entries: DataFrame, out: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, stored: Sequence[EntryFolder] = (),
+    then: Callable[[LedgerChanges, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start applying request files under ``source`` to the given starting ledger."""
+    """Start applying request files under ``source`` to the given starting ledger.
+
+    ``stored`` names the folders in which the starting entries lie, which then stay there. ``then`` gets the
+    changes of every batch and its number, before the batch counts as done; a retried batch calls it again.
+    """
     stream = file_stream(spark, source, COMMANDS, max_files_per_trigger).dropDuplicates(["seq"])
     start_ids = entries.select("id")
 
@@ -54,10 +63,10 @@ def start_command_log(
         batch = cut_lineage(batch)
         previous = folder_before(spark, f"{out}/ledger", batch_id)
         if previous is None:
-            cur_accounts, cur_entries = accounts, entries
+            cur_accounts, cur_entries, folders = accounts, entries, stored
         else:
             cur_accounts, cur_entries = read_ledger_snapshot(spark, previous)
-            cur_entries = cur_entries.drop("month")
+            folders = entry_folders(spark, previous)
         high = None
         applied = read_batches(spark, f"{out}/last_seq", LAST_SEQ, before=batch_id)
         if applied is not None:
@@ -82,12 +91,14 @@ def start_command_log(
         )
         outcomes = changes.outcomes.unionByName(late_rows)
         ledger = new_version_folder(f"{out}/ledger", batch_id)
-        write_ledger_snapshot(changes.accounts, changes.entries, ledger, check_ids=False)
+        write_changed_months(changes.accounts, cur_entries, changes.after, changes.changed_months(), ledger, folders)
         outcomes.write.mode("overwrite").parquet(batch_folder(f"{out}/outcomes", batch_id))
         last = fresh.agg(F.max("seq").alias("last_seq"))
         if high is not None:
             last = last.select(F.greatest(F.col("last_seq"), F.lit(int(high))).alias("last_seq"))
         last.write.mode("overwrite").parquet(batch_folder(f"{out}/last_seq", batch_id))
+        if then is not None:
+            then(changes, batch_id)
         commit_version(spark, f"{out}/ledger", batch_id, ledger)
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
