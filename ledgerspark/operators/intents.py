@@ -271,6 +271,11 @@ def _argmax_softmax(logits: Column) -> tuple[Column, Column]:
     return label, folded
 
 
+def best_label(spark: SparkSession, model: IntentModel, stem_col: Column) -> Column:
+    """The output position with the first largest score for each row's stems."""
+    return _argmax_softmax(logits_column(spark, model, stem_col))[0]
+
+
 def predict_tags(spark: SparkSession, questions: DataFrame, model: IntentModel, tags: DataFrame) -> DataFrame:
     """Most likely tag (first largest logit) and its softmax probability for every question."""
     scored = score_logits(spark, questions, model)
@@ -407,6 +412,19 @@ def tag_demand_by_month(
     )
 
 
+def answer_rate_by_tag(
+    spark: SparkSession, questions: DataFrame, model: IntentModel, tags: DataFrame, intents: DataFrame,
+    threshold: float = 0.75,
+) -> DataFrame:
+    """Per tag of the model: questions taken for it, how many of them got an answer, and that share."""
+    answered = answered_questions(spark, questions, model, tags, intents, threshold)
+    counts = answered.groupBy("tag").agg(F.count("*").alias("asked"), F.count_if("answered").alias("answered"))
+    joined = tags.select("tag").distinct().join(counts, on="tag", how="left")
+    asked, gave = (F.coalesce(c, F.lit(0)).cast("long") for c in ("asked", "answered"))
+    return joined.select("tag", asked.alias("asked"), gave.alias("answered"),
+                         F.try_divide(gave.cast("double"), asked.cast("double")).alias("rate"))
+
+
 # The same queries in SQL, over tables registered under their own names.
 TRAINING_EXAMPLES_SQL = """
 SELECT intent_id, CAST(pos - 1 AS INTEGER) AS position, patterns[pos] AS text, tag

@@ -22,10 +22,12 @@ from ledgerspark.functions.text import drop_ignored, stems, tokenize
 from ledgerspark.operators.intents import (
     MAX_MODEL_VALUES,
     IntentModel,
+    best_label,
     intent_vocabulary,
     label_index,
     training_examples,
 )
+from ledgerspark.operators.scan import global_rank
 
 
 @dataclass
@@ -59,19 +61,63 @@ def _layers_from_weights(flat: np.ndarray, sizes: list[int]) -> list[tuple[np.nd
     return layers
 
 
-def train_intent_model(
-    spark: SparkSession,
-    intents: DataFrame,
-    hidden: int = 8,
-    seed: int = 42,
-    max_iter: int = 150,
-    tol: float = 1e-7,
-) -> TrainedModel:
-    """Fit the V-hidden-hidden-K classifier on the corpus patterns.
+# Examples are handed to the network in blocks of up to this many.
+MOST_IN_BLOCK = 64
+
+
+def in_whole_blocks(examples: DataFrame) -> tuple[DataFrame, int]:
+    """``examples`` dealt out so that every partition holds whole blocks of one size, and that size.
+
+    Spark averages the losses of blocks, so every example weighs the same only if all blocks are equally
+    large. The size is the largest divisor of the number of examples up to ``MOST_IN_BLOCK``.
+    """
+    spark = examples.sparkSession
+    n = examples.count()
+    size = max(d for d in range(1, MOST_IN_BLOCK + 1) if n % d == 0)
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, n // size))
+    in_part = size * -(-(n // size) // parts)
+    numbered = global_rank(spark, examples, ["intent_id", "position"], "number")
+    return numbered.repartitionById(parts, (F.col("number") / in_part).cast("int")).drop("number"), size
+
+
+def train_intent_model(spark: SparkSession, intents: DataFrame, **settings) -> TrainedModel:
+    """Fit the classifier on the corpus patterns; ``settings`` are those of ``fit_network``.
 
     Returns the model (sigmoid hidden layers), the loss at every iteration, and one row per
     example with intent_id, position, tag and the predicted tag.
     """
+    model, loss = fit_network(spark, intents, **settings)
+    return TrainedModel(model=model, loss=loss, predictions=cut_lineage(predicted_tags(spark, training_examples(intents), model)))
+
+
+def predicted_tags(spark: SparkSession, examples: DataFrame, model: IntentModel) -> DataFrame:
+    """``intent_id, position, tag`` of each example, and the tag that the model takes its text for."""
+    names = spark.createDataFrame(list(enumerate(model.tags)), "label int, predicted string")
+    label = best_label(spark, model, stems(drop_ignored(tokenize("text"))))
+    return examples.select("intent_id", "position", "tag", label.alias("label")).join(F.broadcast(names), "label", "left").drop("label")
+
+
+def cross_validate_intents(spark: SparkSession, intents: DataFrame, folds: int = 5, **settings) -> DataFrame:
+    """What models make of patterns they have not seen: every example with its ``fold`` and ``predicted`` tag.
+
+    A hash of the text deals the examples out, so equal texts share a fold. For each fold, a model learns from
+    the patterns of all others, and from them alone; every tag of the corpus stays a class.
+    """
+    fold_of = lambda text: F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(folds)).cast("int")
+    judged = None
+    for fold in range(folds):
+        others = intents.withColumn("patterns", F.filter("patterns", lambda text: fold_of(text) != fold))
+        model, _ = fit_network(spark, others, **settings)
+        held_out = training_examples(intents).filter(fold_of(F.col("text")) == fold)
+        part = cut_lineage(predicted_tags(spark, held_out, model).withColumn("fold", F.lit(fold)))
+        judged = part if judged is None else judged.unionByName(part)
+    return judged.select("intent_id", "position", "fold", "tag", "predicted")
+
+
+def fit_network(
+    spark: SparkSession, intents: DataFrame, hidden: int = 8, seed: int = 42, max_iter: int = 150, tol: float = 1e-7,
+) -> tuple[IntentModel, list[float]]:
+    """Fit a network with two hidden layers on the corpus patterns; also returns the loss at every iteration."""
     vocab_df = intent_vocabulary(spark, intents)
     tags_df = label_index(spark, intents)
     n_terms, n_tags = vocab_df.count(), tags_df.count()
@@ -85,25 +131,19 @@ def train_intent_model(
     examples = training_examples(intents).withColumn("stems", stems(drop_ignored(tokenize("text"))))
     vectorizer = CountVectorizerModel.from_vocabulary(vocab, inputCol="stems", outputCol="features", binary=True)
     data = vectorizer.transform(examples).join(F.broadcast(tags_df), on="tag", how="inner")
-    data = data.withColumn("label", F.col("label").cast("double")).persist()
+    data, block = in_whole_blocks(data.select("intent_id", "position", F.col("label").cast("double").alias("label"), "features"))
+    data = data.persist()
     sizes = [len(vocab), hidden, hidden, len(tags)]
-    # Spark averages the losses of blocks; with blocks of one, every example weighs the same.
     mlp = MultilayerPerceptronClassifier(
-        layers=sizes, seed=seed, maxIter=max_iter, tol=tol, solver="l-bfgs", blockSize=1
+        layers=sizes, seed=seed, maxIter=max_iter, tol=tol, solver="l-bfgs", blockSize=block
     )
     fitted = mlp.fit(data)
     loss = [float(x) for x in fitted.summary().objectiveHistory]
-    predicted = fitted.transform(data).select("intent_id", "position", "tag", F.col("prediction").cast("int").alias("p"))
-    names = tags_df.select(F.col("label").alias("p"), F.col("tag").alias("predicted"))
-    predictions = predicted.join(F.broadcast(names), on="p", how="left").select(
-        "intent_id", "position", "tag", "predicted"
-    )
-    predictions = cut_lineage(predictions)
     data.unpersist()
     flat = np.array(fitted.weights.toArray(), dtype=np.float64)
     model = IntentModel(vocab, tags, _layers_from_weights(flat, sizes))
     model.check()
-    return TrainedModel(model=model, loss=loss, predictions=predictions)
+    return model, loss
 
 
 def loss_history(spark: SparkSession, trained: TrainedModel) -> DataFrame:

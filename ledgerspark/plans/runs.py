@@ -20,10 +20,14 @@ from ledgerspark.operators import aggregates as agg
 from ledgerspark.operators import balances as bal
 from ledgerspark.operators import commands as cmd
 from ledgerspark.operators import filters as flt
+from ledgerspark.operators import forecast as fore
 from ledgerspark.operators import imports as imp
 from ledgerspark.operators import intents as nlp
 from ledgerspark.operators import quality as qual
 from ledgerspark.operators import signups as reg
+from ledgerspark.operators import spending as spend
+from ledgerspark.operators import suggestions
+from ledgerspark.operators.training import cross_validate_intents as validate_folds
 from ledgerspark.operators.training import loss_history as _loss_history
 from ledgerspark.plans import jobs, nightly
 from ledgerspark.plans import reports as rep
@@ -182,6 +186,18 @@ def report_all_kinds(spark, folder, period=ALL, as_of=None):
     return rep.report_all_kinds(*_ledger(spark, folder), period, _as_of(as_of))
 
 
+def balance_forecast(spark, folder, as_of=None, days=90):
+    return fore.balance_forecast(*_ledger(spark, folder), _as_of(as_of), days)
+
+
+def unusual_expenses(spark, folder, factor=10):
+    return spend.unusual_expenses(src.read_entries(spark, folder), factor)
+
+
+def spending_change_by_category(spark, folder, period="month", as_of=None):
+    return spend.spending_change_by_category(*_ledger(spark, folder), period, _as_of(as_of))
+
+
 def monthly_cashflow(spark, folder):
     return agg.monthly_cashflow(src.read_entries(spark, folder))
 
@@ -408,6 +424,24 @@ def tag_demand_by_month(spark, folder):
     return nlp.tag_demand_by_month(spark, src.read_questions(spark, folder), model, tags, src.read_intents(spark, folder))
 
 
+def answer_rate_by_tag(spark, folder, threshold=0.75):
+    layers, terms, tags = _model(spark, folder)
+    model = nlp.load_model(layers, terms, tags)
+    return nlp.answer_rate_by_tag(
+        spark, src.read_questions(spark, folder), model, tags, src.read_intents(spark, folder), threshold)
+
+
+def suggest_patterns(spark, folder, threshold=0.75):
+    layers, terms, tags = _model(spark, folder)
+    model = nlp.load_model(layers, terms, tags)
+    return suggestions.suggest_patterns(
+        spark, src.read_questions(spark, folder), model, tags, src.read_intents(spark, folder), threshold)
+
+
+def cross_validate_intents(spark, folder, folds=5):
+    return validate_folds(spark, src.read_intents(spark, folder), folds)
+
+
 def train_intent_model(spark, folder, out=None):
     out = out or scratch_folder(spark, "train")
     trained = jobs.train_job(spark, src.read_intents(spark, folder), out)
