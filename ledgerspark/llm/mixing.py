@@ -2,7 +2,9 @@
 
 Each source gets a share of the corpus in proportion to its weight. A document of a source whose
 share is ``rate`` times its size is taken ``floor(rate)`` times, and once more with the rate's
-fractional part as probability, drawn from a hash of the document.
+fractional part as probability, drawn from a hash of the document and a seed. Documents differ in length,
+so one draw can miss the share of a small source by far. Each source gets the seed, out of several, with
+which it comes nearest.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from ledgerspark.config import cut_lineage
 # No document is repeated more often than this.
 MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
+# Seeds that each source can choose from.
+SEEDS = 32
 NOT_SPACE = r"[^\x20\x09-\x0D]+"
 
 
@@ -66,6 +70,29 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
                           F.least(F.col("limit").cast("double"), F.lit(level) * F.col("weight")).alias("target"))
 
 
+def extra_copy(draw: Column, seed: Column, rate: Column) -> Column:
+    """Whether a document is taken once more: with the fractional part of ``rate`` as probability."""
+    chance = F.pmod(F.xxhash64(seed, draw), F.lit(1 << 52)) / float(1 << 52)
+    return chance < rate - F.floor(rate)
+
+
+def with_best_seeds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with ``rate`` and the ``seed`` that takes the number of words nearest to each target.
+
+    ``sizes`` has ``source, size, draw`` for each document. All seeds are tried in one pass.
+    """
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rated = targets.withColumnRenamed("source", "target_source").withColumn("rate", rate)
+    tried = sizes.join(rated, F.col("source").eqNullSafe(F.col("target_source"))).groupBy("target_source").agg(*(
+        F.sum(F.when(extra_copy(F.col("draw"), F.lit(seed), F.col("rate")), F.col("size")).otherwise(0)).alias(f"extra{seed}")
+        for seed in range(SEEDS))).withColumnRenamed("target_source", "tried_source")
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    nearest = F.array_min(F.array(*(
+        F.struct(F.abs(F.col(f"extra{seed}") - wanted).alias("off"), F.lit(seed).alias("seed")) for seed in range(SEEDS))))
+    return rated.join(tried, F.col("target_source").eqNullSafe(F.col("tried_source"))).select(
+        "target_source", "source_size", "target", "rate", nearest["seed"].alias("seed"))
+
+
 def plan_mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 11) -> DataFrame:
     """Return each document with its source's sizes and the number of copies the mix takes.
 
@@ -77,12 +104,12 @@ def plan_mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int
     sized = docs.select(F.struct("*").alias("doc"), F.col("source").alias("source"),
                         word_count(F.col("text")).alias("size"),
                         F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw"))
-    per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(per_source, weights).withColumnRenamed("source", "target_source")
+    sizes = cut_lineage(sized.drop("doc"))
+    per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = cut_lineage(with_best_seeds(sizes, source_targets(per_source, weights)))
     placed = sized.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.pmod(F.col("draw"), F.lit(1 << 52)) / float(1 << 52)
-    copies = F.least(F.floor(rate) + (chance < rate - F.floor(rate)).cast("long"), F.lit(MOST_COPIES))
+    more = extra_copy(F.col("draw"), F.col("seed"), F.col("rate")).cast("long")
+    copies = F.least(F.floor("rate") + more, F.lit(MOST_COPIES))
     return placed.select("doc", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
