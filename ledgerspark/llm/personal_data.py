@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,10 +31,15 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# What may be personal data besides: anything with an at sign, groups of digits, and long tokens
-# with a digit in them.
-MENTION = re.compile(r"[^\s@]*@[^\s@]+|[+(]?[0-9](?:[().\x20-]{0,2}[0-9])*+(?![A-Za-z])|[A-Za-z_+/-]*[0-9][A-Za-z0-9_+/-]*")
+# What may be personal data besides: anything with an at sign, groups of digits, and tokens with a digit in
+# them. All of these are found from their first digit or at sign outwards.
 NEAR_MENTION = re.compile(r"[0-9@]")
+UNBROKEN = re.compile(r"[^\s@]*")
+AFTER_AT = re.compile(r"@[^\s@]+")
+DIGIT_GROUPS = re.compile(r"[0-9](?:[().\x20-]{0,2}[0-9])*+")
+TOKEN = re.compile(r"[A-Za-z0-9_+/-]+")
+LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+BEFORE_DIGIT = LETTERS | frozenset("_+/-")
 # Words that announce a secret, and the form of widely used access keys; they label the examples
 # from which the model learns what secrets look like.
 ANNOUNCES = re.compile(r"(?:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*[\"']?$", re.IGNORECASE)
@@ -64,6 +70,38 @@ def mail_addresses(text: str) -> list[tuple[int, int]]:
     return spans
 
 
+def mentions(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Spans in ``text[start:end]`` that may be personal data, in time proportional to its length.
+
+    At each place, an address-like span goes first, then groups of digits without a letter after them, then a
+    token. What one digit has told about the text after it is kept for the next ones.
+    """
+    unbroken_to = lettered_to = start
+    while near := NEAR_MENTION.search(text, start, end):
+        at = first = near.start()
+        if at >= unbroken_to:
+            unbroken_to = UNBROKEN.match(text, at, end).end()
+        if host := AFTER_AT.match(text, unbroken_to, end):
+            while first > start and not text[first - 1].isspace() and text[first - 1] != "@":
+                first -= 1
+            start = host.end()
+        elif text[at] == "@":
+            start = at + 1
+            continue
+        else:
+            groups = DIGIT_GROUPS.match(text, at, end).end() if at >= lettered_to else at
+            if groups < end and text[groups] in LETTERS:
+                lettered_to = groups
+            while first > start and text[first - 1] in BEFORE_DIGIT:
+                first -= 1
+            sign = at - (at > start and text[at - 1] in "+(")
+            if at >= lettered_to and sign <= first:
+                first, start = sign, groups
+            else:
+                start = TOKEN.match(text, at, end).end()
+        yield first, start
+
+
 def passes_luhn(digits: str) -> bool:
     doubled = (int(d) * 2 for d in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
@@ -106,10 +144,10 @@ class Document:
         self.links = self._links()
 
     def _free(self, text: str, start: int, end: int) -> None:
-        for m in MENTION.finditer(text, start, end) if NEAR_MENTION.search(text, start, end) else ():
+        for a, b in mentions(text, start, end):
             # Short numbers say nothing about a person.
-            if len(m[0]) >= 7:
-                self._add(text, *m.span(), -1)
+            if b - a >= 7:
+                self._add(text, a, b, -1)
 
     def _add(self, text: str, start: int, end: int, kind: int) -> None:
         mention, before = text[start:end], text[max(0, start - 24):start]
@@ -242,8 +280,8 @@ def find_personal_data(docs: DataFrame, model: ConsistentLabels) -> DataFrame:
     """Return ``doc_id, base_spans, spans`` for every row of ``docs``.
 
     ``base_spans`` is what the patterns find, ``spans`` that and what the model adds, both written
-    as ``kind:start:end`` in characters, the end excluded. A null or empty text has none. Other
-    columns are ignored.
+    as ``kind:start:end`` in characters, the end excluded. A null or empty text has none, and a very long
+    one takes time in proportion to its length. Other columns are ignored.
     """
     def find(texts: list[str]) -> tuple[list[str], list[str]]:
         found = [model.added_spans(text) for text in texts]

@@ -89,7 +89,8 @@ def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(docs, personal_data.fit_labels(docs))
     counts = [F.regexp_count("base_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}")
               for kind in personal_data.BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans",
+                        F.regexp_count("spans", F.lit("[a-z]:")).cast("long").alias("n_spans"))
 
 
 def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:

@@ -193,7 +193,7 @@ def test_mixture_meets_targets_and_reruns_agree(spark):
         assert 0 <= r["copies"] <= 3
         taken[source] += r["size"] * r["copies"]
     for source, target in expected.items():
-        assert taken[source] == pytest.approx(target, rel=0.1, abs=60)
+        assert taken[source] == pytest.approx(target, rel=0.03, abs=20)
     again = mixing.mix_sources(docs.repartition(7))
     assert again.columns == docs.columns
     assert Counter(r["doc_id"] for r in again.collect()) == Counter({r["doc"]["doc_id"]: r["copies"] for r in plan if r["copies"]})
@@ -337,18 +337,44 @@ def test_patterns_equal_plain_regular_expressions():
     mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
     parts = ["a", "@", ".", "-", "1", "29", "+", " ", "(", ")", "4111111111111111", "x.y", "b@c.d", "é", "255", "1.2.3.4", "+1 555 "]
-    rng = random.Random(10)
+    rng, n_cards = random.Random(10), 0
     for _ in range(5000):
         text = "".join(rng.choices(parts, k=rng.randrange(30)))
         found = personal_data.certain_spans(text)
         assert [s[1:] for s in found if s[0] == 0] == [m.span() for m in mail.finditer(text)]
         assert [s[1:] for s in found if s[0] == 1] == [
             m.span() for m in ip.finditer(text) if all(int(p) < 256 for p in m[0].split("."))]
-        cards = [m for m in personal_data.CARD.finditer(text) if 16 <= len(personal_data.digits_of(m[0])) <= 19]
-        assert {s[1:] for s in found if s[0] == 2} <= {m.span() for m in cards}
+        cards = [m for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 16 <= len(re.sub("[^0-9]", "", m[0])) <= 19]
+        assert [s[1:] for s in found if s[0] == 2] == [m.span() for m in cards if personal_data.passes_luhn(re.sub("[^0-9]", "", m[0]))]
+        phones = re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+        assert [s[1:] for s in found if s[0] == 3] == [m.span() for m in phones if 8 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
+        n_cards += sum(s[0] == 2 for s in found)
+    assert n_cards
     assert personal_data.passes_luhn("4111111111111111") and not personal_data.passes_luhn("4111111111111112")
 
 
+def test_mentions_equal_one_regular_expression():
+    import re
+
+    one = re.compile(r"[^\s@]*@[^\s@]+|[+(]?[0-9](?:[().\x20-]{0,2}[0-9])*+(?![A-Za-z])|[A-Za-z_+/-]*[0-9][A-Za-z0-9_+/-]*")
+    rng = random.Random(26)
+    for _ in range(20_000):
+        text = "".join(rng.choices(["a", "Z", "1", "23", "@", " ", "  ", "+", "(", ")", "-", ".", "_", "é", "漢", "\n", "/"], k=rng.randrange(25)))
+        start = rng.randrange(len(text) + 1)
+        end = rng.randrange(start, len(text) + 1)
+        assert list(personal_data.mentions(text, start, end)) == [m.span() for m in one.finditer(text, start, end)], (text, start, end)
+
+
+@pytest.mark.parametrize("piece", ["漢", "a", "a1漢", "1 ", "@", "a@", "+1(", "1."])
+def test_long_texts_without_spaces_take_seconds(piece):
+    import time
+
+    text, began = piece * (500_000 // len(piece)) + "x", time.process_time()
+    personal_data.certain_spans(text)
+    assert sum(1 for _ in personal_data.mentions(text, 0, len(text))) <= len(text)
+    assert time.process_time() - began < 20
+
+
 def test_distant_mentions_get_the_same_label(spark):
     rng = random.Random(11)
     key = lambda: "".join(rng.choices("ABCDEFGHJKMNPQ23456789", k=18))
