@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", required=True, help="folder with one Parquet dataset per table")
     parser.add_argument("--out", required=True, help="folder to write the result to")
     parser.add_argument("--master", default=None)
-    parser.add_argument("--previous", help="output tables of an earlier import to continue from")
+    parser.add_argument("--previous", help="output tables of an earlier import, update or posting run to continue from")
     parser.add_argument("--period")
     parser.add_argument("--as-of", dest="as_of")
     parser.add_argument("--q")

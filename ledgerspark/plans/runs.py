@@ -19,6 +19,7 @@ from ledgerspark.config import scratch_folder
 from ledgerspark.operators import aggregates as agg
 from ledgerspark.operators import balances as bal
 from ledgerspark.operators import commands as cmd
+from ledgerspark.operators import filing, history
 from ledgerspark.operators import filters as flt
 from ledgerspark.operators import forecast as fore
 from ledgerspark.operators import imports as imp
@@ -29,7 +30,7 @@ from ledgerspark.operators import spending as spend
 from ledgerspark.operators import suggestions
 from ledgerspark.operators.training import cross_validate_intents as validate_folds
 from ledgerspark.operators.training import loss_history as _loss_history
-from ledgerspark.plans import jobs, nightly
+from ledgerspark.plans import jobs, nightly, upkeep
 from ledgerspark.plans import reports as rep
 from ledgerspark.sources import tables as src
 from ledgerspark.sources.snapshots import EntryFolder, read_ledger_snapshot
@@ -343,6 +344,31 @@ def nightly_ledger_update(spark, folder, out=None, previous=None):
     return nightly.account_overview(*read_ledger_snapshot(spark, f"{out}/ledger"))
 
 
+def repair_ledger(spark, folder, out=None):
+    return upkeep.repair_ledger(*_ledger(spark, folder), out or scratch_folder(spark, "repair"), stored=_stored(folder))
+
+
+def post_recurring_entries(spark, folder, out=None, previous=None, as_of=None):
+    """Post into the stored ledger, or into the one that the run in folder ``previous`` left."""
+    out = out or scratch_folder(spark, "recurring")
+    if previous:
+        return upkeep.continue_recurring(spark, previous, _as_of(as_of), out)
+    return upkeep.post_recurring(*_ledger(spark, folder), _as_of(as_of), out, stored=_stored(folder))
+
+
+def entry_history(spark, folder, out=None):
+    """Apply the request log and write the versions of every entry as a table."""
+    (accounts, entries), commands = _ledger(spark, folder), src.read_commands(spark, folder)
+    outcomes = cmd.apply_command_log(commands, accounts, entries).outcomes
+    out = out or scratch_folder(spark, "history")
+    history.entry_history(commands, entries, outcomes).write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
+def suggest_categories(spark, folder):
+    return filing.suggest_categories(src.read_entries(spark, folder))
+
+
 # --- corpus, text and the classifier -----------------------------------------------------------
 
 

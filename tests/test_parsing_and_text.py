@@ -33,7 +33,7 @@ def test_parse_recurrence(spark, text, value):
     [
         ("2024-02-29 10:11:12", "2024-02-29T10:11:12"), ("2024-02-29", "2024-02-29T00:00:00"),
         ("12/31/2023", "2023-12-31T00:00:00"), ("2024-06-31 10:00:00", None), ("31/12/2023", None),
-        ("2024-10-28 10:25:57.000000", None), ("yesterday", None), ("", None), (None, None),
+        ("2024-10-28 10:25:57.000000", "2024-10-28T10:25:57"), ("yesterday", None), ("", None), (None, None),
     ],
 )
 def test_statement_dates(spark, text, iso):
