@@ -1,7 +1,7 @@
 """Session settings and shared folders.
 
-Jobs never pick machine-local folders themselves: lineage is cut with ``DataFrame.checkpoint()``
-into the folder the cluster names in ``spark.checkpoint.dir``, and every written table goes to a
+Jobs never pick machine-local folders themselves: lineage is cut by tables written into the folder
+that the cluster names in ``spark.checkpoint.dir``, and every written table goes to a
 path the caller passes in.
 """
 
@@ -48,15 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint()`` at the session's shared folder and return that folder."""
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root
-
-
 def cut_lineage(df):
     """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 

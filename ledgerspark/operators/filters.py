@@ -78,11 +78,6 @@ def nonblank_questions(questions: DataFrame) -> DataFrame:
     return questions.filter(has_visible_text("question")).select("question_id", "username", "question")
 
 
-def with_account(entries: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Entries with their owner's stored balance; entries whose owner has no account drop out."""
-    return entries.join(accounts.select("username", "balance"), on="username", how="inner")
-
-
 # The same queries in SQL, over tables registered under their own names. {period} takes a period predicate,
 # {search} a search predicate (see ``search_sql``), {user} a quoted owner, {ids} an id subquery.
 PERIOD_ENTRIES_SQL = "SELECT id, username, transaction_date, amount FROM ledger_entries WHERE {period}"

@@ -2,8 +2,8 @@
 
 Repeated lines are dropped by streaming deduplication on (file, line_no), whose state lives in
 the checkpoint, so a file uploaded again later imports nothing twice. The ledger grows
-append-only. Each micro-batch writes, under its batch id, its new entries, its per-owner balance
-moves (already summed), the accounts table with those moves applied, one row with the largest id
+append-only. Each micro-batch writes, under its batch id, its new entries, the accounts table with the
+balances they raise, one row with the largest id
 it used, its quarantined lines and its outcomes; a batch therefore costs in proportion to its own lines, not to everything imported
 before it, apart from writing the accounts table with the raised balances (accounts are a small
 fraction of the ledger). ``current_ledger`` assembles the ledger as of any batch for readers.
@@ -69,8 +69,6 @@ def start_import_stream(
             (F.lit(start + 1) + F.col("_n")).cast("long").alias("id"), *ENTRY_COLUMNS[1:]
         ).persist()
         new_entries.write.mode("overwrite").parquet(batch_folder(f"{out}/entries", batch_id))
-        moves = new_entries.groupBy("username").agg(F.sum("amount").cast("decimal(38,2)").alias("delta"))
-        moves.write.mode("overwrite").parquet(batch_folder(f"{out}/moves", batch_id))
         raised = raise_balances(_latest_accounts(spark, out, accounts, batch_id), new_entries)
         raised.write.mode("overwrite").parquet(batch_folder(f"{out}/accounts", batch_id))
         new_entries.agg(F.max("id").alias("last_id")).write.mode("overwrite").parquet(
