@@ -15,11 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.config import scratch_folder
+from ledgerspark.config import cut_lineage, scratch_folder
 from ledgerspark.operators import aggregates as agg
 from ledgerspark.operators import balances as bal
 from ledgerspark.operators import commands as cmd
-from ledgerspark.operators import filing, history
+from ledgerspark.operators import corpus_cleaning, filing, history, responses
 from ledgerspark.operators import filters as flt
 from ledgerspark.operators import forecast as fore
 from ledgerspark.operators import imports as imp
@@ -30,7 +30,7 @@ from ledgerspark.operators import spending as spend
 from ledgerspark.operators import suggestions
 from ledgerspark.operators.training import cross_validate_intents as validate_folds
 from ledgerspark.operators.training import loss_history as _loss_history
-from ledgerspark.plans import jobs, nightly, upkeep
+from ledgerspark.plans import jobs, nightly, reconciliation, upkeep
 from ledgerspark.plans import reports as rep
 from ledgerspark.sources import tables as src
 from ledgerspark.sources.snapshots import EntryFolder, read_ledger_snapshot
@@ -348,6 +348,14 @@ def repair_ledger(spark, folder, out=None):
     return upkeep.repair_ledger(*_ledger(spark, folder), out or scratch_folder(spark, "repair"), stored=_stored(folder))
 
 
+def reconcile_statements(spark, folder, out=None, previous=None, days=5):
+    """Reconcile the statement lines with the stored ledger, or with the one that the run in folder ``previous`` left."""
+    out, rows = out or scratch_folder(spark, "reconcile"), src.read_import_rows(spark, folder)
+    if previous:
+        return reconciliation.continue_reconciliation(rows, previous, out, days)
+    return reconciliation.reconcile_statements(rows, *_ledger(spark, folder), out, days, stored=_stored(folder))
+
+
 def post_recurring_entries(spark, folder, out=None, previous=None, as_of=None):
     """Post into the stored ledger, or into the one that the run in folder ``previous`` left."""
     out = out or scratch_folder(spark, "recurring")
@@ -404,6 +412,15 @@ def conflicting_patterns(spark, folder):
     return nlp.conflicting_patterns(src.read_intents(spark, folder))
 
 
+def clean_intent_corpus(spark, folder, out=None):
+    """Write the cleaned corpus and return its pattern texts."""
+    intents = src.read_intents(spark, folder)
+    patterns = cut_lineage(corpus_cleaning.settled_patterns(intents))
+    corpus_cleaning.cleaned_intents(intents, patterns).write.parquet(
+        src.table_path(out or scratch_folder(spark, "corpus"), "intent_sets"))
+    return patterns
+
+
 def bag_of_words(spark, folder):
     model = nlp.load_model(*_model(spark, folder))
     return nlp.bag_of_words(spark, src.read_questions(spark, folder), model)
@@ -431,6 +448,14 @@ def answer_questions(spark, folder, threshold=0.75):
     )
 
 
+def respond_to_requests(spark, folder, threshold=0.75):
+    layers, terms, tags = _model(spark, folder)
+    model = nlp.load_model(layers, terms, tags)
+    requests = src.read_table(spark, folder, "request_bodies")
+    return responses.respond_to_requests(
+        spark, requests, src.read_accounts(spark, folder), model, tags, src.read_intents(spark, folder), threshold)
+
+
 def fallback_questions(spark, folder, k=20):
     layers, terms, tags = _model(spark, folder)
     model = nlp.load_model(layers, terms, tags)

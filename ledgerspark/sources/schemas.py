@@ -80,6 +80,12 @@ QUESTIONS = T.StructType([
     T.StructField("question", T.StringType()),
 ])
 
+REQUEST_BODIES = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("route", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
 NET_LAYERS = T.StructType([
     T.StructField("layer", T.IntegerType()),
     T.StructField("weights", T.ArrayType(T.ArrayType(T.DoubleType()))),
@@ -106,6 +112,7 @@ SCHEMAS = {
     "signups": SIGNUPS,
     "intent_sets": INTENTS,
     "questions": QUESTIONS,
+    "request_bodies": REQUEST_BODIES,
     "net_layers": NET_LAYERS,
     "net_terms": NET_TERMS,
     "net_tags": NET_TAGS,
