@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -46,3 +47,17 @@ def map_texts(docs: DataFrame, schema: str, start: Callable[[], Callable]) -> Da
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return docs.mapInArrow(run, out)
+
+
+def is_sampled(text: str, share: float) -> Column:
+    """Whether a text column's value is among about ``share`` of all texts, chosen by their hash."""
+    return F.xxhash64(text) <= F.lit(int(min(share, 1.0) * 2 ** 64) - 2 ** 63 - 1)
+
+
+def collect_described(texts: DataFrame, schema: str, describe: Callable) -> pa.Table:
+    """What tasks find in the distinct texts of a one-column table, brought to the driver in a fixed order.
+
+    The texts themselves stay in the tasks. For samples of bounded size only.
+    """
+    hashed = texts.distinct().select(F.xxhash64("text").alias("text_hash"), "text")
+    return map_texts(hashed, schema, lambda: describe).toArrow().sort_by("text_hash")

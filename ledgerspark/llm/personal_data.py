@@ -12,12 +12,13 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.batches import map_texts
+from ledgerspark.llm.batches import collect_described, is_sampled, map_texts
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
@@ -198,19 +199,20 @@ class ConsistentLabels:
         self.looks, self.pairs = looks, pairs
 
     @classmethod
-    def fit(cls, texts: list[str], rounds: int = 400) -> ConsistentLabels:
-        """Learn by pseudo-likelihood: each label given its mention's looks and the linked labels."""
+    def fit(cls, sample: list[dict[str, list[int]]], rounds: int = 400) -> ConsistentLabels:
+        """Learn by pseudo-likelihood: each label given its mention's looks and the linked labels.
+
+        ``sample`` holds what ``described`` gives for each document.
+        """
         owner, buckets, labels, near = [], [], [], []
-        for text in texts:
-            doc = Document(text)
-            own, base = doc.examples(text), len(labels)
+        for doc in sample:
+            own, base, looks_each = doc["labels"], len(labels), len(doc["looks"]) // max(len(doc["labels"]), 1)
             linked = np.zeros((len(own), 2, LABELS))
-            for i, j, kind in doc.links:
+            for i, j, kind in np.reshape(doc["links"], (-1, 3)).astype(int).tolist():
                 linked[i, kind, own[j]] += own[j] >= 0
                 linked[j, kind, own[i]] += own[i] >= 0
-            for i, features in enumerate(doc.features):
-                owner += [base + i] * len(features)
-                buckets += features
+            owner += [base + i for i in range(len(own)) for _ in range(looks_each)]
+            buckets += doc["looks"]
             labels += own
             near.append(linked)
         looks, pairs = np.zeros((BUCKETS, LABELS)), np.zeros((2, LABELS, LABELS))
@@ -268,12 +270,22 @@ def written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{a}:{b}" for kind, a, b in sorted(spans))
 
 
+def described(texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[list[int]]]:
+    """What the model learns from each text: labels of its mentions, their looks in a row, and their links in a row."""
+    docs = [Document(text) for text in texts]
+    return ([doc.examples(text) for doc, text in zip(docs, texts, strict=True)],
+            [list(chain(*doc.features)) for doc in docs], [list(chain(*doc.links)) for doc in docs])
+
+
 def fit_labels(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> ConsistentLabels:
-    """Fit the model to about ``fit_documents`` of the texts with a digit or an at sign."""
+    """Fit the model to about ``fit_documents`` of the texts with a digit or an at sign.
+
+    Tasks describe their mentions by numbers; the texts don't leave them.
+    """
     texts = docs.where(F.col("text").rlike("[0-9@]")).select("text")
-    share = min(1.0, fit_documents / max(texts.count(), 1))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000))).distinct()
-    return ConsistentLabels.fit(sorted(r["text"] for r in chosen.toLocalIterator()))
+    chosen = texts.where(is_sampled("text", fit_documents / max(texts.count(), 1)))
+    sample = collect_described(chosen, "labels array<int>, looks array<int>, links array<int>", described)
+    return ConsistentLabels.fit(sample.to_pylist())
 
 
 def find_personal_data(docs: DataFrame, model: ConsistentLabels) -> DataFrame:

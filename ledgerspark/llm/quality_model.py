@@ -14,11 +14,12 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.config import cut_lineage
-from ledgerspark.llm.batches import blocks, map_texts
+from ledgerspark.llm.batches import blocks, collect_described, is_sampled, map_texts
 from ledgerspark.llm.text_statistics import STATISTICS, text_statistics
 
 GOOD, BAD, ABSTAIN = 0, 1, 2
@@ -98,13 +99,23 @@ def shape_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.array(owners, np.int64), np.array(buckets, np.int64), np.array(values, float)
 
 
-def fit_scorer(texts: list[str], junk: np.ndarray, rounds: int = 400, penalty: float = 1e-5) -> np.ndarray:
-    """Weights of a logistic model from shape features to the probability of junk."""
+def examples(texts: list[str]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The votes on each text, and its features: each bucket once, so at most ``BUCKETS`` of them."""
     owners, buckets, values = shape_features(texts)
+    places, at = np.unique(owners * BUCKETS + buckets, return_inverse=True)
+    ends = np.searchsorted(places, np.arange(1, len(texts)) * BUCKETS)
+    return votes(texts), np.split((places % BUCKETS).astype(np.int32), ends), np.split(np.bincount(at, values), ends)
+
+
+def fit_scorer(sample: pa.Table, junk: np.ndarray, rounds: int = 400, penalty: float = 1e-5) -> np.ndarray:
+    """Weights of a logistic model from the features of ``examples`` to the probability of junk."""
+    lists = sample["buckets"].combine_chunks()
+    owners = np.repeat(np.arange(len(junk)), lists.value_lengths().to_numpy())
+    buckets, values = lists.flatten().to_numpy(), sample["shares"].combine_chunks().flatten().to_numpy()
     weights, speed, size = np.zeros(BUCKETS), np.zeros(BUCKETS), np.full(BUCKETS, 1e-8)
     for _ in range(rounds):
-        guess = 1 / (1 + np.exp(-np.bincount(owners, weights[buckets] * values, len(texts))))
-        slope = np.bincount(buckets, (guess - junk)[owners] * values, BUCKETS) / len(texts) + penalty * weights
+        guess = 1 / (1 + np.exp(-np.bincount(owners, weights[buckets] * values, len(junk))))
+        slope = np.bincount(buckets, (guess - junk)[owners] * values, BUCKETS) / len(junk) + penalty * weights
         speed, size = 0.9 * speed + 0.1 * slope, 0.99 * size + 0.01 * slope ** 2
         weights -= 0.1 * speed / np.sqrt(size)
     return weights
@@ -132,11 +143,12 @@ class QualityModel:
         return F.pandas_udf(run, "double")(text)
 
 
-def fit_quality_model(docs: DataFrame) -> QualityModel:
+def fit_quality_model(docs: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
     """Learn a model from the texts of ``docs``.
 
-    The labellers' votes are counted over all documents. About ``FIT_ROWS`` of them, chosen by a
-    hash of the text, fit the scorer. An empty table gives a model that rejects nothing.
+    The labellers' votes are counted over all documents. About ``fit_rows`` of them, chosen by a
+    hash of the text, fit the scorer; only their features leave the tasks. An empty table gives a
+    model that rejects nothing.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     voted = cut_lineage(map_texts(
@@ -144,13 +156,12 @@ def fit_quality_model(docs: DataFrame) -> QualityModel:
     counts = {r["pattern"]: r["count"] for r in voted.groupBy("pattern").count().collect()}
     if not counts:
         return QualityModel(np.zeros(BUCKETS) - 1)
-    share = min(1.0, FIT_ROWS / sum(counts.values()))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000))
-    sample = sorted(r["text"] for r in texts.where(chosen).distinct().toLocalIterator())
-    sample = sample or [texts.first()["text"]]
+    schema = "pattern long, buckets array<int>, shares array<double>"
+    sample = collect_described(texts.where(is_sampled("text", fit_rows / sum(counts.values()))), schema, examples)
+    if not len(sample):
+        sample = collect_described(texts.limit(1), schema, examples)
     junk = junk_probabilities(counts)
-    believed = np.concatenate([[junk[p] for p in votes(sample[part]).tolist()] for part in blocks(sample)])
-    return QualityModel(fit_scorer(sample, believed))
+    return QualityModel(fit_scorer(sample, np.array([junk[p] for p in sample["pattern"].to_pylist()])))
 
 
 def judge_quality(docs: DataFrame, most_junk: float = 0.5) -> DataFrame:

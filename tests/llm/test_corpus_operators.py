@@ -6,6 +6,8 @@ All texts, addresses, card numbers and secrets here are made up for the tests.
 import hashlib
 import os
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -114,6 +116,21 @@ def test_no_pages_give_an_empty_archive(spark, tmp_path):
 
 # Quality
 
+def test_quality_features_equal_plain_counts():
+    texts = ["Aaa bb, bb 123 x" * 3, "", "é ß Zz\n" * 9, " ", "one"]
+    _, buckets, shares = quality_model.examples(texts)
+    for text, found, values in zip(texts, buckets, shares, strict=True):
+        words = text.encode().split()
+        shapes = [re.sub(rb"(.)\1+", rb"\1", re.sub(rb"[0-9]", b"9", re.sub(rb"[A-Z]", b"A", re.sub(rb"[a-z\x80-\xff]", b"a", w))))
+                  for w in words]
+        shapes += [b"\0again"] * sum(a == b for a, b in zip(words, words[1:])) + [b"\0"] * len(words)
+        expected = dict.fromkeys([zlib.crc32(b"\0again") % quality_model.BUCKETS, zlib.crc32(b"\0") % quality_model.BUCKETS], 0.0)
+        for shape in set(shapes):
+            bucket = zlib.crc32(shape) % quality_model.BUCKETS
+            expected[bucket] = expected.get(bucket, 0.0) + (shapes.count(shape) / len(words)) ** 0.5
+        assert dict(zip(found.tolist(), values.tolist(), strict=True)) == pytest.approx(expected)
+
+
 def test_quality_model_judges_unseen_junk(spark):
     rng = random.Random(2)
     good = [sentence(rng, rng.randrange(30, 90)) for _ in range(300)]
@@ -131,8 +148,6 @@ def test_junk_probabilities_follow_agreeing_labellers():
 
 
 def brute_statistics(text: str) -> tuple[int, ...]:
-    import re
-
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     often = Counter(windows)
@@ -332,7 +347,6 @@ def test_code_lengths_are_those_of_the_context_tree():
 # Personal data
 
 def test_patterns_equal_plain_regular_expressions():
-    import re
 
     mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -354,7 +368,6 @@ def test_patterns_equal_plain_regular_expressions():
 
 
 def test_mentions_equal_one_regular_expression():
-    import re
 
     one = re.compile(r"[^\s@]*@[^\s@]+|[+(]?[0-9](?:[().\x20-]{0,2}[0-9])*+(?![A-Za-z])|[A-Za-z_+/-]*[0-9][A-Za-z0-9_+/-]*")
     rng = random.Random(26)
