@@ -445,9 +445,48 @@ def test_passages_of_short_lines_go_whatever_stands_around_them(spark):
     assert rows[len(texts)] == "\n\n".join(singles)
 
 
+def without_repeats(texts):
+    """Texts without long lines and passages of neighbouring lines that an earlier place holds, found by comparing all pairs."""
+    split = [re.split(r"\n(?=[^\S\n]*\S)", text) for text in texts]
+    seen, left = set(), []
+    for full in split:
+        lines = [line.split("\n")[0] for line in full]
+        gone, run = set(), set()
+        for i, line in enumerate(lines):
+            if len(line) >= line_chunks.PASSAGE:
+                gone |= {i} if line in seen else set()
+                seen.add(line)
+            pair = tuple(lines[i:i + 2])
+            if len(pair) == 2 and pair in seen:
+                run |= {i, i + 1}
+            else:
+                if sum(len(lines[j]) + 1 for j in run) - 1 >= line_chunks.PASSAGE:
+                    gone |= {j for j in run if len(lines[j]) < line_chunks.PASSAGE}
+                run = set()
+            seen.add(pair)
+        left.append("\n".join(line for i, line in enumerate(full) if i not in gone))
+    return left
+
+
+def test_repeated_passages_equal_a_comparison_of_all_lines(spark):
+    rng = random.Random(15)
+    passages = [[sentence(rng, rng.choice((4, 9, 15, 45))) for _ in range(rng.randrange(1, 9))] for _ in range(40)]
+    texts = []
+    for _ in range(300):
+        parts = []
+        for _ in range(rng.randrange(4)):
+            parts += [sentence(rng, 9) for _ in range(rng.randrange(1, 4))] + rng.choice(passages)
+        texts.append(rng.choice(("\n", "\n\n")).join(parts))
+    texts += texts[:5] + [""]
+    rows = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_chunks(documents(spark, texts)).collect()}
+    expected = without_repeats(texts)
+    assert sum(map(len, expected)) < 0.6 * sum(map(len, texts))
+    assert [rows[i] for i in range(len(texts))] == expected
+
+
 def test_chunks_join_to_the_text(spark):
     texts = [t for t in ODD_TEXTS if t is not None] + ["\n", "a\n", "\na\n\nb" * 50]
-    df = documents(spark, texts).select("text", F.array_join(line_chunks.line_chunks(F.col("text")), "\n").alias("again"))
+    df = documents(spark, texts).select("text", F.array_join(line_chunks.split_lines(F.col("text")), "\n").alias("again"))
     assert all(r["text"] == r["again"] for r in df.collect())
 
 
