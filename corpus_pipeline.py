@@ -2,6 +2,11 @@
 
 Each stage takes what the one before it kept. ``run`` writes every stage's result to the shared
 checkpoint folder, so a failure costs one stage.
+
+Every stage takes texts of any length whole. A null or empty text goes through the stages like any
+other: it holds no passage and no benchmark item, and all texts without words are copies of each other.
+Repeated rows share their fate until near-copies go, when one of them stays. Empty tables stay empty,
+and further columns come along unchanged, whatever their names.
 """
 
 from __future__ import annotations
