@@ -209,5 +209,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     kept = grouped.groupBy("root").agg(first.alias("first")).select(
         F.col("first.doc_id").alias("kept_id"), F.col("first.row_hash").alias("kept_hash"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"), row_hash.alias("own_hash"))
-    same = F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_hash") == F.col("kept_hash"))
-    return rows.join(kept, same, "left_semi").select("doc.*").distinct()
+    # Rows meet by their hash alone, so that repeated ones are together already when one of them is chosen.
+    same_id = F.coalesce(F.col("own_id") == F.col("kept_id"), F.col("own_id").isNull() & F.col("kept_id").isNull())
+    return (rows.join(kept, (F.col("own_hash") == F.col("kept_hash")) & same_id, "left_semi")
+            .dropDuplicates(["own_hash", "own_id"]).select("doc.*"))
