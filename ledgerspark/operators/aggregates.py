@@ -34,10 +34,7 @@ def _total(c: Column) -> Column:
 
 
 def type_totals(entries: DataFrame, period: str, as_of) -> DataFrame:
-    """Per owner: sum and count of income and of expense entries within the period.
-
-    Shared by the per-account reports, so jobs that build several of them shuffle once.
-    """
+    """Per owner: sum and count of income and of expense entries within the period."""
     kept = in_period(entries, period, as_of).filter(F.col("transaction_type").isin(INCOME, EXPENSE))
     return kept.groupBy("username").agg(
         _sum_if(INCOME).alias("inc_sum"), _count_if(INCOME).alias("inc_n"),
@@ -45,9 +42,42 @@ def type_totals(entries: DataFrame, period: str, as_of) -> DataFrame:
     )
 
 
+def ledger_totals(entries: DataFrame, period: str, as_of) -> DataFrame:
+    """Per owner, type and category: ``signed`` and ``magnitude`` sums and the number of income and expense entries.
+
+    All reports by type or category follow from this one small table, so a job that builds several
+    of them reads the ledger once.
+    """
+    kept = in_period(entries, period, as_of).filter(F.col("transaction_type").isin(INCOME, EXPENSE))
+    return kept.groupBy("username", "transaction_type", "category").agg(
+        F.sum("amount").alias("signed"), F.sum(F.abs(F.col("amount"))).alias("magnitude"), F.count("*").alias("entries"))
+
+
+def type_totals_from(totals: DataFrame) -> DataFrame:
+    """What ``type_totals`` returns, from ``ledger_totals``."""
+    def number(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(_is(kind), F.col("entries"))), F.lit(0))
+
+    return totals.groupBy("username").agg(
+        F.sum(F.when(_is(INCOME), F.col("signed"))).alias("inc_sum"), number(INCOME).alias("inc_n"),
+        F.sum(F.when(_is(EXPENSE), F.col("signed"))).alias("exp_sum"), number(EXPENSE).alias("exp_n"),
+    )
+
+
+def category_totals_from(totals: DataFrame, kind: str) -> DataFrame:
+    """What ``category_totals`` returns, from ``ledger_totals``."""
+    value = F.col("signed" if kind == INCOME else "magnitude")
+    return totals.filter(_is(kind) & F.col("category").isNotNull()).select(
+        "username", "category", value.cast("decimal(38,2)").alias("total"))
+
+
 def income_expense_stats(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
     """Per account: mean and total income, mean (signed) and absolute total expense; 0 when none."""
-    per_user = type_totals(entries, period, as_of)
+    return stats_of_types(accounts, type_totals(entries, period, as_of))
+
+
+def stats_of_types(accounts: DataFrame, per_user: DataFrame) -> DataFrame:
+    """``income_expense_stats`` from the result of ``type_totals``."""
     joined = accounts.select("username").join(per_user, on="username", how="left")
 
     def mean(s: str, n: str) -> Column:
@@ -98,7 +128,11 @@ def expense_by_category(entries: DataFrame, period: str, as_of) -> DataFrame:
 
 def category_shares(entries: DataFrame, kind: str, period: str, as_of) -> DataFrame:
     """Each category's share of its owner's categorised total; null when that total is 0."""
-    totals = category_totals(entries, kind, period, as_of)
+    return shares_of(category_totals(entries, kind, period, as_of))
+
+
+def shares_of(totals: DataFrame) -> DataFrame:
+    """``category_shares`` from the result of ``category_totals``."""
     owner_total = F.sum("total").over(Window.partitionBy("username"))
     share = F.try_divide(F.col("total").cast("double"), owner_total.cast("double"))
     share = F.when(owner_total != 0, share)
@@ -115,7 +149,11 @@ def expense_shares(entries: DataFrame, period: str, as_of) -> DataFrame:
 
 def top_category(entries: DataFrame, kind: str, period: str, as_of) -> DataFrame:
     """Per owner, the category with the largest total; a tie goes to the first in code-point order."""
-    totals = category_totals(entries, kind, period, as_of)
+    return top_of(category_totals(entries, kind, period, as_of))
+
+
+def top_of(totals: DataFrame) -> DataFrame:
+    """``top_category`` from the result of ``category_totals``."""
     best = totals.groupBy("username").agg(
         F.min(F.struct((-F.col("total")).alias("neg"), F.col("category").alias("category"))).alias("b")
     )
@@ -134,7 +172,11 @@ def top_expense_category(entries: DataFrame, period: str, as_of) -> DataFrame:
 
 def income_vs_expense(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
     """Per account: both totals and each as a percentage of their sum, when that sum is above 0."""
-    per_user = type_totals(entries, period, as_of)
+    return types_compared(accounts, type_totals(entries, period, as_of))
+
+
+def types_compared(accounts: DataFrame, per_user: DataFrame) -> DataFrame:
+    """``income_vs_expense`` from the result of ``type_totals``."""
     joined = accounts.select("username").join(per_user, on="username", how="left")
     inc = _total(F.col("inc_sum"))
     exp = _total(F.abs(F.col("exp_sum")))

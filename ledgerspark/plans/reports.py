@@ -40,8 +40,14 @@ def _stats(df: DataFrame, kind: str, figures: dict[str, Column]) -> DataFrame:
     )
 
 
-def report(accounts: DataFrame, entries: DataFrame, kind: str, period: str, as_of) -> tuple[DataFrame, DataFrame]:
-    """(series, stats) of one report kind for every account; both in the long report layout."""
+def report(
+    accounts: DataFrame, entries: DataFrame, kind: str, period: str, as_of, totals: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(series, stats) of one report kind for every account; both in the long report layout.
+
+    ``totals`` are the ``ledger_totals`` of the period, for callers that build several reports.
+    """
+    totals = agg.ledger_totals(entries, period, as_of) if totals is None else totals
     if kind == "balance_time":
         # Written once, as both the chart and its figures read it.
         s = cut_lineage(bal.anchored_series(accounts, entries, period, as_of))
@@ -55,20 +61,21 @@ def report(accounts: DataFrame, entries: DataFrame, kind: str, period: str, as_o
         )
     if kind == "income_expenses_time":
         s = agg.income_expense_series(entries, period, as_of)
-        st = agg.income_expense_stats(accounts, entries, period, as_of)
+        st = agg.stats_of_types(accounts, agg.type_totals_from(totals))
         return (
             _series(s, kind, F.col("transaction_date"), F.col("transaction_type"), F.col("amount")),
             _stats(st, kind, {c: F.col(c) for c in ("income_mean", "income_total", "expense_mean", "expense_total")}),
         )
     if kind in ("bar_category_income", "bar_category_expense", "pie_category_income", "pie_category_expense"):
         which = agg.INCOME if kind.endswith("income") else agg.EXPENSE
+        by_category = agg.category_totals_from(totals, which)
         if kind.startswith("bar"):
-            s = agg.category_totals(entries, which, period, as_of)
+            s = by_category
             series = _series(s, kind, None, F.col("category"), F.col("total"))
         else:
-            s = agg.category_shares(entries, which, period, as_of)
+            s = agg.shares_of(by_category)
             series = _series(s, kind, None, F.col("category"), F.col("share"))
-        top = agg.top_category(entries, which, period, as_of)
+        top = agg.top_of(by_category)
         stats = top.select(
             "username", F.lit(kind).alias("kind"), F.lit("stat").alias("section"),
             F.lit(None).cast("timestamp_ntz").alias("at"),
@@ -76,7 +83,7 @@ def report(accounts: DataFrame, entries: DataFrame, kind: str, period: str, as_o
         )
         return series, stats
     if kind == "pie_income_vs_expenses":
-        t = agg.income_vs_expense(accounts, entries, period, as_of)
+        t = agg.types_compared(accounts, agg.type_totals_from(totals))
         series = t.select("username", F.inline(F.array(
             F.struct(F.lit("income").alias("label"), F.col("income_total").cast("double").alias("value")),
             F.struct(F.lit("expense").alias("label"), F.col("expense_total").cast("double").alias("value")),
@@ -89,9 +96,10 @@ def report(accounts: DataFrame, entries: DataFrame, kind: str, period: str, as_o
 
 def report_all_kinds(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
     """All seven reports (series and stats) for every account in one DataFrame and one job."""
+    totals = cut_lineage(agg.ledger_totals(entries, period, as_of))
     parts = []
     for kind in KINDS:
-        series, stats = report(accounts, entries, kind, period, as_of)
+        series, stats = report(accounts, entries, kind, period, as_of, totals)
         parts += [series, stats]
     out = parts[0]
     for p in parts[1:]:
@@ -106,6 +114,8 @@ def _lines(*items: Column) -> Column:
 def report_narratives(accounts: DataFrame, entries: DataFrame, period: str, as_of) -> DataFrame:
     """Per account and kind: whether there is data, a summary sentence and the statistic lines."""
     users = accounts.select("username")
+    totals = cut_lineage(agg.ledger_totals(entries, period, as_of))
+    types = agg.type_totals_from(totals)
     out = []
 
     b = bal.balance_stats(accounts, entries, period, as_of)
@@ -124,7 +134,7 @@ def report_narratives(accounts: DataFrame, entries: DataFrame, period: str, as_o
         )).otherwise(F.array().cast("array<string>")).alias("stats"),
     ))
 
-    s = agg.income_expense_stats(accounts, entries, period, as_of)
+    s = agg.stats_of_types(accounts, types)
     out.append(s.select(
         "username", F.lit("income_expenses_time").alias("kind"), F.lit(True).alias("has_data"),
         F.concat(money_text("income_total"), F.lit(" came in, "), money_text("expense_total"),
@@ -136,7 +146,7 @@ def report_narratives(accounts: DataFrame, entries: DataFrame, period: str, as_o
     ))
 
     tops = {
-        which: users.join(agg.top_category(entries, which, period, as_of), on="username", how="left")
+        which: users.join(agg.top_of(agg.category_totals_from(totals, which)), on="username", how="left")
         for which in (agg.INCOME, agg.EXPENSE)
     }
     for kind in ("bar_category_income", "pie_category_income", "bar_category_expense", "pie_category_expense"):
@@ -155,7 +165,7 @@ def report_narratives(accounts: DataFrame, entries: DataFrame, period: str, as_o
             )).otherwise(F.array().cast("array<string>")).alias("stats"),
         ))
 
-    v = agg.income_vs_expense(accounts, entries, period, as_of)
+    v = agg.types_compared(accounts, types)
     has = F.col("income_pct").isNotNull()
     out.append(v.select(
         "username", F.lit("pie_income_vs_expenses").alias("kind"), has.alias("has_data"),

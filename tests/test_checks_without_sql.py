@@ -115,6 +115,22 @@ def test_report_all_kinds_agrees_with_its_parts(spark, small_dir):
     assert {(r.username, r.label): r.value for r in series.collect()} == totals
 
 
+def test_reports_from_shared_totals_equal_the_single_ones(spark, small_dir):
+    a, e = src.read_accounts(spark, small_dir), src.read_entries(spark, small_dir)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    for period in ("all", "month"):
+        when = (period, "2025-01-01 00:00:00")
+        totals = agg.ledger_totals(e, *when)
+        types = agg.type_totals_from(totals)
+        assert rows(agg.stats_of_types(a, types)) == rows(agg.income_expense_stats(a, e, *when))
+        assert rows(agg.types_compared(a, types)) == rows(agg.income_vs_expense(a, e, *when))
+        for kind in (agg.INCOME, agg.EXPENSE):
+            by_category = agg.category_totals_from(totals, kind)
+            assert rows(by_category) == rows(agg.category_totals(e, kind, *when))
+            assert rows(agg.shares_of(by_category)) == rows(agg.category_shares(e, kind, *when))
+            assert rows(agg.top_of(by_category)) == rows(agg.top_category(e, kind, *when))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001"])
 def test_retrain_and_answer_laws(spark, scale, out_dir):
     import os
