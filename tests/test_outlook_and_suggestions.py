@@ -79,6 +79,26 @@ def test_most_similar_sets_equal_comparing_all(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("most", [2, 5])
+def test_long_sets_are_compared_with_all_others_too(spark, monkeypatch, most):
+    monkeypatch.setattr(suggestions, "MOST_STEMS", most)
+    test_most_similar_sets_equal_comparing_all(spark)
+
+
+def test_a_text_meets_one_pattern_for_each_subset_of_its_stems(spark, monkeypatch):
+    # Every text and pattern has the stem "how", so there are 1,600 pairs with a stem in common.
+    sets = [(sorted(["how", f"a{i % 40}"]), (i, 0, "t")) for i in range(40)]
+    patterns = spark.createDataFrame(sets, "stems array<string>, first struct<intent_id: long, position: int, tag: string>")
+    texts = spark.createDataFrame([(sorted(["how", f"b{i}", f"a{i}"]),) for i in range(40)], "stems array<string>")
+    compared = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda part: compared.add(1) or part, "array<string>").asNondeterministic()
+    subsets = suggestions._subsets
+    monkeypatch.setattr(suggestions, "_subsets", lambda rows: subsets(rows).withColumn("part", counted("part")))
+    found = suggestions.most_similar(texts, patterns).collect()
+    assert {r.match.intent_id for r in found} == set(range(40)) and {r.similarity for r in found} == {2 / 3}
+    assert 0 < compared.value <= 2 * 40 * 3
+
+
 def test_suggestions_name_every_unanswered_text_with_a_known_stem(spark, small_dir):
     rows = runs.suggest_patterns(spark, small_dir).collect()
     asked = {r.text: r.fallbacks for r in runs.fallback_questions(spark, small_dir, k=10**6).collect()}
