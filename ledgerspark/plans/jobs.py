@@ -102,8 +102,8 @@ def delete_entries_job(
     commands: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str, stored: Sequence[EntryFolder] = ()
 ) -> DataFrame:
     """Remove entries deleted by their owners, lower balances, write the new ledger."""
-    gone = cut_lineage(cmd.deleted_entries(commands, entries))
-    result = cmd.delete_entries(commands, accounts, entries)
+    gone = cut_lineage(cmd.deleted_entries(commands, entries).select("id", "username", "transaction_date", "amount"))
+    result = cut_lineage(cmd.balances_without(accounts, gone))
     new_accounts = cmd.updated_accounts(accounts, result)
 
     def change(part: DataFrame) -> DataFrame:

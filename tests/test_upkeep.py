@@ -81,3 +81,9 @@ def test_versions_follow_the_log(spark, small_dir):
 
 def test_suggested_categories_match_sql(spark, small_dir):
     assert assert_matches_sql(runs.suggest_categories(spark, small_dir), small_dir, filing.SUGGEST_CATEGORIES_SQL) > 0
+
+
+def test_entries_to_delete_are_looked_up_once(spark, small_dir, monkeypatch):
+    calls, find = [], cmd.deleted_entries
+    monkeypatch.setattr(cmd, "deleted_entries", lambda *tables: calls.append(1) or find(*tables))
+    assert runs.delete_entries(spark, small_dir).count() > 0 and len(calls) == 1
