@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.parsing import strip_white_space
@@ -61,6 +61,16 @@ def repeated_submissions(entries: DataFrame, window_seconds: int = 5) -> DataFra
     )
 
 
+def repeats_earlier(username: Column | str = "username", window_seconds: int = 5) -> Column:
+    """Whether ``repeated_submissions`` pairs an entry of ``username`` with an earlier one.
+
+    A window over equal entries in order of time, so each entry crosses the shuffle once.
+    """
+    width, at = window_seconds * 1_000_000, epoch_micros("transaction_date")
+    equal = Window.partitionBy(username, *SUBMISSION_FIELDS[1:]).orderBy(at).rangeBetween(-width, width)
+    return F.col("transaction_date").isNotNull() & (F.min("id").over(equal) < F.col("id"))
+
+
 ORPHAN_ENTRIES_SQL = """
 WITH o AS (
   SELECT username, COUNT(*) AS entries, CAST(SUM(amount) AS DECIMAL(38,2)) AS amount_sum

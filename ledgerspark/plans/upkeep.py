@@ -13,7 +13,7 @@ from ledgerspark.config import cut_lineage
 from ledgerspark.operators.commands import months_of, raise_balances
 from ledgerspark.operators.filters import ENTRY_COLUMNS
 from ledgerspark.operators.forecast import occurrences
-from ledgerspark.operators.quality import orphan_entries, repeated_submissions
+from ledgerspark.operators.quality import orphan_entries, repeats_earlier
 from ledgerspark.operators.scan import global_rank
 from ledgerspark.sources.snapshots import (
     EntryFolder,
@@ -37,14 +37,13 @@ def repair_ledger(accounts: DataFrame, entries: DataFrame, folder: str, stored:
     ``folder``. Returns ``id, username, new_username, action`` for every entry that moved or left.
     """
     owners = orphan_entries(accounts, entries).select("username", F.col("near_account").alias("new_username"), F.lit(True).alias("stray"))
-    placed = cut_lineage(entries.select(*ENTRY_COLUMNS).join(owners, "username", "left"))
-    owned = placed.filter("stray is null or new_username is not null")
-    owned = owned.withColumn("username", F.coalesce("new_username", "username"))
-    repeated = repeated_submissions(owned).select("id", F.lit(True).alias("repeats")).distinct()
-    action = (F.when(F.col("stray") & F.col("new_username").isNull(), F.lit("unknown_owner"))
+    placed = entries.select(*ENTRY_COLUMNS).join(owners, "username", "left")
+    # Entries without an account have no owner here, so they are only compared with each other.
+    owner = F.when(F.col("stray"), F.col("new_username")).otherwise(F.col("username"))
+    placed = placed.withColumn("owner", owner).withColumn("repeats", repeats_earlier("owner"))
+    action = (F.when(F.col("owner").isNull(), F.lit("unknown_owner"))
               .when(F.col("repeats"), F.lit("repeated")).when(F.col("stray"), F.lit("moved")))
-    found = placed.join(repeated, "id", "left").withColumn("action", action).filter("action is not null").drop("stray", "repeats")
-    found = cut_lineage(found)
+    found = cut_lineage(placed.withColumn("action", action).filter("action is not null").drop("stray", "owner", "repeats"))
 
     moved_in = found.filter("action = 'moved'").select(F.col("new_username").alias("username"), "amount")
     taken_out = found.filter("action = 'repeated' and new_username is null").select("username", (-F.col("amount")).alias("amount"))

@@ -1,6 +1,7 @@
 """Repairs, recurring entries, versions of entries, and suggested categories."""
 
 import datetime as dt
+import random
 from collections import defaultdict
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ from models import parse_amount, signed
 from sqlcheck import assert_matches_sql
 
 from ledgerspark.operators import commands as cmd
-from ledgerspark.operators import filing
+from ledgerspark.operators import filing, quality
 from ledgerspark.plans import runs, upkeep
 from ledgerspark.sources import tables as src
 from ledgerspark.sources.schemas import ACCOUNTS, ENTRIES
@@ -87,3 +88,12 @@ def test_entries_to_delete_are_looked_up_once(spark, small_dir, monkeypatch):
     calls, find = [], cmd.deleted_entries
     monkeypatch.setattr(cmd, "deleted_entries", lambda *tables: calls.append(1) or find(*tables))
     assert runs.delete_entries(spark, small_dir).count() > 0 and len(calls) == 1
+
+
+def test_repeats_are_those_that_pairs_of_submissions_name(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice("ab"), rng.choice([None, DAY + dt.timedelta(seconds=rng.randrange(40), microseconds=rng.choice([0, 1]))]), Decimal(rng.randrange(2)),
+             rng.choice([None, "x"]), "income", 0, rng.choice([None, "x"])) for i in range(200)]
+    entries = spark.createDataFrame(rows, ENTRIES)
+    found = {r.id for r in entries.withColumn("repeats", quality.repeats_earlier()).filter("repeats").collect()}
+    assert found == {r.id for r in quality.repeated_submissions(entries).collect()} and 0 < len(found) < 200
