@@ -13,24 +13,27 @@ from ledgerspark.operators.scan import prefix_sum
 DAY = 86_400_000_000
 
 
-def occurrences(entries: DataFrame, after, until) -> DataFrame:
+def repeats_until(moment) -> Column:
+    """How often a recurring entry has come back by then; not above 0 if it has not."""
+    # Whole days first: days in microseconds times the recurrence could exceed a bigint.
+    gap = epoch_micros(ts_literal(moment)) - epoch_micros("transaction_date")
+    days = F.floor(gap / F.lit(DAY).cast("decimal(20,0)"))
+    return F.floor(days / F.col("recurrence").cast("decimal(10,0)")).cast("long")
+
+
+def occurrences(entries: DataFrame, after, until, nth: str | None = None) -> DataFrame:
     """Every repetition of a recurring entry later than ``after`` and up to ``until``: its columns and ``at``.
 
-    An entry with a recurrence of r days above 0 comes back r, 2r, 3r and so on days after its date.
+    An entry with a recurrence of r days above 0 comes back r, 2r, 3r and so on days after its date. A column
+    ``nth`` tells which repetition it is, from 1.
     """
     recurring = entries.filter((F.col("recurrence") > 0) & F.col("transaction_date").isNotNull())
-
-    def repeats_until(moment) -> Column:
-        # Whole days first: days in microseconds times the recurrence could exceed a bigint.
-        gap = epoch_micros(ts_literal(moment)) - epoch_micros("transaction_date")
-        days = F.floor(gap / F.lit(DAY).cast("decimal(20,0)"))
-        return F.floor(days / F.col("recurrence").cast("decimal(10,0)")).cast("long")
-
     first, last = F.greatest(repeats_until(after) + 1, F.lit(1)), repeats_until(until)
     counted = recurring.withColumn("first", first).withColumn("last", last).filter("first <= last")
-    each = counted.withColumn("nth", F.explode(F.sequence("first", "last")))
-    days = (F.col("nth") * F.col("recurrence")).cast("int")
-    return each.withColumn("at", F.col("transaction_date") + F.make_dt_interval(days)).drop("first", "last", "nth")
+    each = counted.withColumn("repetition", F.explode(F.sequence("first", "last")))
+    days = (F.col("repetition") * F.col("recurrence")).cast("int")
+    each = each.withColumn("at", F.col("transaction_date") + F.make_dt_interval(days)).drop("first", "last")
+    return each.withColumnRenamed("repetition", nth) if nth else each.drop("repetition")
 
 
 def balance_forecast(accounts: DataFrame, entries: DataFrame, as_of, days: int = 90) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from ledgerspark.config import cut_lineage
 from ledgerspark.operators.commands import months_of, raise_balances
 from ledgerspark.operators.filters import ENTRY_COLUMNS
-from ledgerspark.operators.forecast import occurrences
+from ledgerspark.operators.forecast import occurrences, repeats_until
 from ledgerspark.operators.quality import orphan_entries, repeats_earlier
-from ledgerspark.operators.scan import global_rank
+from ledgerspark.operators.scan import global_rank, prefix_sum, with_ranges
 from ledgerspark.sources.snapshots import (
     EntryFolder,
     SnapshotError,
@@ -62,6 +62,14 @@ def repair_ledger(accounts: DataFrame, entries: DataFrame, folder: str, stored:
 POSTED = "source_id long, transaction_date timestamp_ntz, id long"
 
 
+def with_first_numbers(sources: DataFrame, as_of) -> DataFrame:
+    """Recurring entries with ``first_number``: how many postings up to ``as_of`` those with lower ids have."""
+    counted = sources.withColumn("postings", F.greatest(repeats_until(as_of), F.lit(0))).filter("transaction_date is not null")
+    ranges = with_ranges(counted.withColumn("every", F.lit(0)), "id", "part")
+    return cut_lineage(prefix_sum(ranges, "postings", ["every"], "part", [F.col("id")], "up_to").select(
+        *sources.columns, (F.col("up_to") - F.col("postings")).alias("first_number")))
+
+
 def post_recurring(
     accounts: DataFrame, entries: DataFrame, as_of, folder: str, stored: Sequence[EntryFolder] = (),
     posted: Sequence[str] = (), last_id: int = 0,
@@ -73,17 +81,21 @@ def post_recurring(
     earlier ones: ``source_id``, the due moment and the values of the recurring entry.
     """
     spark = entries.sparkSession
-    owned = entries.select(*ENTRY_COLUMNS).join(accounts.select("username"), "username", "left_semi")
-    due = cut_lineage(occurrences(owned, dt.datetime(1, 1, 1), as_of).select(
+    # Postings can be many times the entries they come from, so they are made from these wherever they are read.
+    sources = cut_lineage(entries.select(*ENTRY_COLUMNS).filter("recurrence > 0").join(accounts.select("username"), "username", "left_semi"))
+    due = occurrences(sources, dt.datetime(1, 1, 1), as_of).select(
         F.col("id").alias("source_id"), F.col("at").alias("transaction_date"), "username", "amount", "category",
-        "transaction_type", "description"))
-    new = due
+        "transaction_type", "description")
+    last_id = max(last_id, highest_id(entries))
     if posted:
         done = spark.read.schema(POSTED).parquet(*posted).select("source_id", "transaction_date")
         new = due.join(done, ["source_id", "transaction_date"], "left_anti")
-    last_id = max(last_id, highest_id(entries))
-    numbered = global_rank(spark, new, ["source_id", "transaction_date"], "nth")
-    added = cut_lineage(numbered.withColumns({"id": F.lit(last_id + 1) + F.col("nth"), "recurrence": F.lit(0)}))
+        added = global_rank(spark, new, ["source_id", "transaction_date"], "number")
+    else:
+        added = occurrences(with_first_numbers(sources, as_of), dt.datetime(1, 1, 1), as_of, "nth").select(
+            F.col("id").alias("source_id"), F.col("at").alias("transaction_date"), "username", "amount", "category",
+            "transaction_type", "description", (F.col("first_number") + F.col("nth") - 1).alias("number"))
+    added = added.withColumns({"id": F.lit(last_id + 1) + F.col("number"), "recurrence": F.lit(0)})
     rows = added.select(*ENTRY_COLUMNS)
     write_ledger_snapshot(
         raise_balances(accounts, added), rows if stored else entries.select(*ENTRY_COLUMNS).unionByName(rows), f"{folder}/ledger",

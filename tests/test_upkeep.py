@@ -97,3 +97,12 @@ def test_repeats_are_those_that_pairs_of_submissions_name(spark):
     entries = spark.createDataFrame(rows, ENTRIES)
     found = {r.id for r in entries.withColumn("repeats", quality.repeats_earlier()).filter("repeats").collect()}
     assert found == {r.id for r in quality.repeated_submissions(entries).collect()} and 0 < len(found) < 200
+
+
+def test_first_postings_are_numbered_from_their_sources(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(upkeep, "global_rank", None)  # it would sort all postings
+    accounts = spark.createDataFrame([(1, "A", "B", "a", "ann", None)], ACCOUNTS)
+    entries = spark.createDataFrame([(i, "ann", AS_OF - dt.timedelta(days=i), Decimal(1), None, "income", 1 + i % 3, None) for i in range(40)], ENTRIES)
+    postings = upkeep.post_recurring(accounts, entries, AS_OF, out_dir).count()
+    assert postings == sum(i // (1 + i % 3) for i in range(40))
+    assert sorted(r.id for r in read_ledger_snapshot(spark, f"{out_dir}/ledger")[1].collect()) == list(range(40 + postings))
