@@ -106,3 +106,9 @@ def test_first_postings_are_numbered_from_their_sources(spark, out_dir, monkeypa
     postings = upkeep.post_recurring(accounts, entries, AS_OF, out_dir).count()
     assert postings == sum(i // (1 + i % 3) for i in range(40))
     assert sorted(r.id for r in read_ledger_snapshot(spark, f"{out_dir}/ledger")[1].collect()) == list(range(40 + postings))
+
+
+def test_the_log_moves_all_entries_once(spark, small_dir):
+    changes = cmd.apply_command_log(src.read_commands(spark, small_dir), *runs._ledger(spark, small_dir))
+    assert "LeftAnti" not in changes.entries._jdf.queryExecution().optimizedPlan().toString()
+    assert set(changes.named.columns) == set(cmd.NAMED_COLUMNS)
