@@ -56,7 +56,6 @@ def start_command_log(
     changes of every batch and its number, before the batch counts as done; a retried batch calls it again.
     """
     stream = file_stream(spark, source, COMMANDS, max_files_per_trigger).dropDuplicates(["seq"])
-    start_ids = entries.select("id")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Read twice, for the late requests and the others; the source drops redeliveries only once.
@@ -77,13 +76,10 @@ def start_command_log(
         else:
             late = batch.filter(F.lit(False))
             fresh = batch
-        used = start_ids
-        added = read_batches(spark, f"{out}/outcomes", OUTCOMES, before=batch_id)
-        if added is not None:
-            used = used.unionByName(
-                added.filter((F.col("op") == F.lit("add")) & (F.col("status") == F.lit("ok")))
-                .select(F.col("tx_id").alias("id"))
-            )
+        # An id stays taken when its entry is deleted.
+        used = read_batches(spark, f"{out}/outcomes", OUTCOMES, before=batch_id)
+        if used is not None:
+            used = used.filter("op in ('add', 'delete') and status = 'ok'").select(F.col("tx_id").alias("id"))
         changes = apply_command_log(fresh, cur_accounts, cur_entries, used_ids=used)
         late_rows = late.select(
             "seq", "username", "op", "tx_id", F.lit("late").alias("status"),

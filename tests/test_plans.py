@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from ledgerspark.operators import commands
 from ledgerspark.operators.filters import period_entries
 from ledgerspark.plans import runs
 from ledgerspark.sources import tables as src
@@ -90,3 +91,11 @@ def test_reports_compute_the_balance_series_once(planner, small_dir):
     assert "_first_day" not in plan  # the series comes from the table it was written to
     # Only the chart over time still reads entries, in its two passes; the others share one table of totals.
     assert plan.count("ledger_entries.parquet") == 2
+
+
+def test_requests_meet_their_entry_in_one_shuffle(planner, small_dir, monkeypatch):
+    plans, balances = [], commands.running_balances
+    monkeypatch.setattr(commands, "running_balances", lambda judged, accounts: plans.append(plan_of(judged)) or balances(judged, accounts))
+    runs.command_outcome_counts(planner, small_dir)
+    # Requests and what is stored of their entries are read in order together; nothing is joined by entry.
+    assert plans[0].count("hashpartitioning(tx_id") == 1
