@@ -45,6 +45,11 @@ def _recorded(spark: SparkSession, runs: Sequence[str], name: str, schema: str)
     return spark.read.schema(schema).parquet(*(f"{run}/{name}" for run in runs))
 
 
+def _unseen(rows: DataFrame, seen: DataFrame, runs: Sequence[str], keys: list[str]) -> DataFrame:
+    """``rows`` without those that earlier runs applied; the first run has no need to compare them."""
+    return rows.join(seen.select(*keys), keys, "left_anti") if runs else rows
+
+
 def update_ledger(
     signups: DataFrame, commands: DataFrame, lines: DataFrame, accounts: DataFrame, entries: DataFrame, folder: str,
     stored: Sequence[EntryFolder] = (), runs: Sequence[str] = (), last_id: int = 0,
@@ -59,19 +64,17 @@ def update_ledger(
     spark = accounts.sparkSession
     seen_requests = _recorded(spark, runs, "requests", REQUEST_OUTCOMES)
 
-    new_signups = signups.join(_recorded(spark, runs, "signups", SIGNUP_OUTCOMES).select("seq"), "seq", "left_anti")
+    new_signups = _unseen(signups, _recorded(spark, runs, "signups", SIGNUP_OUTCOMES), runs, ["seq"])
     registered = cut_lineage(reg.register_signups(new_signups, accounts))
     accounts = cut_lineage(accounts.select(*ACCOUNTS.fieldNames()).unionByName(reg.accepted_accounts(new_signups, registered)))
 
     # An id stays taken when its entry is deleted, also for later runs.
     once_used = seen_requests.filter("op in ('add', 'delete') and status = 'ok'").select(F.col("tx_id").alias("id"))
-    changes = cmd.apply_command_log(
-        cmd.distinct_requests(commands).join(seen_requests.select("seq"), "seq", "left_anti"), accounts, entries,
-        used_ids=entries.select("id").unionByName(once_used))
+    changes = cmd.apply_command_log(_unseen(commands, seen_requests, runs, ["seq"]), accounts, entries, used_ids=once_used)
     accounts = cut_lineage(changes.accounts)
 
-    seen_lines = _recorded(spark, runs, "lines", LINE_OUTCOMES).select("file", "line_no")
-    statuses = cut_lineage(imp.import_statuses(lines.join(seen_lines, ["file", "line_no"], "left_anti"), accounts))
+    new_lines = _unseen(lines, _recorded(spark, runs, "lines", LINE_OUTCOMES), runs, ["file", "line_no"])
+    statuses = cut_lineage(imp.import_statuses(new_lines, accounts))
     last_id = max(last_id, highest_id(entries), highest_id(changes.added))
     imported = new_entries_of_lines(statuses.filter("status = 'ok'"), last_id)
 

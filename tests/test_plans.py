@@ -99,3 +99,10 @@ def test_requests_meet_their_entry_in_one_shuffle(planner, small_dir, monkeypatc
     runs.command_outcome_counts(planner, small_dir)
     # Requests and what is stored of their entries are read in order together; nothing is joined by entry.
     assert plans[0].count("hashpartitioning(tx_id") == 1
+
+
+def test_a_first_update_compares_requests_with_no_earlier_run(planner, small_dir, monkeypatch):
+    plans, apply = [], commands.apply_command_log
+    monkeypatch.setattr(commands, "apply_command_log", lambda new, *rest, **more: plans.append(plan_of(new)) or apply(new, *rest, **more))
+    runs.nightly_ledger_update(planner, small_dir)
+    assert "Join" not in plans[0] and "Exchange" not in plans[0]
