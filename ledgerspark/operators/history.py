@@ -5,34 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.parsing import signed_amount
-from ledgerspark.operators.commands import distinct_requests, with_parsed_values
 from ledgerspark.operators.filters import ENTRY_COLUMNS
 
 EDITED = ["amount", "category", "transaction_type", "recurrence", "description"]
 
 
-def entry_history(commands: DataFrame, entries: DataFrame, outcomes: DataFrame) -> DataFrame:
+def entry_history(entries: DataFrame, accepted: DataFrame) -> DataFrame:
     """One row per version of each entry: its values then, and the requests that began and ended it.
 
-    ``outcomes`` are those of ``apply_command_log`` for ``commands``; only accepted requests count. Versions are
-    numbered from 1; stored entries begin without a request. Owner and date never change.
+    ``accepted`` are those requests of a log that changed ``entries``. Versions are numbered from 1; stored entries
+    begin without a request. Owner and date never change.
     """
-    accepted = outcomes.filter("status = 'ok' and op in ('add', 'edit', 'delete')").select("seq")
-    requests = with_parsed_values(distinct_requests(commands)).join(accepted, on="seq", how="left_semi").select(
-        F.col("tx_id").alias("id"), "seq", "op", "username", F.col("ts").alias("transaction_date"),
-        signed_amount("amount_value", "transaction_type").cast("decimal(18,2)").alias("amount"),
+    requests = accepted.select(
+        F.col("tx_id").alias("id"), "seq", "op", "username", F.col("ts").alias("transaction_date"), F.col("signed").alias("amount"),
         "category", "transaction_type", F.col("recurrence_value").alias("recurrence"), "description")
     stored = entries.select(*ENTRY_COLUMNS).withColumns({"seq": F.lit(None).cast("long"), "op": F.lit("stored")})
-    # An entry that no request names has one version and needs no ordering.
-    named = requests.select("id").distinct()
-    events = stored.join(named, on="id", how="left_semi").unionByName(requests)
+    # Telling entries that no request names from the others would move all of them as well.
     in_order = Window.partitionBy("id").orderBy(F.col("seq").asc_nulls_first())
-    versions = events.select(
+    versions = stored.unionByName(requests).select(
         "id", F.row_number().over(in_order).alias("version"), F.first("username").over(in_order).alias("username"),
         F.first("transaction_date").over(in_order).alias("transaction_date"), *EDITED, F.col("seq").alias("from_seq"),
         F.lead("seq").over(in_order).alias("to_seq"), F.lead("op").over(in_order).alias("ended_by"), "op")
-    untouched = stored.join(named, on="id", how="left_anti").select(
-        "id", F.lit(1).alias("version"), "username", "transaction_date", *EDITED, F.col("seq").alias("from_seq"),
-        F.col("seq").alias("to_seq"), F.lit(None).cast("string").alias("ended_by"))
-    return versions.filter("op <> 'delete'").drop("op").unionByName(untouched)
+    return versions.filter("op <> 'delete'").drop("op")

@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from ledgerspark.operators import commands
+from ledgerspark.operators import commands, history
 from ledgerspark.operators.filters import period_entries
 from ledgerspark.plans import runs
 from ledgerspark.sources import tables as src
@@ -106,3 +106,10 @@ def test_a_first_update_compares_requests_with_no_earlier_run(planner, small_dir
     monkeypatch.setattr(commands, "apply_command_log", lambda new, *rest, **more: plans.append(plan_of(new)) or apply(new, *rest, **more))
     runs.nightly_ledger_update(planner, small_dir)
     assert "Join" not in plans[0] and "Exchange" not in plans[0]
+
+
+def test_history_moves_entries_once(planner, small_dir, monkeypatch):
+    plans, write = [], history.entry_history
+    monkeypatch.setattr(history, "entry_history", lambda *tables: plans.append(write(*tables)) or plans[0])
+    runs.entry_history(planner, small_dir)
+    assert plan_of(plans[0]).count("ledger_entries.parquet") == 1
