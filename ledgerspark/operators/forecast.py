@@ -42,22 +42,20 @@ def balance_forecast(accounts: DataFrame, entries: DataFrame, as_of, days: int =
     What one account does at the same moment applies together. A null balance leaves the results null.
     """
     start = to_datetime(as_of)
-    coming = occurrences(entries, start, start + dt.timedelta(days=days)).join(
-        accounts.select("username"), on="username", how="left_semi")
-    moments = coming.groupBy("username", "at").agg(F.sum("amount").alias("amount"), F.count("*").alias("n"))
-    moments = moments.withColumn("day", F.to_date("at"))
-    running = prefix_sum(moments, "amount", ["username"], "day", [F.col("at")], "moved")
-    levels = running.join(accounts.select("username", "balance"), on="username")
-    level = F.col("balance") + F.col("moved")
+    coming = occurrences(entries.select("username", "transaction_date", "amount", "recurrence"), start, start + dt.timedelta(days=days))
+    # The stored balance counts as what comes first. So every sum is a level, and no task has to bring a busy
+    # account's occurrences to its balance.
+    moves = coming.select("username", "at", "amount", F.lit(1).alias("n")).unionByName(
+        accounts.select("username", ts_literal(start).alias("at"), F.col("balance").alias("amount"), F.lit(0).alias("n")))
+    levels = prefix_sum(moves.withColumn("day", F.to_date("at")), "amount", ["username"], "day", [F.col("at")], "level", together=True)
     per_account = levels.groupBy("username").agg(
-        F.sum("n").alias("n"), F.sum("amount").alias("total"), F.min(level).alias("lowest"),
-        F.min(F.when(level < 0, F.col("at"))).alias("below"))
-    balance = F.col("balance")
+        F.sum("n").alias("n"), F.sum("amount").alias("end"), F.min("level").alias("lowest"),
+        F.min(F.when(F.col("level") < 0, F.col("at"))).alias("below"))
+    known = lambda column: F.when(F.col("balance").isNotNull(), F.col(column))
     return accounts.select("username", "balance").join(per_account, on="username", how="left").select(
         "username", "balance", F.coalesce("n", F.lit(0)).cast("long").alias("occurrences"),
-        (balance + F.coalesce("total", F.lit(0))).cast("decimal(38,2)").alias("end_balance"),
-        F.when(balance.isNotNull(), F.least("lowest", "balance")).cast("decimal(38,2)").alias("lowest_balance"),
-        F.when(balance < 0, ts_literal(start)).otherwise(F.col("below")).alias("below_zero_at"))
+        known("end").cast("decimal(38,2)").alias("end_balance"), known("lowest").cast("decimal(38,2)").alias("lowest_balance"),
+        known("below").alias("below_zero_at"))
 
 
 # The same query in SQL, over tables registered under their own names.

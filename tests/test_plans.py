@@ -113,3 +113,9 @@ def test_history_moves_entries_once(planner, small_dir, monkeypatch):
     monkeypatch.setattr(history, "entry_history", lambda *tables: plans.append(write(*tables)) or plans[0])
     runs.entry_history(planner, small_dir)
     assert plan_of(plans[0]).count("ledger_entries.parquet") == 1
+
+
+def test_a_forecast_sorts_no_account_in_one_task(planner, small_dir):
+    plan = plan_of(runs.balance_forecast(planner, small_dir, as_of=AS_OF))
+    # Only the result, one row an account, is joined by account alone.
+    assert plan.count("Left keys [1]: [username") == 1
