@@ -207,7 +207,7 @@ def load_model(net_layers: DataFrame, net_terms: DataFrame, net_tags: DataFrame)
     return model
 
 
-def _shared(spark: SparkSession, model: IntentModel):
+def shared_model(spark: SparkSession, model: IntentModel):
     """A zero-argument accessor of the model on executors: a broadcast variable where available."""
     parts = (list(model.terms), list(model.tags), [(w, b, a) for w, b, a in model.layers])
     try:
@@ -219,7 +219,7 @@ def _shared(spark: SparkSession, model: IntentModel):
 
 def features_column(spark: SparkSession, model: IntentModel, stem_col: Column) -> Column:
     """0/1 features (array<float>) over the model's terms, in their given order."""
-    get = _shared(spark, model)
+    get = shared_model(spark, model)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def featurize(s: pd.Series) -> pd.Series:
@@ -231,7 +231,7 @@ def features_column(spark: SparkSession, model: IntentModel, stem_col: Column) -
 
 def logits_column(spark: SparkSession, model: IntentModel, stem_col: Column) -> Column:
     """The last layer's outputs (array<double>) for each row's stems."""
-    get = _shared(spark, model)
+    get = shared_model(spark, model)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def score(s: pd.Series) -> pd.Series:
@@ -372,7 +372,7 @@ def vocabulary_coverage(spark: SparkSession, questions: DataFrame, model: Intent
     Each question is checked on its own row against the broadcast vocabulary (no token shuffle);
     only the per-month counts are aggregated.
     """
-    get = _shared(spark, model)
+    get = shared_model(spark, model)
     schema = T.StructType([T.StructField("known", T.BooleanType()), T.StructField("unknown", T.LongType())])
 
     @F.pandas_udf(schema)

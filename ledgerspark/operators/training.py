@@ -1,19 +1,20 @@
-"""Training the assistant's tag classifier with Spark ML.
+"""Training the assistant's tag classifier.
 
-Examples are the corpus patterns; features are 0/1 stem indicators over the sorted vocabulary
-(``CountVectorizerModel.from_vocabulary`` with ``binary=True``, JVM-side and sparse) and labels
-the sorted tags. The network is Spark ML's multilayer perceptron: inputs, two hidden sigmoid
-layers, and a softmax output trained on cross-entropy with full-batch L-BFGS, which is
-distributed as one tree aggregation per iteration.
+Examples are the corpus patterns; features are 0/1 stem indicators over the sorted vocabulary and
+labels the sorted tags. The network has two hidden sigmoid layers and a softmax output, and is
+trained on cross-entropy with full-batch L-BFGS: each step is one Spark job that adds up the loss
+and its gradient over all examples. Spark ML's perceptron does the same but keeps each example as
+a dense vector, so its work grows with the vocabulary; here an example costs what its own stems do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +26,9 @@ from ledgerspark.operators.intents import (
     best_label,
     intent_vocabulary,
     label_index,
+    shared_model,
     training_examples,
 )
-from ledgerspark.operators.scan import global_rank
 
 
 @dataclass
@@ -49,7 +50,7 @@ def model_tables(spark: SparkSession, model: IntentModel) -> tuple[DataFrame, Da
 
 
 def _layers_from_weights(flat: np.ndarray, sizes: list[int]) -> list[tuple[np.ndarray, np.ndarray, str]]:
-    """Split Spark ML's flat weight vector into per-layer (inputs x outputs) matrices and biases."""
+    """Split a flat weight vector into per-layer (inputs x outputs) matrices and biases."""
     layers, offset = [], 0
     for k, (n_in, n_out) in enumerate(zip(sizes, sizes[1:])):
         w = flat[offset: offset + n_in * n_out].reshape(n_in, n_out)
@@ -61,23 +62,87 @@ def _layers_from_weights(flat: np.ndarray, sizes: list[int]) -> list[tuple[np.nd
     return layers
 
 
-# Examples are handed to the network in blocks of up to this many.
-MOST_IN_BLOCK = 64
+# Scores that a task computes at a time: examples times tags.
+MOST_SCORES = 1 << 18
+# Numbers that the tasks of one training step may send to the driver together.
+MOST_SENT = 1 << 24
 
 
-def in_whole_blocks(examples: DataFrame) -> tuple[DataFrame, int]:
-    """``examples`` dealt out so that every partition holds whole blocks of one size, and that size.
+def loss_and_gradient(flat: np.ndarray, sizes: list[int], labels: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Number of examples, their summed cross-entropy, and its gradient by each weight, in one vector.
 
-    Spark averages the losses of blocks, so every example weighs the same only if all blocks are equally
-    large. The size is the largest divisor of the number of examples up to ``MOST_IN_BLOCK``.
+    ``rows`` and ``terms`` name the inputs that are 1.
     """
-    spark = examples.sparkSession
-    n = examples.count()
-    size = max(d for d in range(1, MOST_IN_BLOCK + 1) if n % d == 0)
-    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, n // size))
-    in_part = size * -(-(n // size) // parts)
-    numbered = global_rank(spark, examples, ["intent_id", "position"], "number")
-    return numbered.repartitionById(parts, (F.col("number") / in_part).cast("int")).drop("number"), size
+    (w1, b1, _), (w2, b2, _), (w3, b3, _) = _layers_from_weights(flat, sizes)
+    n, of_tag = len(labels), (labels, np.arange(len(labels)))
+    # One column per example.
+    inputs = np.stack([np.bincount(rows, unit[terms], n) for unit in np.ascontiguousarray(w1.T)])
+    first = 1.0 / (1.0 + np.exp(-inputs - b1[:, None]))
+    second = 1.0 / (1.0 + np.exp(-(w2.T @ first) - b2[:, None]))
+    scores = w3.T @ second
+    scores += b3[:, None]
+    scores -= scores.max(axis=0)
+    loss = -scores[of_tag].sum()
+    d3 = np.exp(scores, out=scores)
+    total = d3.sum(axis=0)
+    loss += np.log(total).sum()
+    d3 /= total
+    d3[of_tag] -= 1.0
+    d2 = (w3 @ d3) * second * (1.0 - second)
+    d1 = (w2 @ d2) * first * (1.0 - first)
+    by_input = np.stack([np.bincount(terms, unit[rows], len(w1)) for unit in d1], axis=1)
+    parts = [by_input, d1.sum(axis=1), first @ d2.T, d2.sum(axis=1), second @ d3.T, d3.sum(axis=1)]
+    return np.concatenate([[n, loss], *(part.ravel() for part in parts)])
+
+
+def minimize(evaluate: Callable, x: np.ndarray, max_iter: int, tol: float, memory: int = 10) -> tuple[np.ndarray, list[float]]:
+    """The point that L-BFGS reaches from ``x``, and the value at every iteration.
+
+    ``evaluate`` gives value and gradient at a point. The search ends early once ``memory`` iterations together
+    lower the value by no more than its share ``tol``.
+    """
+    value, gradient = evaluate(x)
+    values, moves = [value], []
+    while len(values) <= max_iter and (len(values) <= memory or values[-1 - memory] - value > tol * value):
+        direction, weights = -gradient, []
+        for s, y in reversed(moves):
+            weights.append(s @ direction / (s @ y))
+            direction = direction - weights[-1] * y
+        if moves:
+            s, y = moves[-1]
+            direction = direction * (s @ y / (y @ y))
+        for s, y in moves:
+            direction = direction + (weights.pop() - y @ direction / (s @ y)) * s
+        slope = gradient @ direction
+        step = 1.0 if moves else 1.0 / max(1.0, float(np.linalg.norm(gradient)))
+        new, new_gradient = evaluate(x + step * direction)
+        while not new <= value + 1e-4 * step * slope:
+            step /= 2
+            if step < 1e-9:
+                return x, values
+            new, new_gradient = evaluate(x + step * direction)
+        s, y = step * direction, new_gradient - gradient
+        if s @ y > 1e-10 * (y @ y):
+            moves = [*moves, (s, y)][-memory:]
+        x, value, gradient = x + s, new, new_gradient
+        values.append(value)
+    return x, values
+
+
+def example_blocks(spark: SparkSession, intents: DataFrame, tags_df: DataFrame, untrained: IntentModel, parts: int) -> RDD:
+    """All examples in blocks of (labels, rows, terms), as ``loss_and_gradient`` takes them, spread over ``parts``."""
+    get, size = shared_model(spark, untrained), max(1, MOST_SCORES // len(untrained.tags))
+    # In a fixed order, so that sums and thus models are the same each time.
+    examples = training_examples(intents).repartition(parts, "intent_id", "position").sortWithinPartitions("intent_id", "position")
+    labelled = examples.join(F.broadcast(tags_df), on="tag").select("label", stems(drop_ignored(tokenize("text"))).alias("stems"))
+
+    def in_blocks(examples: Iterator) -> Iterator[tuple[np.ndarray, ...]]:
+        model = get()
+        while block := list(islice(examples, size)):
+            rows, terms = model.known_stems([e.stems for e in block])
+            yield np.array([e.label for e in block]), rows.astype(np.int32), terms.astype(np.int32)
+
+    return labelled.rdd.mapPartitions(in_blocks)
 
 
 def train_intent_model(spark: SparkSession, intents: DataFrame, **settings) -> TrainedModel:
@@ -128,19 +193,18 @@ def fit_network(
     if n_tags < 2 or not vocab:
         raise ValueError("training needs at least two tags and one stem")
 
-    examples = training_examples(intents).withColumn("stems", stems(drop_ignored(tokenize("text"))))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocab, inputCol="stems", outputCol="features", binary=True)
-    data = vectorizer.transform(examples).join(F.broadcast(tags_df), on="tag", how="inner")
-    data, block = in_whole_blocks(data.select("intent_id", "position", F.col("label").cast("double").alias("label"), "features"))
-    data = data.persist()
     sizes = [len(vocab), hidden, hidden, len(tags)]
-    mlp = MultilayerPerceptronClassifier(
-        layers=sizes, seed=seed, maxIter=max_iter, tol=tol, solver="l-bfgs", blockSize=block
-    )
-    fitted = mlp.fit(data)
-    loss = [float(x) for x in fitted.summary().objectiveHistory]
-    data.unpersist()
-    flat = np.array(fitted.weights.toArray(), dtype=np.float64)
+    random = np.random.default_rng(seed)
+    start = np.concatenate([random.uniform(-2.4, 2.4, (i + 1) * o) / np.sqrt(i) for i, o in zip(sizes, sizes[1:])])
+    parts = max(1, min(spark.sparkContext.defaultParallelism, MOST_SENT // len(start)))
+    blocks = example_blocks(spark, intents, tags_df, IntentModel(vocab, tags, []), parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def evaluate(flat: np.ndarray) -> tuple[float, np.ndarray]:
+        n, loss, *_ = total = blocks.map(lambda block: loss_and_gradient(flat, sizes, *block)).reduce(np.add)
+        return float(loss / n), total[2:] / n
+
+    flat, loss = minimize(evaluate, start, max_iter, tol)
+    blocks.unpersist()
     model = IntentModel(vocab, tags, _layers_from_weights(flat, sizes))
     model.check()
     return model, loss

@@ -8,7 +8,7 @@ import regex
 
 from ledgerspark.functions.text import drop_ignored, porter_stem, stems, tokenize
 from ledgerspark.operators import intents as nlp
-from ledgerspark.operators.training import model_tables, train_intent_model
+from ledgerspark.operators.training import example_blocks, loss_and_gradient, model_tables, train_intent_model
 from ledgerspark.sources import tables as src
 
 TOKEN = regex.compile(r"[\p{L}\p{M}\p{Nd}]+|[^\p{L}\p{M}\p{Nd}\s\p{Z}\x1c-\x1f\x85]")
@@ -100,7 +100,7 @@ def test_training_fits_the_corpus(spark, small_dir):
     loss = trained.loss
     assert all(math.isfinite(x) and x >= 0 for x in loss)
     assert loss[-1] < loss[0] and loss[-1] < math.log(len(trained.model.tags))
-    # the exported layers score the examples as Spark ML's model predicts them
+    # the exported layers score the examples as the trained model predicts them
     layers, terms, tags = model_tables(spark, trained.model)
     reloaded = nlp.load_model(layers, terms, tags)
     examples = nlp.training_examples(it).withColumnRenamed("text", "question")
@@ -218,3 +218,24 @@ def test_reported_loss_is_the_mean_over_all_examples(spark, mid_dir):
         logits = np.array(row["logits"])
         losses.append(np.log(np.exp(logits - logits.max()).sum()) + logits.max() - logits[trained.model.tags.index(row["tag"])])
     assert trained.loss[-1] == pytest.approx(np.mean(losses), rel=1e-6)
+
+
+def test_an_example_costs_what_its_own_stems_do(spark):
+    texts = [f"Word{i} word{i} other{i % 7}?" for i in range(997)]
+    intents = spark.createDataFrame([(i, f"tag{i % 3}", [t], []) for i, t in enumerate(texts)],
+                                    "intent_id long, tag string, patterns array<string>, responses array<string>")
+    terms = sorted({porter_stem(t.lower()) for text in texts for t in TOKEN.findall(text)} - {"?"})
+    model = nlp.IntentModel(terms, ["tag0", "tag1", "tag2"], [])
+    blocks = example_blocks(spark, intents, nlp.label_index(spark, intents), model, 4).collect()
+    assert sum(len(labels) for labels, _, _ in blocks) == 997
+    assert sum(len(known) for _, _, known in blocks) == 2 * 997
+
+
+def test_gradient_is_the_slope_of_the_loss():
+    sizes, labels = [5, 3, 2, 4], np.array([0, 3, 1])
+    rows, terms = np.array([0, 0, 2, 2, 2]), np.array([1, 4, 0, 1, 3])
+    weights = np.random.default_rng(7).normal(size=sum((i + 1) * o for i, o in zip(sizes, sizes[1:])))
+    n, _, *gradient = loss_and_gradient(weights, sizes, labels, rows, terms)
+    steps = np.eye(len(weights)) * 1e-5
+    loss = lambda at: loss_and_gradient(at, sizes, labels, rows, terms)[1]
+    assert n == 3 and gradient == pytest.approx([(loss(weights + s) - loss(weights - s)) / 2e-5 for s in steps], abs=1e-7)
