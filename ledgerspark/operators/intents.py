@@ -273,7 +273,13 @@ def _argmax_softmax(logits: Column) -> tuple[Column, Column]:
 
 def best_label(spark: SparkSession, model: IntentModel, stem_col: Column) -> Column:
     """The output position with the first largest score for each row's stems."""
-    return _argmax_softmax(logits_column(spark, model, stem_col))[0]
+    get = shared_model(spark, model)
+
+    @F.pandas_udf(T.IntegerType())
+    def best(s: pd.Series) -> pd.Series:
+        return pd.Series(get().logits(list(s)).argmax(axis=1))
+
+    return best(stem_col)
 
 
 def predict_tags(spark: SparkSession, questions: DataFrame, model: IntentModel, tags: DataFrame) -> DataFrame:
