@@ -8,7 +8,7 @@ previous batch. State between batches lives in tables, not in memory:
 * ``outcomes/batch_id=<batch>``: one row per request of the batch;
 * ``last_seq/batch_id=<batch>``: the highest ``seq`` applied so far.
 
-A redelivered ``seq`` is dropped by streaming deduplication (its state lives in the checkpoint);
+A redelivered ``seq`` already has an outcome and is dropped, so no task keeps all numbers in memory;
 a new ``seq`` below the highest one applied by an earlier batch is ``late`` and changes nothing.
 Ids taken by earlier accepted adds stay taken even after their entries are deleted.
 """
@@ -55,10 +55,10 @@ def start_command_log(
     ``stored`` names the folders in which the starting entries lie, which then stay there. ``then`` gets the
     changes of every batch and its number, before the batch counts as done; a retried batch calls it again.
     """
-    stream = file_stream(spark, source, COMMANDS, max_files_per_trigger).dropDuplicates(["seq"])
+    stream = file_stream(spark, source, COMMANDS, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # Read twice, for the late requests and the others; the source drops redeliveries only once.
+        # Read twice, for the late requests and the others.
         batch = cut_lineage(batch)
         previous = folder_before(spark, f"{out}/ledger", batch_id)
         if previous is None:
@@ -70,16 +70,18 @@ def start_command_log(
         applied = read_batches(spark, f"{out}/last_seq", LAST_SEQ, before=batch_id)
         if applied is not None:
             high = applied.agg(F.max("last_seq")).first()[0]
+        judged = read_batches(spark, f"{out}/outcomes", OUTCOMES, before=batch_id)
         if high is not None:
-            late = batch.filter(F.col("seq") < F.lit(int(high)))
+            late = batch.filter(F.col("seq") < F.lit(int(high))).dropDuplicates(["seq"])
+            late = late.join(judged.select("seq"), on="seq", how="left_anti")
             fresh = batch.filter(F.col("seq") > F.lit(int(high)))
         else:
             late = batch.filter(F.lit(False))
             fresh = batch
         # An id stays taken when its entry is deleted.
-        used = read_batches(spark, f"{out}/outcomes", OUTCOMES, before=batch_id)
-        if used is not None:
-            used = used.filter("op in ('add', 'delete') and status = 'ok'").select(F.col("tx_id").alias("id"))
+        used = None
+        if judged is not None:
+            used = judged.filter("op in ('add', 'delete') and status = 'ok'").select(F.col("tx_id").alias("id"))
         changes = apply_command_log(fresh, cur_accounts, cur_entries, used_ids=used)
         late_rows = late.select(
             "seq", "username", "op", "tx_id", F.lit("late").alias("status"),
