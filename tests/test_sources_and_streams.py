@@ -137,3 +137,21 @@ def test_command_stream_recovers_from_a_failed_batch(spark, small_dir, out_dir,
     got = sorted(map(tuple, stream_commands.read_command_outcomes(spark, out).collect()), key=repr)
     expected = sorted(map(tuple, apply_command_log(c, a, e).outcomes.collect()), key=repr)
     assert got == expected
+
+
+def test_request_numbers_are_not_kept_in_memory(spark, out_dir):
+    import datetime as dt
+
+    incoming, out, ckpt = f"{out_dir}/in", f"{out_dir}/out", f"{out_dir}/ckpt"
+
+    # made-up write requests; the first part arrives last, and twice
+    def land(name, *numbers):
+        rows = [(n, dt.datetime(2024, 4, 1), "ana", "add", 100 + n, "5", "Food", "expense", None, None) for n in numbers]
+        spark.createDataFrame(rows, COMMANDS).coalesce(1).write.parquet(f"{incoming}/{name}")
+        query = commands.start_command_log(spark, incoming + "/*", accounts(spark), entries(spark), out, ckpt)
+        common.run(query)
+        return query.lastProgress["stateOperators"]
+
+    assert [land("a", 3, 4, 4), land("b", 1, 1, 3), land("c", 1, 2, 5)] == [[], [], []]
+    got = sorted((r.seq, r.status) for r in commands.read_command_outcomes(spark, out).collect())
+    assert got == [(1, "late"), (2, "late"), (3, "ok"), (4, "ok"), (5, "ok")]
