@@ -92,17 +92,18 @@ def stats_of_types(accounts: DataFrame, per_user: DataFrame) -> DataFrame:
     )
 
 
+def income_expense_entries(entries: DataFrame, period: str, as_of) -> DataFrame:
+    """The points of the income and expense series, without their places: no entry has to move for them."""
+    return in_period(entries, period, as_of).filter(F.col("transaction_type").isin(INCOME, EXPENSE)).select(
+        "id", "username", "transaction_type", "transaction_date", "amount")
+
+
 def income_expense_series(entries: DataFrame, period: str, as_of) -> DataFrame:
     """Date-ordered income and expense series per owner, with each entry's place in its series."""
     from ledgerspark.operators.balances import day_bucket
     from ledgerspark.operators.scan import prefix_sum
 
-    kept = (
-        in_period(entries, period, as_of)
-        .filter(F.col("transaction_type").isin(INCOME, EXPENSE))
-        .select("id", "username", "transaction_type", "transaction_date", "amount")
-        .withColumn("_day", day_bucket())
-    )
+    kept = income_expense_entries(entries, period, as_of).withColumn("_day", day_bucket())
     order = [F.col("transaction_date").asc_nulls_last(), F.col("id").asc()]
     ranked = prefix_sum(kept, F.lit(1), ["username", "transaction_type"], "_day", order, "position")
     return ranked.select(

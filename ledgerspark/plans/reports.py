@@ -50,7 +50,7 @@ def report(
     totals = agg.ledger_totals(entries, period, as_of) if totals is None else totals
     if kind == "balance_time":
         # Written once, as both the chart and its figures read it.
-        s = cut_lineage(bal.anchored_series(accounts, entries, period, as_of))
+        s = cut_lineage(bal.anchored_series(accounts, entries, period, as_of).drop("amount"))
         st = bal.series_stats(accounts, s).filter("has_data")
         return (
             _series(s, kind, F.col("transaction_date"), F.col("id"), F.col("balance")),
@@ -60,7 +60,7 @@ def report(
             }),
         )
     if kind == "income_expenses_time":
-        s = agg.income_expense_series(entries, period, as_of)
+        s = agg.income_expense_entries(entries, period, as_of)
         st = agg.stats_of_types(accounts, agg.type_totals_from(totals))
         return (
             _series(s, kind, F.col("transaction_date"), F.col("transaction_type"), F.col("amount")),

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerspark.operators import commands, history
 from ledgerspark.operators.filters import period_entries
-from ledgerspark.plans import runs
+from ledgerspark.plans import reports, runs
 from ledgerspark.sources import tables as src
 from ledgerspark.sources.snapshots import read_ledger_snapshot, write_ledger_snapshot
 
@@ -119,3 +119,10 @@ def test_a_forecast_sorts_no_account_in_one_task(planner, small_dir):
     plan = plan_of(runs.balance_forecast(planner, small_dir, as_of=AS_OF))
     # Only the result, one row an account, is joined by account alone.
     assert plan.count("Left keys [1]: [username") == 1
+
+
+def test_income_and_expense_chart_moves_no_entries(planner, small_dir):
+    accounts, entries = src.read_accounts(planner, small_dir), src.read_entries(planner, small_dir)
+    chart, _ = reports.report(accounts, entries, "income_expenses_time", "all", AS_OF)
+    assert "Exchange" not in plan_of(chart)
+    assert chart.count() == entries.filter("transaction_type in ('income', 'expense')").count()
