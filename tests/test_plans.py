@@ -89,8 +89,8 @@ def test_periods_open_only_their_months_of_a_snapshot(planner, small_dir, out_di
 def test_reports_compute_the_balance_series_once(planner, small_dir):
     plan = plan_of(runs.report_all_kinds(planner, small_dir))
     assert "_first_day" not in plan  # the series comes from the table it was written to
-    # Only the chart over time still reads entries, in its two passes; the others share one table of totals.
-    assert plan.count("ledger_entries.parquet") == 2
+    # Only the chart over time still reads entries, and once; the others share one table of totals.
+    assert plan.count("ledger_entries.parquet") == 1
 
 
 def test_requests_meet_their_entry_in_one_shuffle(planner, small_dir, monkeypatch):
