@@ -28,6 +28,8 @@ from ledgerspark.sources.schemas import ACCOUNTS, ENTRIES, NET_LAYERS, NET_TAGS,
 
 # A ledger spread over more folders than this is written into one again by the next change.
 MOST_FOLDERS = 32
+# Ids of replaced entries that every task gets at a time: below 100 MB.
+MOST_IDS = 1_000_000
 
 
 class SnapshotError(RuntimeError):
@@ -118,11 +120,50 @@ def write_changed_months(
     write_ledger_snapshot(accounts, change(entries), folder, check_ids=False, unchanged=stored, last_id=last_id)
 
 
+def write_replaced_entries(
+    accounts: DataFrame, entries: DataFrame, replaced: DataFrame, renewed: DataFrame, folder: str,
+    stored: Sequence[EntryFolder] = (),
+) -> None:
+    """Write the ledger without the entries ``replaced`` (``id``, ``transaction_date``) and with ``renewed``.
+
+    The months of replaced entries are written anew and the others stay in ``stored``, as with
+    ``write_changed_months``. The stored files of a month become new ones as they are, without a shuffle: months are
+    written in groups, each with so few replaced entries that every task can get their ids.
+    """
+    spark = accounts.sparkSession
+    replaced = replaced.select("id", month_start("transaction_date").alias("month"))
+    if not stored or len(stored) > MOST_FOLDERS:
+        same = entries.join(replaced.select("id"), on="id", how="left_anti")
+        write_ledger_snapshot(accounts, same.select(*ENTRIES.fieldNames()).unionByName(renewed), folder, check_ids=False)
+        return
+    counts = replaced.groupBy(F.col("month").cast("string").alias("month")).count().collect()
+    for months in _month_groups({r["month"]: r["count"] for r in counts}):
+        ids = replaced.filter(_in_months(replaced, months)).select("id")
+        if sum(r["count"] for r in counts if r["month"] in months) <= MOST_IDS:
+            ids = F.broadcast(ids)
+        same = entries.filter(_in_months(entries, months)).join(ids, on="id", how="left_anti")
+        entries_with_month(same).write.mode("append").partitionBy("month").parquet(f"{folder}/entries")
+    unchanged = [part.without(r["month"] for r in counts) for part in stored]
+    write_ledger_snapshot(accounts, renewed, folder, check_ids=False, unchanged=unchanged)
+
+
+def _month_groups(counts: dict[str | None, int]) -> list[list[str | None]]:
+    """The months in order, in groups that have at most ``MOST_IDS`` together; a larger month is alone."""
+    groups, total = [], 0
+    for month in sorted(counts, key=lambda m: m or ""):
+        total += counts[month]
+        if not groups or total > MOST_IDS:
+            groups.append([])
+            total = counts[month]
+        groups[-1].append(month)
+    return groups
+
+
 def _in_months(entries: DataFrame, months: Iterable[str | None]) -> Column:
     """Whether an entry belongs to one of the months; a snapshot's ``month`` column opens only their folders."""
     month = F.col("month") if "month" in entries.columns else month_start("transaction_date")
     named = [dt.date.fromisoformat(m) for m in months if m is not None]
-    return F.coalesce(month.isin(named), F.lit(None in months))
+    return F.when(month.isNull(), F.lit(None in months)).otherwise(month.isin(named))
 
 
 def _write_entries(entries: DataFrame, folder: str) -> None:
@@ -132,7 +173,7 @@ def _write_entries(entries: DataFrame, folder: str) -> None:
     (
         entries_with_month(entries)
         .hint("rebalance", "month")
-        .write.partitionBy("month")
+        .write.mode("append").partitionBy("month")
         .parquet(folder)
     )
 

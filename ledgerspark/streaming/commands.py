@@ -32,7 +32,7 @@ from ledgerspark.sources.snapshots import (
     folder_before,
     new_version_folder,
     read_ledger_snapshot,
-    write_changed_months,
+    write_replaced_entries,
 )
 from ledgerspark.streaming.common import batch_folder, file_stream, read_batches
 
@@ -89,7 +89,7 @@ def start_command_log(
         )
         outcomes = changes.outcomes.unionByName(late_rows)
         ledger = new_version_folder(f"{out}/ledger", batch_id)
-        write_changed_months(changes.accounts, cur_entries, changes.after, changes.changed_months(), ledger, folders)
+        write_replaced_entries(changes.accounts, cur_entries, changes.touched, changes.renewed, ledger, folders)
         outcomes.write.mode("overwrite").parquet(batch_folder(f"{out}/outcomes", batch_id))
         last = fresh.agg(F.max("seq").alias("last_seq"))
         if high is not None:

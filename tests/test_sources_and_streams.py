@@ -155,3 +155,23 @@ def test_request_numbers_are_not_kept_in_memory(spark, out_dir):
     assert [land("a", 3, 4, 4), land("b", 1, 1, 3), land("c", 1, 2, 5)] == [[], [], []]
     got = sorted((r.seq, r.status) for r in commands.read_command_outcomes(spark, out).collect())
     assert got == [(1, "late"), (2, "late"), (3, "ok"), (4, "ok"), (5, "ok")]
+
+
+def test_replaced_entries_leave_stored_months_unshuffled(spark, out_dir, monkeypatch):
+    from ledgerspark.sources import snapshots
+
+    monkeypatch.setattr(snapshots, "MOST_IDS", 2)  # so that months are written in several groups
+    rows = spark.range(1, 61).selectExpr(
+        "id", "'ana' AS username", "CASE WHEN id % 6 > 0 THEN timestamp_ntz'2024-01-15 00:00:00' + make_interval(0, int(id % 6)) END AS transaction_date",
+        "cast(id AS decimal(18,2)) AS amount", "'Food' AS category", "'expense' AS transaction_type", "0 AS recurrence", "'' AS description")
+    snapshots.write_ledger_snapshot(accounts(spark), rows, f"{out_dir}/v0")
+    _, stored = snapshots.read_ledger_snapshot(spark, f"{out_dir}/v0")
+    replaced = stored.filter("id IN (1, 2, 7, 8, 12, 13, 18)")
+    renewed = rows.filter("id IN (1, 12)").selectExpr("* EXCEPT (amount)", "cast(-5 AS decimal(18,2)) AS amount")
+    snapshots.write_replaced_entries(accounts(spark), stored, replaced, renewed, f"{out_dir}/v1",
+                                     snapshots.entry_folders(spark, f"{out_dir}/v0"))
+    _, after = snapshots.read_ledger_snapshot(spark, f"{out_dir}/v1")
+    expected = {i: i for i in range(1, 61) if i not in (2, 7, 8, 13, 18)} | {1: -5, 12: -5}
+    assert sorted((r.id, int(r.amount)) for r in after.collect()) == sorted(expected.items())
+    anew = spark.read.parquet(f"{out_dir}/v1/entries")
+    assert {r.m for r in anew.selectExpr("id % 6 AS m").distinct().collect()} == {0, 1, 2}
